@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from merchlens.plans import analyses, installments, prepare
+from merchlens.plans import analyses, installments, prepare, profile
 from merchlens.sources.readers import (
     MERCHANTS,
     NEW_PURCHASES,
@@ -107,3 +107,81 @@ def installment_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expected_profit_per_sale(spark: SparkSession, data_dir: str) -> DataFrame:
     return installments.expected_profit_per_sale(enriched(spark, data_dir))
+
+
+# Profiles of the raw tables ------------------------------------------------------
+
+def profile_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.profile_raw_tables(purchases(spark, data_dir), merchants(spark, data_dir))
+
+
+def profile_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.profile_row_counts(purchases(spark, data_dir), merchants(spark, data_dir))
+
+
+def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.profile_columns(purchases(spark, data_dir), merchants(spark, data_dir))
+
+
+def profile_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.profile_cardinality(purchases(spark, data_dir), merchants(spark, data_dir))
+
+
+def profile_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.profile_category_counts(purchases(spark, data_dir))
+
+
+def profile_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.profile_orphan_keys(purchases(spark, data_dir), merchants(spark, data_dir))
+
+
+def profile_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.profile_duplicate_keys(merchants(spark, data_dir))
+
+
+def profile_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.profile_date_range(purchases(spark, data_dir))
+
+
+def profile_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.profile_months(purchases(spark, data_dir))
+
+
+def profile_hour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.profile_hour_counts(purchases(spark, data_dir))
+
+
+def profile_amount_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.profile_amount_stats(purchases(spark, data_dir))
+
+
+def profile_suspect_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.profile_suspect_values(purchases(spark, data_dir), merchants(spark, data_dir))
+
+
+def profile_installments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.profile_installments(purchases(spark, data_dir))
+
+
+def profile_installment_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.profile_installment_flag(purchases(spark, data_dir))
+
+
+def profile_top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.profile_top_cities(purchases(spark, data_dir))
+
+
+def profile_city_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.profile_city_category(purchases(spark, data_dir))
+
+
+def profile_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.profile_monthly_totals(purchases(spark, data_dir))
+
+
+def profile_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.profile_states(purchases(spark, data_dir))
+
+
+def preview_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.preview_purchases(purchases(spark, data_dir))
