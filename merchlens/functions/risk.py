@@ -62,3 +62,26 @@ def expected_profit(amount: str | Column, installments: str | Column,
                     gross_margin: float = GROSS_MARGIN) -> Column:
     """Expected profit of one sale; NULL when the amount is NULL."""
     return _col(amount) * profit_factor(installments, default_rate, gross_margin)
+
+
+# Decimal type of profit factors: single payments use the margin exactly, so
+# sums of their profit that sit on a half cent round the right way.
+FACTOR_DECIMAL = "decimal(38,18)"
+
+
+def profit_factor_exact(installments: str | Column,
+                        default_rate: float = MONTHLY_DEFAULT_RATE,
+                        gross_margin: float = GROSS_MARGIN) -> Column:
+    """``profit_factor`` as a decimal; exact for n <= 1, 18 places otherwise."""
+    n = _col(installments)
+    return (F.when(n <= 1, F.lit(gross_margin).cast(FACTOR_DECIMAL))
+            .when(n.isNotNull(),
+                  profit_factor(n, default_rate, gross_margin).cast(FACTOR_DECIMAL)))
+
+
+def profit_of_cents(total_cents: str | Column, installments: str | Column,
+                    default_rate: float = MONTHLY_DEFAULT_RATE,
+                    gross_margin: float = GROSS_MARGIN) -> Column:
+    """Expected profit, as a decimal amount, of an exact cent total paid in ``n`` installments."""
+    c = _col(total_cents).cast("decimal(20,0)")
+    return c * profit_factor_exact(installments, default_rate, gross_margin) / F.lit(100)

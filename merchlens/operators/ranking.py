@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from merchlens.workspace import ensure_checkpoint_dir
+
 
 def top_k_dense(df: DataFrame, partition_by: list[str], measure: str | Column,
                 k: int, rank_col: str | None = None) -> DataFrame:
@@ -25,3 +27,29 @@ def top_k_dense(df: DataFrame, partition_by: list[str], measure: str | Column,
 def sorted_limit(df: DataFrame, order: list[Column], n: int) -> DataFrame:
     """The first ``n`` rows by ``order``: a top-n report, planned as TakeOrdered."""
     return df.orderBy(*order).limit(n)
+
+
+def global_row_number(df: DataFrame, order: list[Column], out: str = "row_number") -> DataFrame:
+    """Add ``out``, the 1-based position of each row in the total order ``order``.
+
+    A window without a partition would pull every row into one task. Instead
+    the rows are range-partitioned on the order and sorted inside each
+    partition; each row takes its place within its partition, plus the row
+    counts of all earlier partitions. That offset table has one row per
+    partition, so broadcasting it is bounded by the partition count. The
+    numbered rows are checkpointed so that partition ids and in-partition
+    positions are computed once, and a lost executor cannot renumber them.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    numbered = (df.repartitionByRange(*order).sortWithinPartitions(*order)
+                .withColumn("_pid", F.spark_partition_id())
+                .withColumn("_mono", F.monotonically_increasing_id())
+                .checkpoint(eager=True))
+    local = F.col("_mono") - F.shiftleft(F.col("_pid").cast("long"), 33)
+    counts = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select(
+        "_pid",
+        (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_offset"))
+    return (numbered.join(F.broadcast(offsets), "_pid")
+            .withColumn(out, F.col("_offset") + local + F.lit(1))
+            .drop("_pid", "_mono", "_offset"))

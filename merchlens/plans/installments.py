@@ -21,7 +21,7 @@ from merchlens.functions.risk import (
     cumulative_default,
     expected_profit,
     payment_type,
-    profit_factor,
+    profit_of_cents,
 )
 
 
@@ -52,8 +52,8 @@ def _per_installment_count(enriched: DataFrame, default_rate: float, gross_margi
            .agg(F.count(F.lit(1)).alias("transactions"),
                 sum_cents("purchase_amount").alias("_cents"),
                 F.count("purchase_amount").alias("_n")))
-    factor = profit_factor("installments", default_rate, gross_margin)
-    return agg.withColumn("_profit", F.col("_cents").cast("double") / F.lit(100.0) * factor)
+    return agg.withColumn("_profit",
+                          profit_of_cents("_cents", "installments", default_rate, gross_margin))
 
 
 def installment_summary(enriched: DataFrame,
@@ -71,8 +71,8 @@ def installment_summary(enriched: DataFrame,
         "payment_type", "transactions",
         cents_to_money("_cents").alias("total_revenue"),
         mean_money("_cents", "_n").alias("avg_ticket"),
-        round_half_away("_profit").alias("total_expected_profit"),
-        round_half_away(F.try_divide(F.col("_profit"), F.col("_n").cast("double")))
+        F.round("_profit", 2).cast("double").alias("total_expected_profit"),
+        F.round(F.try_divide(F.col("_profit"), F.col("_n")), 2).cast("double")
         .alias("avg_expected_profit"),
     )
 
@@ -87,28 +87,34 @@ def installment_detail(enriched: DataFrame,
     NULL when the mean amount is zero or NULL.
     """
     per_n = _per_installment_count(enriched, default_rate, gross_margin, error_code)
-    mean_amount = F.try_divide(F.col("_cents").cast("double") / F.lit(100.0),
-                               F.col("_n").cast("double"))
-    mean_profit = F.try_divide(F.col("_profit"), F.col("_n").cast("double"))
-    margin = F.when(mean_amount != 0, F.lit(100.0) * mean_profit / mean_amount)
+    mean_amount = F.try_divide(F.col("_cents").cast("decimal(20,0)") / F.lit(100), F.col("_n"))
+    mean_profit = F.try_divide(F.col("_profit"), F.col("_n"))
+    margin = F.when(mean_amount != 0, F.try_divide(F.lit(100) * mean_profit, mean_amount))
     return per_n.select(
         "installments", "transactions",
         mean_money("_cents", "_n").alias("avg_ticket"),
         round_half_away(F.lit(100.0) * cumulative_default("installments", default_rate))
         .alias("cumulative_default_pct"),
-        round_half_away(mean_profit).alias("avg_expected_profit"),
-        round_half_away(margin).alias("effective_margin_pct"),
+        F.round(mean_profit, 2).cast("double").alias("avg_expected_profit"),
+        F.round(margin, 2).cast("double").alias("effective_margin_pct"),
     )
 
 
 # DuckDB statements of the model summaries, evaluated sale by sale.
 
+# Expected profit of a row: exact for single payments, 10 places otherwise.
+PROFIT_SQL = """CASE WHEN installments <= 1
+     THEN CAST(CAST(round(purchase_amount * 100) AS BIGINT) AS DECIMAL(30,0)) * 0.0025
+     ELSE CAST(purchase_amount * (0.25 - (1 - pow(1 - 0.229, installments))
+               * (1 - floor(installments / 2) / installments)) AS DECIMAL(38,10)) END"""
+
 _SCORED_SQL = f"""
 SELECT *, CASE WHEN installments <= 1 THEN 'single' ELSE 'installment' END AS payment_type,
        1 - pow(1 - 0.229, installments) AS q,
        CASE WHEN installments <= 1 THEN 0.25 * purchase_amount
             ELSE purchase_amount * (0.25 - (1 - pow(1 - 0.229, installments))
-                                    * (1 - floor(installments / 2) / installments)) END AS profit
+                                    * (1 - floor(installments / 2) / installments)) END AS profit,
+       {PROFIT_SQL} AS exact_profit
 FROM ({ENRICHED_SQL}) WHERE installments <> 999"""
 
 EXPECTED_PROFIT_PER_SALE_SQL = f"""
@@ -121,8 +127,8 @@ SELECT payment_type, count(*) AS transactions,
        sum(CAST(round(purchase_amount * 100) AS BIGINT)) / 100.0 AS total_revenue,
        round(sum(CAST(round(purchase_amount * 100) AS BIGINT)) / count(purchase_amount)) / 100.0
          AS avg_ticket,
-       round(sum(profit), 2) AS total_expected_profit,
-       round(avg(profit), 2) AS avg_expected_profit
+       CAST(round(sum(exact_profit), 2) AS DOUBLE) AS total_expected_profit,
+       round(sum(exact_profit) / count(exact_profit), 2) AS avg_expected_profit
 FROM ({_SCORED_SQL}) GROUP BY payment_type"""
 
 INSTALLMENT_DETAIL_SQL = f"""
@@ -130,7 +136,7 @@ SELECT installments, count(*) AS transactions,
        round(sum(CAST(round(purchase_amount * 100) AS BIGINT)) / count(purchase_amount)) / 100.0
          AS avg_ticket,
        round(100 * (1 - pow(1 - 0.229, installments)), 2) AS cumulative_default_pct,
-       round(avg(profit), 2) AS avg_expected_profit,
+       round(sum(exact_profit) / count(exact_profit), 2) AS avg_expected_profit,
        round(CASE WHEN avg(purchase_amount) <> 0
                   THEN 100 * avg(profit) / avg(purchase_amount) END, 2) AS effective_margin_pct
 FROM ({_SCORED_SQL}) GROUP BY installments"""

@@ -3,14 +3,14 @@
 A data folder holds ``purchases.parquet``, ``new_purchases.parquet`` and
 ``merchants.parquet``. Every job takes ``(spark, data_dir)``; jobs that write
 take an optional output folder and otherwise use a fresh folder under the
-session's checkpoint directory (see ``merchlens.plans.workspace``).
+session's checkpoint directory (see ``merchlens.workspace``).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from merchlens.plans import analyses, installments, prepare, profile
+from merchlens.plans import analyses, installments, merchants as merchant_plans, prepare, profile, trends
 from merchlens.sources.readers import (
     MERCHANTS,
     NEW_PURCHASES,
@@ -185,3 +185,103 @@ def profile_states(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.preview_purchases(purchases(spark, data_dir))
+
+
+# Merchant-level analyses ---------------------------------------------------------
+
+def orphan_merchant_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merchant_plans.orphan_merchant_ids(purchases(spark, data_dir), merchants(spark, data_dir))
+
+
+def idle_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merchant_plans.idle_merchants(purchases(spark, data_dir), merchants(spark, data_dir))
+
+
+def merchant_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merchant_plans.merchant_name_conflicts(merchants(spark, data_dir))
+
+
+def merchant_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merchant_plans.merchant_scorecard(purchases(spark, data_dir), merchants(spark, data_dir))
+
+
+def merchant_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merchant_plans.merchant_monthly_revenue(purchases(spark, data_dir))
+
+
+def merchant_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merchant_plans.merchant_revenue_growth(purchases(spark, data_dir))
+
+
+def merchant_running_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merchant_plans.merchant_running_revenue(purchases(spark, data_dir))
+
+
+def merchant_revenue_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merchant_plans.merchant_revenue_deciles(purchases(spark, data_dir))
+
+
+def top_merchants_by_state_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merchant_plans.top_merchants_by_state_category(enriched(spark, data_dir))
+
+
+def expected_profit_by_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merchant_plans.expected_profit_by_merchant(enriched(spark, data_dir))
+
+
+def refunds_by_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merchant_plans.refunds_by_merchant(purchases(spark, data_dir))
+
+
+def dormant_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merchant_plans.dormant_merchants(purchases(spark, data_dir), merchants(spark, data_dir))
+
+
+def merchant_group_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merchant_plans.merchant_group_revenue(purchases(spark, data_dir), merchants(spark, data_dir))
+
+
+def category_code_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merchant_plans.category_code_mismatch(purchases(spark, data_dir), merchants(spark, data_dir))
+
+
+def sales_range_vs_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merchant_plans.sales_range_vs_revenue(purchases(spark, data_dir), merchants(spark, data_dir))
+
+
+def city_merchant_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merchant_plans.city_merchant_concentration(purchases(spark, data_dir))
+
+
+def merchant_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merchant_plans.merchant_cohorts(purchases(spark, data_dir))
+
+
+# Breakdowns by time, place and category --------------------------------------------
+
+def revenue_rollup_state_city_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.revenue_rollup_state_city_month(purchases(spark, data_dir))
+
+
+def state_category_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.state_category_cube(purchases(spark, data_dir))
+
+
+def category_hour_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.category_hour_pivot(purchases(spark, data_dir))
+
+
+def installment_mix_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.installment_mix_by_city(purchases(spark, data_dir))
+
+
+def cross_city_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.cross_city_purchases(enriched(spark, data_dir))
+
+
+def daily_revenue_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.daily_revenue_moving_average(purchases(spark, data_dir))
+
+
+def weekday_hour_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.weekday_hour_heatmap(purchases(spark, data_dir))
