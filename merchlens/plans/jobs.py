@@ -10,7 +10,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from merchlens.plans import analyses, installments, merchants as merchant_plans, prepare, profile, trends
+from merchlens.plans import (
+    analyses,
+    batch,
+    deliveries,
+    installments,
+    prepare,
+    profile,
+    trends,
+)
+from merchlens.plans import merchants as merchant_plans
+from merchlens.sources import delivery
+from merchlens.workspace import fresh_folder, stable_folder
 from merchlens.sources.readers import (
     MERCHANTS,
     NEW_PURCHASES,
@@ -285,3 +296,74 @@ def daily_revenue_moving_average(spark: SparkSession, data_dir: str) -> DataFram
 
 def weekday_hour_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.weekday_hour_heatmap(purchases(spark, data_dir))
+
+
+# Deliveries ------------------------------------------------------------------------
+
+def dedupe_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deliveries.dedupe_purchases(purchases(spark, data_dir))
+
+
+def late_rows_in_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deliveries.late_rows_in_delivery(new_purchases(spark, data_dir))
+
+
+def new_merchants_in_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deliveries.new_merchants_in_delivery(purchases(spark, data_dir),
+                                                new_purchases(spark, data_dir))
+
+
+def monthly_trend_combined(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deliveries.monthly_trend_combined(purchases(spark, data_dir),
+                                             new_purchases(spark, data_dir))
+
+
+def quarantine_bad_purchases(spark: SparkSession, data_dir: str,
+                             out_dir: str | None = None) -> DataFrame:
+    """Validate purchases; write clean rows, the quarantine and a report; return rejects."""
+    out = out_dir or fresh_folder(spark, "quarantine")
+    return delivery.quarantine(spark, purchases(spark, data_dir), out)
+
+
+def _inputs_fingerprint(spark: SparkSession, *paths: str) -> list[str]:
+    """Path, size and modification time of each input, so a history follows its data."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for path in paths:
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(conf)
+        st = fs.getFileStatus(p)
+        parts.append(f"{fs.makeQualified(p).toString()}:{st.getLen()}:{st.getModificationTime()}")
+    return parts
+
+
+def append_new_purchases(spark: SparkSession, data_dir: str,
+                         history_dir: str | None = None) -> DataFrame:
+    """Load the next delivery into the purchase history, idempotently; return the history.
+
+    Without ``history_dir`` the history lives in a folder named after the two
+    inputs under the checkpoint directory, so a rerun resumes the same history.
+    """
+    p_path = table_path(data_dir, PURCHASES)
+    n_path = table_path(data_dir, NEW_PURCHASES)
+    target = history_dir or stable_folder(spark, "purchase_history",
+                                          *_inputs_fingerprint(spark, p_path, n_path))
+    return delivery.append_delivery(spark, target, purchases(spark, data_dir),
+                                    new_purchases(spark, data_dir), NEW_PURCHASES)
+
+
+# Batch run and exports -------------------------------------------------------------
+
+def batch_report_run(spark: SparkSession, data_dir: str,
+                     out_dir: str | None = None) -> DataFrame:
+    """Run every business analysis into headed CSV folders; return rows per result."""
+    out = out_dir or fresh_folder(spark, "report")
+    return batch.run_report(spark, purchases(spark, data_dir), merchants(spark, data_dir), out)
+
+
+def export_peak_hours_csv(spark: SparkSession, data_dir: str,
+                          out_dir: str | None = None) -> DataFrame:
+    """Write the peak hours as headed CSV and return them read back with a declared schema."""
+    out = out_dir or fresh_folder(spark, "export")
+    return batch.export_peak_hours_csv(spark, enriched(spark, data_dir), out)
