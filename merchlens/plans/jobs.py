@@ -17,6 +17,7 @@ from merchlens.plans import (
     installments,
     prepare,
     profile,
+    sketches,
     trends,
 )
 from merchlens.plans import merchants as merchant_plans
@@ -367,3 +368,25 @@ def export_peak_hours_csv(spark: SparkSession, data_dir: str,
     """Write the peak hours as headed CSV and return them read back with a declared schema."""
     out = out_dir or fresh_folder(spark, "export")
     return batch.export_peak_hours_csv(spark, enriched(spark, data_dir), out)
+
+
+# Estimates, samples and percentiles --------------------------------------------------
+
+def approx_distinct_merchants_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_distinct_merchants_by_city(purchases(spark, data_dir))
+
+
+def approx_amount_quantiles_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_amount_quantiles_by_category(purchases(spark, data_dir))
+
+
+def approx_heavy_hitter_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_heavy_hitter_merchants(purchases(spark, data_dir))
+
+
+def sample_purchases_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.sample_purchases_by_category(purchases(spark, data_dir))
+
+
+def amount_percentiles_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.amount_percentiles_by_category(purchases(spark, data_dir))
