@@ -61,3 +61,25 @@ def with_calendar_columns(df: DataFrame, ts_col: str = "purchase_date") -> DataF
         "month_num": F.month(t),
         "hour": F.hour(t),
     })
+
+
+def wall_clock_seconds(ts: str | Column) -> Column:
+    """Whole seconds of a wall-clock time since 1970-01-01 00:00, zone-free."""
+    t = _col(ts)
+    day = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("long")
+    return (day * F.lit(86400) + F.hour(t) * F.lit(3600) + F.minute(t) * F.lit(60)
+            + F.second(t).cast("long"))
+
+
+def wall_clock_instant(ts: str | Column) -> Column:
+    """The wall-clock time read as if it were UTC, as a ``timestamp``.
+
+    Event-time watermarks need a ``timestamp``; reading wall-clock time as UTC
+    keeps every window aligned to wall-clock boundaries in any session zone.
+    """
+    return F.timestamp_seconds(wall_clock_seconds(ts))
+
+
+def utc_day(instant: str | Column) -> Column:
+    """Calendar day of a ``timestamp`` in UTC, whatever the session zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(instant)) / F.lit(86400)).cast("int"))
