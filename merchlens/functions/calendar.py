@@ -83,3 +83,24 @@ def wall_clock_instant(ts: str | Column) -> Column:
 def utc_day(instant: str | Column) -> Column:
     """Calendar day of a ``timestamp`` in UTC, whatever the session zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(_col(instant)) / F.lit(86400)).cast("int"))
+
+
+def month_index(ts: str | Column) -> Column:
+    """Months since year 0 (``year * 12 + month - 1``): a cheap grouping key for a month."""
+    t = _col(ts)
+    return F.year(t) * F.lit(12) + F.month(t) - F.lit(1)
+
+
+def month_sort_of_index(index: str | Column) -> Column:
+    """``yyyy-MM`` of a ``month_index``; NULL with it."""
+    i = _col(index)
+    return F.concat(F.lpad(F.floor(i / 12).cast("string"), 4, "0"), F.lit("-"),
+                    F.lpad((i % 12 + 1).cast("string"), 2, "0"))
+
+
+def month_label_of_index(index: str | Column) -> Column:
+    """``MMM yyyy`` of a ``month_index``; NULL with it."""
+    i = _col(index)
+    names = F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS])
+    return F.concat(F.element_at(names, (i % 12 + 1).cast("int")), F.lit(" "),
+                    F.lpad(F.floor(i / 12).cast("string"), 4, "0"))

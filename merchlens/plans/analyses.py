@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from merchlens.plans.prepare import ENRICHED_SQL
+from merchlens.functions.calendar import month_index, month_label_of_index
 from merchlens.functions.money import cents_to_money, mean_money, percent, sum_cents
 from merchlens.operators.ranking import top_k_dense
 from merchlens.operators.shares import share_within_group
@@ -30,10 +31,10 @@ def top_merchants_by_month_city(enriched: DataFrame, k: int = 5,
     Merchants are told apart by ``merchant_key`` (name by default, so ids that
     share a name merge). Ties share a dense rank, so more than ``k`` can appear.
     """
-    agg = (enriched.groupBy("month", "city_id", merchant_key)
+    agg = (enriched.groupBy(month_index("purchase_date").alias("_month"), "city_id", merchant_key)
            .agg(sum_cents("purchase_amount").alias("_cents"), _rows().alias("no_of_sales")))
-    top = top_k_dense(agg, ["month", "city_id"], "_cents", k)
-    return top.select("month", "city_id", F.col(merchant_key),
+    top = top_k_dense(agg, ["_month", "city_id"], "_cents", k)
+    return top.select(month_label_of_index("_month").alias("month"), "city_id", F.col(merchant_key),
                       cents_to_money("_cents").alias("purchase_total"), "no_of_sales")
 
 
@@ -102,12 +103,13 @@ def recommended_cities(enriched: DataFrame, drop_unknown: bool = False,
     return out
 
 
-def _count_sum_mean(df: DataFrame, keys: list[str]) -> DataFrame:
+def _count_sum_mean(df: DataFrame, keys: list[str | F.Column],
+                    out_keys: list[str | F.Column] | None = None) -> DataFrame:
     return (df.groupBy(*keys)
             .agg(_rows().alias("transactions"),
                  sum_cents("purchase_amount").alias("_cents"),
                  F.count("purchase_amount").alias("_n"))
-            .select(*keys, "transactions",
+            .select(*(out_keys or keys), "transactions",
                     cents_to_money("_cents").alias("total_revenue"),
                     mean_money("_cents", "_n").alias("avg_ticket")))
 
@@ -119,7 +121,8 @@ def category_revenue(enriched: DataFrame, exclude: str = UNKNOWN_CATEGORY) -> Da
 
 def monthly_trend(enriched: DataFrame) -> DataFrame:
     """Purchases, revenue and mean ticket per month label; NULL time is one row."""
-    return _count_sum_mean(enriched, ["month"])
+    return _count_sum_mean(enriched, [month_index("purchase_date").alias("_month")],
+                           [month_label_of_index("_month").alias("month")])
 
 
 def hourly_distribution(enriched: DataFrame) -> DataFrame:

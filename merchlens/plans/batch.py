@@ -35,8 +35,8 @@ REPORT_RESULTS: list[tuple[str, Callable[[DataFrame], DataFrame]]] = [
 ]
 
 # The enriched columns any analysis of the run reads.
-ANALYSIS_COLUMNS = ["merchant_id", "purchase_amount", "city_id", "state_id", "category",
-                    "installments", "month", "hour", "merchant_name", "merchant_city_id"]
+ANALYSIS_COLUMNS = ["merchant_id", "purchase_date", "purchase_amount", "city_id", "state_id",
+                    "category", "installments", "hour", "merchant_name", "merchant_city_id"]
 
 PEAK_HOURS_SCHEMA = StructType([StructField("category", StringType(), True),
                                 StructField("hour", StringType(), True)])

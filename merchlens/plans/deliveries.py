@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from merchlens.functions.calendar import month_sort, parse_wall_clock
+from merchlens.functions.calendar import month_index, month_sort_of_index, parse_wall_clock
 from merchlens.functions.money import cents, cents_to_money, mean_money
 from merchlens.operators.dedupe import count_copies
 from merchlens.plans.prepare import loaded_purchases_sql
@@ -29,9 +29,10 @@ def late_rows_in_delivery(delivery: DataFrame, start: str = DELIVERY_START) -> D
     """Rows dated before the delivery's period, counted per ``yyyy-MM`` month."""
     ts = parse_wall_clock("purchase_date")
     late = delivery.where(ts < F.lit(start).cast("timestamp_ntz"))
-    return (late.groupBy(month_sort(ts).alias("month_sort"))
+    return (late.groupBy(month_index(ts).alias("_mi"))
             .agg(_rows().alias("transactions"),
-                 cents_to_money(F.sum(cents("purchase_amount"))).alias("revenue")))
+                 cents_to_money(F.sum(cents("purchase_amount"))).alias("revenue"))
+            .select(month_sort_of_index("_mi").alias("month_sort"), "transactions", "revenue"))
 
 
 def new_merchants_in_delivery(purchases: DataFrame, delivery: DataFrame) -> DataFrame:
@@ -46,11 +47,11 @@ def new_merchants_in_delivery(purchases: DataFrame, delivery: DataFrame) -> Data
 def monthly_trend_combined(purchases: DataFrame, delivery: DataFrame) -> DataFrame:
     """Monthly rows, revenue and mean ticket over the history with the delivery appended."""
     history = combined_history(purchases, delivery)
-    ms = month_sort(parse_wall_clock("purchase_date")).alias("month_sort")
-    agg = (history.groupBy(ms)
+    mi = month_index(parse_wall_clock("purchase_date")).alias("_mi")
+    agg = (history.groupBy(mi)
            .agg(_rows().alias("transactions"), F.sum(cents("purchase_amount")).alias("_c"),
                 F.count("purchase_amount").alias("_n")))
-    return agg.select("month_sort", "transactions", cents_to_money("_c").alias("revenue"),
+    return agg.select(month_sort_of_index("_mi").alias("month_sort"), "transactions", cents_to_money("_c").alias("revenue"),
                       mean_money("_c", "_n").alias("avg_ticket"))
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from merchlens.functions.calendar import month_sort, parse_wall_clock
+from merchlens.functions.calendar import month_index, month_sort_of_index, parse_wall_clock
 from merchlens.functions.money import cents, cents_to_money, mean_money, percent
 from merchlens.functions.risk import INSTALLMENTS_ERROR_CODE, profit_of_cents
 from merchlens.operators.ranking import global_row_number, top_k_dense
@@ -98,14 +98,19 @@ def merchant_scorecard(purchases: DataFrame, merchants: DataFrame) -> DataFrame:
 
 
 def _monthly(purchases: DataFrame) -> DataFrame:
-    """Per (merchant_id, month_sort): rows and exact cents; NULL id or time left out."""
+    """Per (merchant_id, month): rows and exact cents; NULL id or time left out.
+
+    Grouped on the integer ``_mi`` month index; ``month_sort`` is formatted
+    from it after aggregation.
+    """
     ts = parse_wall_clock("purchase_date")
     return (purchases.where(F.col("merchant_id").isNotNull())
-            .select("merchant_id", month_sort(ts).alias("month_sort"),
+            .select("merchant_id", month_index(ts).alias("_mi"),
                     cents("purchase_amount").alias("_cents"))
-            .where(F.col("month_sort").isNotNull())
-            .groupBy("merchant_id", "month_sort")
-            .agg(_rows().alias("transactions"), F.sum("_cents").alias("_c")))
+            .where(F.col("_mi").isNotNull())
+            .groupBy("merchant_id", "_mi")
+            .agg(_rows().alias("transactions"), F.sum("_cents").alias("_c"))
+            .withColumn("month_sort", month_sort_of_index("_mi")))
 
 
 def merchant_monthly_revenue(purchases: DataFrame) -> DataFrame:
@@ -114,17 +119,12 @@ def merchant_monthly_revenue(purchases: DataFrame) -> DataFrame:
                                       _money("_c").alias("revenue"))
 
 
-def _month_index(ms: Column) -> Column:
-    return (F.substring(ms, 1, 4).cast("int") * F.lit(12)
-            + F.substring(ms, 6, 2).cast("int") - F.lit(1))
-
-
 def merchant_revenue_growth(purchases: DataFrame) -> DataFrame:
     """Month-over-month revenue change per merchant id, against the previous calendar month.
 
     The window runs over aggregated months of one merchant, never over its sales.
     """
-    m = _monthly(purchases).withColumn("_mi", _month_index(F.col("month_sort")))
+    m = _monthly(purchases)
     w = Window.partitionBy("merchant_id").orderBy("_mi")
     prev_c = F.when(F.lag("_mi").over(w) == F.col("_mi") - 1, F.lag("_c").over(w))
     m = m.withColumn("_pc", prev_c)
@@ -135,7 +135,7 @@ def merchant_revenue_growth(purchases: DataFrame) -> DataFrame:
 
 def merchant_running_revenue(purchases: DataFrame) -> DataFrame:
     """Cumulative purchases and revenue of each merchant id through each month it trades."""
-    w = (Window.partitionBy("merchant_id").orderBy("month_sort")
+    w = (Window.partitionBy("merchant_id").orderBy("_mi")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return _monthly(purchases).select(
         "merchant_id", "month_sort",
@@ -268,9 +268,11 @@ def merchant_cohorts(purchases: DataFrame) -> DataFrame:
     """Active merchants and revenue per first-trading-month cohort and later month."""
     m = _monthly(purchases)
     w = Window.partitionBy("merchant_id")
-    with_cohort = m.withColumn("cohort", F.min("month_sort").over(w))
-    return (with_cohort.groupBy("cohort", F.col("month_sort").alias("month"))
-            .agg(_rows().alias("active"), cents_to_money(F.sum("_c")).alias("revenue")))
+    with_cohort = m.withColumn("_cohort", F.min("_mi").over(w))
+    return (with_cohort.groupBy("_cohort", "_mi")
+            .agg(_rows().alias("active"), cents_to_money(F.sum("_c")).alias("revenue"))
+            .select(month_sort_of_index("_cohort").alias("cohort"),
+                    month_sort_of_index("_mi").alias("month"), "active", "revenue"))
 
 
 # DuckDB statements of the merchant analyses, over the raw tables.

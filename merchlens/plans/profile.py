@@ -10,7 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from merchlens.functions.calendar import month_label, month_sort, parse_wall_clock
+from merchlens.functions.calendar import (
+    month_index,
+    month_label_of_index,
+    month_sort_of_index,
+    parse_wall_clock,
+)
 from merchlens.functions.money import cents_to_money, sum_cents
 from merchlens.plans.prepare import LOADED_PURCHASES_SQL
 from merchlens.sources.schemas import MERCHANTS_SCHEMA, PURCHASES_SCHEMA
@@ -126,9 +131,10 @@ def profile_date_range(purchases: DataFrame) -> DataFrame:
 
 def profile_months(purchases: DataFrame) -> DataFrame:
     """Distinct month labels (``MMM yyyy``) with their ``yyyy-MM`` form."""
-    ts = parse_wall_clock("purchase_date")
-    return (purchases.select(month_label(ts).alias("month"), month_sort(ts).alias("month_sort"))
-            .distinct())
+    mi = month_index(parse_wall_clock("purchase_date")).alias("_mi")
+    return (purchases.select(mi).distinct()
+            .select(month_label_of_index("_mi").alias("month"),
+                    month_sort_of_index("_mi").alias("month_sort")))
 
 
 def profile_hour_counts(purchases: DataFrame) -> DataFrame:
@@ -190,9 +196,11 @@ def profile_city_category(purchases: DataFrame, n: int = 30) -> DataFrame:
 
 def profile_monthly_totals(purchases: DataFrame) -> DataFrame:
     """Rows and amount total per ``yyyy-MM`` month of the parsed time."""
-    ms = month_sort(parse_wall_clock("purchase_date")).alias("month_sort")
-    return purchases.groupBy(ms).agg(_rows().alias("transactions"),
-                                     _exact_total().alias("total_amount"))
+    mi = month_index(parse_wall_clock("purchase_date")).alias("_mi")
+    return (purchases.groupBy(mi).agg(_rows().alias("transactions"),
+                                      _exact_total().alias("total_amount"))
+            .select(month_sort_of_index("_mi").alias("month_sort"), "transactions",
+                    "total_amount"))
 
 
 def profile_states(purchases: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from merchlens.functions.calendar import month_sort, parse_wall_clock
+from merchlens.functions.calendar import month_index, month_sort_of_index, parse_wall_clock
 from merchlens.functions.money import cents, cents_to_money, mean_money, percent
 from merchlens.plans.prepare import ENRICHED_SQL, LOADED_PURCHASES_SQL
 
@@ -26,8 +26,10 @@ def revenue_rollup_state_city_month(purchases: DataFrame) -> DataFrame:
     rolled up at a level are NULL, so a NULL month at level 3 means NULL time.
     """
     fine = (purchases.groupBy("state_id", "city_id",
-                              month_sort(parse_wall_clock("purchase_date")).alias("month_sort"))
-            .agg(_rows().alias("_t"), F.sum(cents("purchase_amount")).alias("_c")))
+                              month_index(parse_wall_clock("purchase_date")).alias("_mi"))
+            .agg(_rows().alias("_t"), F.sum(cents("purchase_amount")).alias("_c"))
+            .select("state_id", "city_id", month_sort_of_index("_mi").alias("month_sort"),
+                    "_t", "_c"))
     rolled = (fine.rollup("state_id", "city_id", "month_sort")
               .agg(F.grouping_id().alias("_gid"), F.sum("_t").alias("transactions"),
                    F.sum("_c").alias("_c")))
