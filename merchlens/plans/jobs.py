@@ -14,7 +14,9 @@ from merchlens.plans import (
     analyses,
     batch,
     deliveries,
+    identity,
     installments,
+    models,
     prepare,
     profile,
     sketches,
@@ -390,3 +392,24 @@ def sample_purchases_by_category(spark: SparkSession, data_dir: str) -> DataFram
 
 def amount_percentiles_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.amount_percentiles_by_category(purchases(spark, data_dir))
+
+
+# Registry identity -------------------------------------------------------------------
+
+def merchant_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return identity.merchant_identity_groups(merchants(spark, data_dir))
+
+
+# Models ------------------------------------------------------------------------------
+
+def merchant_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.merchant_clusters(merchants(spark, data_dir))
+
+
+def predict_sales_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.predict_sales_range(merchants(spark, data_dir))
+
+
+def forecast_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.forecast_category_revenue(purchases(spark, data_dir),
+                                            new_purchases(spark, data_dir))
