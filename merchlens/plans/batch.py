@@ -11,7 +11,8 @@ import os
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from merchlens.plans import analyses, installments
@@ -34,6 +35,64 @@ REPORT_RESULTS: list[tuple[str, Callable[[DataFrame], DataFrame]]] = [
     ("question_5_installments_detail", installments.installment_detail),
 ]
 
+# Column headings of the exported results, as the original report shows them.
+DISPLAY_LABELS = {
+    "question_1": ["Month", "City", "Merchant", "Purchase Total", "No of sales"],
+    "question_2": ["Merchant", "State ID", "Average Amount"],
+    "question_3": ["Product Category", "Hour"],
+    "question_4_popular": ["Merchant", "Merchant City", "Total Transactions"],
+    "question_4_cities": ["Merchant City", "Total Merchants", "Total Transactions"],
+    "question_4_correlation": ["Merchant City", "Category", "Transaction Count", "% of City Total"],
+    "question_5_cities": ["Merchant City", "Total Merchants", "Total Transactions"],
+    "question_5_categories": ["Category", "Transactions", "Total Revenue", "Avg Ticket"],
+    "question_5_months": ["Month", "Transactions", "Total Revenue", "Avg Ticket"],
+    "question_5_hours": ["Hour", "Transactions", "Total Revenue", "Pct of Total"],
+    "question_5_installments_summary": ["Payment Type", "Transactions", "Total Revenue",
+                                        "Avg Ticket", "Total Expected Profit",
+                                        "Avg Expected Profit"],
+    "question_5_installments_detail": ["Installments", "Transactions", "Avg Ticket",
+                                       "Cumulative Default %", "Avg Expected Profit",
+                                       "Effective Margin %"],
+}
+
+
+def _month_order(label: str) -> Column:
+    return F.try_to_timestamp(F.concat(F.lit("01 "), F.col(label)), F.lit("dd MMM yyyy"))
+
+
+def _desc(c: str) -> Column:
+    return F.col(c).desc_nulls_last()
+
+
+def _asc(c: str) -> Column:
+    return F.col(c).asc_nulls_first()
+
+
+# Row order of each exported result; group keys break the remaining ties.
+REPORT_ORDER: dict[str, Callable[[], list[Column]]] = {
+    "question_1": lambda: [_month_order("month").asc_nulls_first(), _asc("city_id"),
+                           _desc("purchase_total"), _asc("merchant_name")],
+    "question_2": lambda: [_desc("average_amount"), _asc("merchant_name"), _asc("state_id")],
+    "question_3": lambda: [_asc("category"), _asc("hour")],
+    "question_4_popular": lambda: [_desc("total_transactions"), _asc("merchant_name"),
+                                   _asc("merchant_city_id")],
+    "question_4_cities": lambda: [_desc("total_transactions"), _asc("merchant_city_id")],
+    "question_4_correlation": lambda: [_asc("merchant_city_id"), _desc("tx_count"),
+                                       _asc("category")],
+    "question_5_cities": lambda: [_desc("total_transactions"), _asc("merchant_city_id")],
+    "question_5_categories": lambda: [_desc("total_revenue"), _asc("category")],
+    "question_5_months": lambda: [_month_order("month").asc_nulls_first()],
+    "question_5_hours": lambda: [_asc("hour")],
+    "question_5_installments_summary": lambda: [_asc("payment_type")],
+    "question_5_installments_detail": lambda: [_asc("installments")],
+}
+
+
+def display_labels(df: DataFrame, labels: list[str]) -> DataFrame:
+    """Rename the columns of a result, in order, to their display headings."""
+    return df.select([F.col(c).alias(label) for c, label in zip(df.columns, labels)])
+
+
 # The enriched columns any analysis of the run reads.
 ANALYSIS_COLUMNS = ["merchant_id", "purchase_date", "purchase_amount", "city_id", "state_id",
                     "category", "installments", "hour", "merchant_name", "merchant_city_id"]
@@ -43,11 +102,15 @@ PEAK_HOURS_SCHEMA = StructType([StructField("category", StringType(), True),
 
 
 def run_report(spark: SparkSession, purchases: DataFrame, merchants: DataFrame,
-               out_dir: str) -> DataFrame:
+               out_dir: str, labelled: bool = True, sorted_rows: bool = True,
+               single_file: bool = False) -> DataFrame:
     """Write every analysis to ``<out_dir>/<result>/`` and return (result, rows).
 
     Each result is persisted while it is written and counted, so it is
     computed once; the enriched purchases are computed once for all twelve.
+    By default the files carry the display headings and rows in report order
+    (a distributed range sort of the aggregated result); ``single_file``
+    coalesces each result to one part.
     """
     enriched = enrich_transactions(purchases, merchants).select(*ANALYSIS_COLUMNS)
     enriched.persist(StorageLevel.MEMORY_AND_DISK)
@@ -56,7 +119,10 @@ def run_report(spark: SparkSession, purchases: DataFrame, merchants: DataFrame,
         for name, analysis in REPORT_RESULTS:
             result = analysis(enriched).persist(StorageLevel.MEMORY_AND_DISK)
             try:
-                write_csv(result, os.path.join(out_dir, name))
+                out = result.orderBy(*REPORT_ORDER[name]()) if sorted_rows else result
+                if labelled:
+                    out = display_labels(out, DISPLAY_LABELS[name])
+                write_csv(out, os.path.join(out_dir, name), single_file=single_file)
                 counts.append((name, result.count()))
             finally:
                 result.unpersist()
