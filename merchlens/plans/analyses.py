@@ -1,10 +1,16 @@
-"""The business analyses over enriched purchases.
-
-Each function takes the output of ``enrich_transactions`` and returns a lazy
-DataFrame with snake_case columns. Aggregation always happens before any
-ranking or share, so windows only ever see aggregated rows, and Spark's partial
-aggregation absorbs hot merchants and the large unknown city before a shuffle.
-Money is summed exactly in cents (see ``merchlens.functions.money``).
+"""The business analyses.
+
+Each takes ``facts`` (purchases from ``prepared_facts``: parsed time, calendar
+columns, filled category) and, when it needs merchant names or places,
+``registry`` (``registry_attributes``: the deduplicated registry, one row per
+merchant id). Their results equal the same grouping over the row-level
+``enrich_transactions``, but the plans differ: sales are first aggregated per
+merchant id and the analysis keys, the registry is attached to those
+aggregates, and the aggregation is finished by name or merchant city. The
+join then sees one row per id and key instead of one per sale, and the hot
+merchants are absorbed by map-side partial aggregation before any shuffle.
+Analyses that need no registry column never join it. Windows only see
+aggregated rows. Money is summed exactly in cents (``merchlens.functions.money``).
 """
 
 from __future__ import annotations
@@ -12,11 +18,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from merchlens.plans.prepare import ENRICHED_SQL
 from merchlens.functions.calendar import month_index, month_label_of_index
-from merchlens.functions.money import cents_to_money, mean_money, percent, sum_cents
+from merchlens.functions.money import cents, cents_to_money, mean_money, percent
 from merchlens.operators.ranking import top_k_dense
 from merchlens.operators.shares import share_within_group
+from merchlens.plans.prepare import ENRICHED_SQL, attach_registry
 from merchlens.sources.schemas import UNKNOWN_CATEGORY
 
 
@@ -24,25 +30,36 @@ def _rows() -> F.Column:
     return F.count(F.lit(1))
 
 
-def top_merchants_by_month_city(enriched: DataFrame, k: int = 5,
-                                merchant_key: str = "merchant_name") -> DataFrame:
-    """Top ``k`` merchants by purchase total per month label and purchase city.
+def per_merchant(facts: DataFrame, keys: list[str | F.Column], registry: DataFrame,
+                 columns: list[str]) -> DataFrame:
+    """Rows ``_t``, exact cents ``_c`` and non-NULL amounts ``_n`` per merchant id and keys,
+    with the registry ``columns`` attached."""
+    agg = (facts.groupBy("merchant_id", *keys)
+           .agg(_rows().alias("_t"), F.sum(cents("purchase_amount")).alias("_c"),
+                F.count("purchase_amount").alias("_n")))
+    return attach_registry(agg, registry, columns)
+
+
+def top_merchants_by_month_city(facts: DataFrame, registry: DataFrame, k: int = 5) -> DataFrame:
+    """Top ``k`` merchant names by purchase total per month and purchase city, ties kept.
 
-    Merchants are told apart by ``merchant_key`` (name by default, so ids that
-    share a name merge). Ties share a dense rank, so more than ``k`` can appear.
+    Merchants are told apart by name, so ids that share a name merge. Ties
+    share a dense rank, so more than ``k`` can appear.
     """
-    agg = (enriched.groupBy(month_index("purchase_date").alias("_month"), "city_id", merchant_key)
-           .agg(sum_cents("purchase_amount").alias("_cents"), _rows().alias("no_of_sales")))
+    per_id = per_merchant(facts, [month_index("purchase_date").alias("_month"), "city_id"],
+                          registry, ["merchant_name"])
+    agg = (per_id.groupBy("_month", "city_id", "merchant_name")
+           .agg(F.sum("_c").alias("_cents"), F.sum("_t").alias("no_of_sales")))
     top = top_k_dense(agg, ["_month", "city_id"], "_cents", k)
-    return top.select(month_label_of_index("_month").alias("month"), "city_id", F.col(merchant_key),
+    return top.select(month_label_of_index("_month").alias("month"), "city_id", "merchant_name",
                       cents_to_money("_cents").alias("purchase_total"), "no_of_sales")
 
 
-def avg_ticket_by_merchant_state(enriched: DataFrame) -> DataFrame:
+def avg_ticket_by_merchant_state(facts: DataFrame, registry: DataFrame) -> DataFrame:
     """Mean purchase amount per merchant name and purchase state, no minimum count."""
-    return (enriched.groupBy("merchant_name", "state_id")
-            .agg(sum_cents("purchase_amount").alias("_cents"),
-                 F.count("purchase_amount").alias("_n"))
+    per_id = per_merchant(facts, ["state_id"], registry, ["merchant_name"])
+    return (per_id.groupBy("merchant_name", "state_id")
+            .agg(F.sum("_c").alias("_cents"), F.sum("_n").alias("_n"))
             .select("merchant_name", "state_id",
                     mean_money("_cents", "_n").alias("average_amount")))
 
@@ -53,47 +70,51 @@ def hour_label(hour: str | F.Column) -> F.Column:
     return F.concat(F.lpad(h.cast("string"), 2, "0"), F.lit("00"))
 
 
-def peak_hours_by_category(enriched: DataFrame, k: int = 3) -> DataFrame:
+def peak_hours_by_category(facts: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` hours with the highest purchase total per category, ties kept."""
-    agg = (enriched.groupBy("category", "hour")
-           .agg(sum_cents("purchase_amount").alias("_cents")))
+    agg = (facts.groupBy("category", "hour")
+           .agg(F.sum(cents("purchase_amount")).alias("_cents")))
     top = top_k_dense(agg, ["category"], "_cents", k)
     return top.select("category", hour_label("hour").alias("hour"))
 
 
-def merchant_popularity(enriched: DataFrame) -> DataFrame:
+def merchant_popularity(facts: DataFrame, registry: DataFrame) -> DataFrame:
     """Purchases per merchant name and the merchant's own city; no cut-off."""
-    return (enriched.groupBy("merchant_name", "merchant_city_id")
-            .agg(_rows().alias("total_transactions")))
+    per_id = per_merchant(facts, [], registry, ["merchant_name", "merchant_city_id"])
+    return (per_id.groupBy("merchant_name", "merchant_city_id")
+            .agg(F.sum("_t").alias("total_transactions")))
 
 
-def city_summary(enriched: DataFrame) -> DataFrame:
+def city_summary(facts: DataFrame, registry: DataFrame) -> DataFrame:
     """Distinct merchant names and purchases per merchant city, -1 and NULL kept."""
-    return (enriched.groupBy("merchant_city_id")
+    per_id = per_merchant(facts, [], registry, ["merchant_name", "merchant_city_id"])
+    return (per_id.groupBy("merchant_city_id")
             .agg(F.count_distinct("merchant_name").alias("total_merchants"),
-                 _rows().alias("total_transactions")))
+                 F.sum("_t").alias("total_transactions")))
 
 
-def city_category_mix(enriched: DataFrame, mask_null_city: bool = True) -> DataFrame:
+def city_category_mix(facts: DataFrame, registry: DataFrame,
+                      mask_null_city: bool = True) -> DataFrame:
     """Purchases per merchant city and category with the category's share of the city.
 
     Combinations without purchases have no row. The NULL city's share is NULL
     unless ``mask_null_city`` is off.
     """
-    counts = (enriched.groupBy("merchant_city_id", "category")
-              .agg(_rows().alias("tx_count")))
+    per_id = per_merchant(facts, ["category"], registry, ["merchant_city_id"])
+    counts = (per_id.groupBy("merchant_city_id", "category")
+              .agg(F.sum("_t").alias("tx_count")))
     return share_within_group(counts, ["merchant_city_id"], "tx_count", "pct_of_city",
                               mask_null_group=mask_null_city)
 
 
-def recommended_cities(enriched: DataFrame, drop_unknown: bool = False,
+def recommended_cities(facts: DataFrame, registry: DataFrame, drop_unknown: bool = False,
                        limit: int | None = None) -> DataFrame:
     """Cities for a new merchant: the merchant-city summary.
 
     By default every city is returned. ``drop_unknown`` removes city -1 and
     NULL, and ``limit`` keeps the cities with the most purchases.
     """
-    out = city_summary(enriched)
+    out = city_summary(facts, registry)
     if drop_unknown:
         out = out.where(F.col("merchant_city_id").isNotNull()
                         & (F.col("merchant_city_id") != -1))
@@ -107,28 +128,31 @@ def _count_sum_mean(df: DataFrame, keys: list[str | F.Column],
                     out_keys: list[str | F.Column] | None = None) -> DataFrame:
     return (df.groupBy(*keys)
             .agg(_rows().alias("transactions"),
-                 sum_cents("purchase_amount").alias("_cents"),
+                 F.sum(cents("purchase_amount")).alias("_cents"),
                  F.count("purchase_amount").alias("_n"))
             .select(*(out_keys or keys), "transactions",
                     cents_to_money("_cents").alias("total_revenue"),
                     mean_money("_cents", "_n").alias("avg_ticket")))
 
 
-def category_revenue(enriched: DataFrame, exclude: str = UNKNOWN_CATEGORY) -> DataFrame:
+def category_revenue(facts: DataFrame, exclude: str = UNKNOWN_CATEGORY) -> DataFrame:
     """Purchases, revenue and mean ticket per category, without ``exclude``."""
-    return _count_sum_mean(enriched.where(F.col("category") != F.lit(exclude)), ["category"])
+    return _count_sum_mean(facts.where(F.col("category") != F.lit(exclude)), ["category"])
 
 
-def monthly_trend(enriched: DataFrame) -> DataFrame:
+def monthly_trend(facts: DataFrame) -> DataFrame:
     """Purchases, revenue and mean ticket per month label; NULL time is one row."""
-    return _count_sum_mean(enriched, [month_index("purchase_date").alias("_month")],
+    return _count_sum_mean(facts, [month_index("purchase_date").alias("_month")],
                            [month_label_of_index("_month").alias("month")])
 
 
-def hourly_distribution(enriched: DataFrame) -> DataFrame:
-    """Purchases and revenue per hour with the hour's share of all purchases (rows)."""
-    agg = (enriched.groupBy("hour")
-           .agg(_rows().alias("transactions"), sum_cents("purchase_amount").alias("_cents")))
+def hourly_distribution(facts: DataFrame) -> DataFrame:
+    """Purchases and revenue per hour with the hour's share of all purchases (rows).
+
+    The share's denominator is a window sum over the 25 aggregated hours.
+    """
+    agg = (facts.groupBy("hour")
+           .agg(_rows().alias("transactions"), F.sum(cents("purchase_amount")).alias("_cents")))
     total = F.sum("transactions").over(Window.partitionBy())
     return agg.select("hour", "transactions",
                       cents_to_money("_cents").alias("total_revenue"),

@@ -16,23 +16,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from merchlens.plans import analyses, installments
-from merchlens.plans.prepare import enrich_transactions
+from merchlens.plans.prepare import prepared_facts, registry_attributes
 from merchlens.sources.sinks import read_csv, write_csv
 
-# Result folder of each analysis of the run, in run order.
-REPORT_RESULTS: list[tuple[str, Callable[[DataFrame], DataFrame]]] = [
+# Result folder of each analysis of the run, in run order; each takes the
+# prepared purchases and the deduplicated registry.
+REPORT_RESULTS: list[tuple[str, Callable[[DataFrame, DataFrame], DataFrame]]] = [
     ("question_1", analyses.top_merchants_by_month_city),
     ("question_2", analyses.avg_ticket_by_merchant_state),
-    ("question_3", analyses.peak_hours_by_category),
+    ("question_3", lambda facts, registry: analyses.peak_hours_by_category(facts)),
     ("question_4_popular", analyses.merchant_popularity),
     ("question_4_cities", analyses.city_summary),
     ("question_4_correlation", analyses.city_category_mix),
     ("question_5_cities", analyses.recommended_cities),
-    ("question_5_categories", analyses.category_revenue),
-    ("question_5_months", analyses.monthly_trend),
-    ("question_5_hours", analyses.hourly_distribution),
-    ("question_5_installments_summary", installments.installment_summary),
-    ("question_5_installments_detail", installments.installment_detail),
+    ("question_5_categories", lambda facts, registry: analyses.category_revenue(facts)),
+    ("question_5_months", lambda facts, registry: analyses.monthly_trend(facts)),
+    ("question_5_hours", lambda facts, registry: analyses.hourly_distribution(facts)),
+    ("question_5_installments_summary",
+     lambda facts, registry: installments.installment_summary(facts)),
+    ("question_5_installments_detail",
+     lambda facts, registry: installments.installment_detail(facts)),
 ]
 
 # Column headings of the exported results, as the original report shows them.
@@ -93,9 +96,9 @@ def display_labels(df: DataFrame, labels: list[str]) -> DataFrame:
     return df.select([F.col(c).alias(label) for c, label in zip(df.columns, labels)])
 
 
-# The enriched columns any analysis of the run reads.
+# The prepared purchase columns any analysis of the run reads.
 ANALYSIS_COLUMNS = ["merchant_id", "purchase_date", "purchase_amount", "city_id", "state_id",
-                    "category", "installments", "hour", "merchant_name", "merchant_city_id"]
+                    "category", "installments", "hour"]
 
 PEAK_HOURS_SCHEMA = StructType([StructField("category", StringType(), True),
                                 StructField("hour", StringType(), True)])
@@ -107,17 +110,22 @@ def run_report(spark: SparkSession, purchases: DataFrame, merchants: DataFrame,
     """Write every analysis to ``<out_dir>/<result>/`` and return (result, rows).
 
     Each result is persisted while it is written and counted, so it is
-    computed once; the enriched purchases are computed once for all twelve.
+    computed once. Purchases are parsed once for all twelve and kept (only
+    the columns the analyses read, spilling to disk); the deduplicated
+    registry is kept too, and attached to per-merchant aggregates.
     By default the files carry the display headings and rows in report order
     (a distributed range sort of the aggregated result); ``single_file``
     coalesces each result to one part.
     """
-    enriched = enrich_transactions(purchases, merchants).select(*ANALYSIS_COLUMNS)
-    enriched.persist(StorageLevel.MEMORY_AND_DISK)
+    facts = prepared_facts(purchases).select(*ANALYSIS_COLUMNS)
+    facts.persist(StorageLevel.MEMORY_AND_DISK)
+    registry = registry_attributes(merchants).select(
+        "merchant_id", "merchant_name", "merchant_city_id")
+    registry.persist(StorageLevel.MEMORY_AND_DISK)
     counts: list[tuple[str, int]] = []
     try:
         for name, analysis in REPORT_RESULTS:
-            result = analysis(enriched).persist(StorageLevel.MEMORY_AND_DISK)
+            result = analysis(facts, registry).persist(StorageLevel.MEMORY_AND_DISK)
             try:
                 out = result.orderBy(*REPORT_ORDER[name]()) if sorted_rows else result
                 if labelled:
@@ -127,14 +135,15 @@ def run_report(spark: SparkSession, purchases: DataFrame, merchants: DataFrame,
             finally:
                 result.unpersist()
     finally:
-        enriched.unpersist()
+        facts.unpersist()
+        registry.unpersist()
     return spark.createDataFrame(counts, "result string, rows bigint")
 
 
-def export_peak_hours_csv(spark: SparkSession, enriched: DataFrame, out_dir: str) -> DataFrame:
+def export_peak_hours_csv(spark: SparkSession, facts: DataFrame, out_dir: str) -> DataFrame:
     """Write the peak hours as ``<out_dir>/question_3/`` and read them back typed."""
     path = os.path.join(out_dir, "question_3")
-    write_csv(analyses.peak_hours_by_category(enriched), path)
+    write_csv(analyses.peak_hours_by_category(facts), path)
     return read_csv(spark, path, PEAK_HOURS_SCHEMA)
 
 

@@ -25,18 +25,18 @@ from merchlens.functions.risk import (
 )
 
 
-def valid_installments(enriched: DataFrame, error_code: int = INSTALLMENTS_ERROR_CODE) -> DataFrame:
+def valid_installments(facts: DataFrame, error_code: int = INSTALLMENTS_ERROR_CODE) -> DataFrame:
     """Rows whose installment count is known and not the error code."""
-    return enriched.where(F.col("installments") != F.lit(error_code))
+    return facts.where(F.col("installments") != F.lit(error_code))
 
 
-def expected_profit_per_sale(enriched: DataFrame,
+def expected_profit_per_sale(facts: DataFrame,
                              default_rate: float = MONTHLY_DEFAULT_RATE,
                              gross_margin: float = GROSS_MARGIN,
                              error_code: int = INSTALLMENTS_ERROR_CODE) -> DataFrame:
     """Every valid sale with its payment type, cumulative default and expected profit."""
     n = F.col("installments")
-    return valid_installments(enriched, error_code).select(
+    return valid_installments(facts, error_code).select(
         "merchant_id", "purchase_date", "purchase_amount", "installments",
         payment_type(n).alias("payment_type"),
         cumulative_default(n, default_rate).alias("cumulative_default"),
@@ -45,10 +45,10 @@ def expected_profit_per_sale(enriched: DataFrame,
     )
 
 
-def _per_installment_count(enriched: DataFrame, default_rate: float, gross_margin: float,
+def _per_installment_count(facts: DataFrame, default_rate: float, gross_margin: float,
                            error_code: int) -> DataFrame:
     """One row per installment count: rows, exact cents, non-NULL amounts, profit."""
-    agg = (valid_installments(enriched, error_code).groupBy("installments")
+    agg = (valid_installments(facts, error_code).groupBy("installments")
            .agg(F.count(F.lit(1)).alias("transactions"),
                 sum_cents("purchase_amount").alias("_cents"),
                 F.count("purchase_amount").alias("_n")))
@@ -56,12 +56,12 @@ def _per_installment_count(enriched: DataFrame, default_rate: float, gross_margi
                           profit_of_cents("_cents", "installments", default_rate, gross_margin))
 
 
-def installment_summary(enriched: DataFrame,
+def installment_summary(facts: DataFrame,
                         default_rate: float = MONTHLY_DEFAULT_RATE,
                         gross_margin: float = GROSS_MARGIN,
                         error_code: int = INSTALLMENTS_ERROR_CODE) -> DataFrame:
     """Revenue and expected profit of single payments against installment plans."""
-    per_n = _per_installment_count(enriched, default_rate, gross_margin, error_code)
+    per_n = _per_installment_count(facts, default_rate, gross_margin, error_code)
     by_type = (per_n.groupBy(payment_type("installments").alias("payment_type"))
                .agg(F.sum("transactions").alias("transactions"),
                     F.sum("_cents").alias("_cents"),
@@ -77,7 +77,7 @@ def installment_summary(enriched: DataFrame,
     )
 
 
-def installment_detail(enriched: DataFrame,
+def installment_detail(facts: DataFrame,
                        default_rate: float = MONTHLY_DEFAULT_RATE,
                        gross_margin: float = GROSS_MARGIN,
                        error_code: int = INSTALLMENTS_ERROR_CODE) -> DataFrame:
@@ -86,7 +86,7 @@ def installment_detail(enriched: DataFrame,
     The margin is the mean profit over the mean amount, both unrounded, and is
     NULL when the mean amount is zero or NULL.
     """
-    per_n = _per_installment_count(enriched, default_rate, gross_margin, error_code)
+    per_n = _per_installment_count(facts, default_rate, gross_margin, error_code)
     mean_amount = F.try_divide(F.col("_cents").cast("decimal(20,0)") / F.lit(100), F.col("_n"))
     mean_profit = F.try_divide(F.col("_profit"), F.col("_n"))
     margin = F.when(mean_amount != 0, F.try_divide(F.lit(100) * mean_profit, mean_amount))

@@ -51,10 +51,20 @@ def merchants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enriched purchases of a data folder."""
+    """Enriched purchases of a data folder, row by row."""
     return prepare.enrich_transactions(purchases(spark, data_dir), merchants(spark, data_dir))
 
 
+def facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepared purchases of a data folder (parsed time, calendar columns, filled category)."""
+    return prepare.prepared_facts(purchases(spark, data_dir))
+
+
+def registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicated registry columns of a data folder, one row per merchant id."""
+    return prepare.registry_attributes(merchants(spark, data_dir))
+
+
 # Preparation -----------------------------------------------------------------
 
 def load_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,55 +82,55 @@ def enrich_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 # Business analyses -------------------------------------------------------------
 
 def top_merchants_by_month_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyses.top_merchants_by_month_city(enriched(spark, data_dir))
+    return analyses.top_merchants_by_month_city(facts(spark, data_dir), registry(spark, data_dir))
 
 
 def avg_ticket_by_merchant_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyses.avg_ticket_by_merchant_state(enriched(spark, data_dir))
+    return analyses.avg_ticket_by_merchant_state(facts(spark, data_dir), registry(spark, data_dir))
 
 
 def peak_hours_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyses.peak_hours_by_category(enriched(spark, data_dir))
+    return analyses.peak_hours_by_category(facts(spark, data_dir))
 
 
 def merchant_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyses.merchant_popularity(enriched(spark, data_dir))
+    return analyses.merchant_popularity(facts(spark, data_dir), registry(spark, data_dir))
 
 
 def city_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyses.city_summary(enriched(spark, data_dir))
+    return analyses.city_summary(facts(spark, data_dir), registry(spark, data_dir))
 
 
 def city_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyses.city_category_mix(enriched(spark, data_dir))
+    return analyses.city_category_mix(facts(spark, data_dir), registry(spark, data_dir))
 
 
 def recommended_cities(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyses.recommended_cities(enriched(spark, data_dir))
+    return analyses.recommended_cities(facts(spark, data_dir), registry(spark, data_dir))
 
 
 def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyses.category_revenue(enriched(spark, data_dir))
+    return analyses.category_revenue(facts(spark, data_dir))
 
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyses.monthly_trend(enriched(spark, data_dir))
+    return analyses.monthly_trend(facts(spark, data_dir))
 
 
 def hourly_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyses.hourly_distribution(enriched(spark, data_dir))
+    return analyses.hourly_distribution(facts(spark, data_dir))
 
 
 def installment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return installments.installment_summary(enriched(spark, data_dir))
+    return installments.installment_summary(facts(spark, data_dir))
 
 
 def installment_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    return installments.installment_detail(enriched(spark, data_dir))
+    return installments.installment_detail(facts(spark, data_dir))
 
 
 def expected_profit_per_sale(spark: SparkSession, data_dir: str) -> DataFrame:
-    return installments.expected_profit_per_sale(enriched(spark, data_dir))
+    return installments.expected_profit_per_sale(facts(spark, data_dir))
 
 
 # Profiles of the raw tables ------------------------------------------------------
@@ -236,11 +246,12 @@ def merchant_revenue_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_merchants_by_state_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return merchant_plans.top_merchants_by_state_category(enriched(spark, data_dir))
+    return merchant_plans.top_merchants_by_state_category(facts(spark, data_dir),
+                                                          registry(spark, data_dir))
 
 
 def expected_profit_by_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
-    return merchant_plans.expected_profit_by_merchant(enriched(spark, data_dir))
+    return merchant_plans.expected_profit_by_merchant(facts(spark, data_dir))
 
 
 def refunds_by_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -290,7 +301,7 @@ def installment_mix_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_city_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trends.cross_city_purchases(enriched(spark, data_dir))
+    return trends.cross_city_purchases(facts(spark, data_dir), registry(spark, data_dir))
 
 
 def daily_revenue_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -369,7 +380,7 @@ def export_peak_hours_csv(spark: SparkSession, data_dir: str,
                           out_dir: str | None = None) -> DataFrame:
     """Write the peak hours as headed CSV and return them read back with a declared schema."""
     out = out_dir or fresh_folder(spark, "export")
-    return batch.export_peak_hours_csv(spark, enriched(spark, data_dir), out)
+    return batch.export_peak_hours_csv(spark, facts(spark, data_dir), out)
 
 
 # Estimates, samples and percentiles --------------------------------------------------

@@ -17,6 +17,7 @@ from merchlens.operators.ranking import global_row_number, top_k_dense
 from merchlens.operators.setops import unmatched_rows
 from merchlens.plans.installments import PROFIT_SQL
 from merchlens.plans.prepare import DEDUPED_MERCHANTS_SQL, ENRICHED_SQL, LOADED_PURCHASES_SQL
+from merchlens.plans.prepare import attach_registry
 from merchlens.plans.prepare import dedupe_merchants as _dedupe
 
 
@@ -158,21 +159,25 @@ def merchant_revenue_deciles(purchases: DataFrame) -> DataFrame:
                            .cast("int").alias("decile"))
 
 
-def top_merchants_by_state_category(enriched: DataFrame, k: int = 3) -> DataFrame:
-    """Top ``k`` merchant ids by revenue per purchase state and category, ties kept."""
-    agg = (enriched.where(F.col("merchant_id").isNotNull())
-           .groupBy("state_id", "category", "merchant_id", "merchant_name")
+def top_merchants_by_state_category(facts: DataFrame, registry: DataFrame, k: int = 3) -> DataFrame:
+    """Top ``k`` merchant ids by revenue per purchase state and category, ties kept.
+
+    Revenue is aggregated per id before the registry names are attached.
+    """
+    agg = (facts.where(F.col("merchant_id").isNotNull())
+           .groupBy("state_id", "category", "merchant_id")
            .agg(F.sum(cents("purchase_amount")).alias("_c")))
     top = top_k_dense(agg, ["state_id", "category"], "_c", k)
-    return top.select("state_id", "category", "merchant_id", "merchant_name",
-                      _money("_c").alias("revenue"))
+    named = attach_registry(top, registry, ["merchant_name"])
+    return named.select("state_id", "category", "merchant_id", "merchant_name",
+                        _money("_c").alias("revenue"))
 
 
-def expected_profit_by_merchant(enriched: DataFrame) -> DataFrame:
+def expected_profit_by_merchant(facts: DataFrame) -> DataFrame:
     """Revenue, expected profit and margin per merchant id over sales with a valid
     installment count (neither NULL nor the error code)."""
     n = F.col("installments")
-    valid = enriched.where(F.col("merchant_id").isNotNull() & n.isNotNull()
+    valid = facts.where(F.col("merchant_id").isNotNull() & n.isNotNull()
                            & (n != F.lit(INSTALLMENTS_ERROR_CODE)))
     per_n = per_merchant_installments(valid)
     agg = (per_n.groupBy("merchant_id")

@@ -50,8 +50,37 @@ def merchant_attributes(deduped: DataFrame) -> DataFrame:
                           *[F.col(src).alias(dst) for src, dst in CARRIED_MERCHANT_COLUMNS])
 
 
+def prepared_facts(purchases: DataFrame) -> DataFrame:
+    """Purchases as every analysis sees them before the registry: parsed time, calendar
+    columns, and a NULL category filled with ``Unknown category``."""
+    return load_purchases(purchases).withColumn(
+        "category", F.coalesce(F.col("category"), F.lit(UNKNOWN_CATEGORY)))
+
+
+def registry_attributes(merchants: DataFrame) -> DataFrame:
+    """The deduplicated registry's carried columns, one row per merchant_id."""
+    return merchant_attributes(dedupe_merchants(merchants))
+
+
+def attach_registry(rows: DataFrame, registry: DataFrame,
+                    columns: list[str] | None = None) -> DataFrame:
+    """Left-join registry columns onto rows that carry ``merchant_id``.
+
+    ``rows`` may be single purchases or purchases already aggregated per
+    merchant id; aggregating first makes the join see one row per id and key
+    instead of one per sale, which removes the hot merchants' skew. A missing
+    or NULL merchant name falls back to the id; a NULL id matches nothing.
+    """
+    wanted = columns or [alias for _, alias in CARRIED_MERCHANT_COLUMNS]
+    joined = rows.join(registry.select("merchant_id", *wanted), on="merchant_id", how="left")
+    out = [c for c in rows.columns] + [c for c in wanted if c not in rows.columns]
+    return joined.select([
+        F.coalesce(F.col("merchant_name"), F.col("merchant_id")).alias("merchant_name")
+        if c == "merchant_name" else F.col(c) for c in out])
+
+
 def enrich_transactions(purchases: DataFrame, merchants: DataFrame) -> DataFrame:
-    """Every purchase with its deduplicated merchant record; the input of every analysis.
+    """Every purchase with its deduplicated merchant record, row by row.
 
     A left join on the exact ``merchant_id`` keeps each purchase once; a NULL
     id matches nothing. A missing or NULL merchant name falls back to the id
@@ -61,18 +90,12 @@ def enrich_transactions(purchases: DataFrame, merchants: DataFrame) -> DataFrame
 
     The join is left to Spark: it broadcasts the registry when its measured
     size is under the broadcast threshold and otherwise sort-merges, with
-    adaptive execution splitting the partitions of hot merchant ids.
+    adaptive execution splitting the partitions of hot merchant ids. The
+    analyses do not use this row-level join: they aggregate first and attach
+    the registry to the aggregates (``attach_registry``).
     """
-    facts = load_purchases(purchases)
-    attrs = merchant_attributes(dedupe_merchants(merchants))
-    joined = facts.join(attrs, on="merchant_id", how="left")
-    return joined.select([
-        F.coalesce(F.col("category"), F.lit(UNKNOWN_CATEGORY)).alias("category")
-        if c == "category" else
-        F.coalesce(F.col("merchant_name"), F.col("merchant_id")).alias("merchant_name")
-        if c == "merchant_name" else F.col(c)
-        for c in ENRICHED_COLUMNS
-    ])
+    joined = attach_registry(prepared_facts(purchases), registry_attributes(merchants))
+    return joined.select(*ENRICHED_COLUMNS)
 
 
 # DuckDB statements of the same preparation, used to check the plans above.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from merchlens.functions.calendar import month_index, month_sort_of_index, parse_wall_clock
 from merchlens.functions.money import cents, cents_to_money, mean_money, percent
-from merchlens.plans.prepare import ENRICHED_SQL, LOADED_PURCHASES_SQL
+from merchlens.plans.prepare import ENRICHED_SQL, LOADED_PURCHASES_SQL, attach_registry
 
 
 def _rows() -> Column:
@@ -81,13 +81,20 @@ def installment_mix_by_city(purchases: DataFrame) -> DataFrame:
     return agg.withColumn("installment_pct", percent(F.col("installment_rows"), F.col("known")))
 
 
-def cross_city_purchases(enriched: DataFrame) -> DataFrame:
-    """How often merchants of each city sell to purchases made in another city."""
-    known = (F.col("merchant_city_id").isNotNull() & (F.col("merchant_city_id") != -1)
-             & F.col("city_id").isNotNull() & (F.col("city_id") != -1))
-    agg = (enriched.where(known).groupBy("merchant_city_id")
-           .agg(_rows().alias("transactions"),
-                F.count_if(F.col("city_id") != F.col("merchant_city_id")).alias("away_rows")))
+def cross_city_purchases(facts: DataFrame, registry: DataFrame) -> DataFrame:
+    """How often merchants of each city sell to purchases made in another city.
+
+    Rows are counted per (merchant id, purchase city) before the merchant's
+    city is attached from the registry.
+    """
+    per_id = (facts.where(F.col("city_id").isNotNull() & (F.col("city_id") != -1))
+              .groupBy("merchant_id", "city_id").agg(_rows().alias("_t")))
+    placed = attach_registry(per_id, registry, ["merchant_city_id"])
+    known = F.col("merchant_city_id").isNotNull() & (F.col("merchant_city_id") != -1)
+    agg = (placed.where(known).groupBy("merchant_city_id")
+           .agg(F.sum("_t").alias("transactions"),
+                F.sum(F.when(F.col("city_id") != F.col("merchant_city_id"), F.col("_t"))
+                      .otherwise(F.lit(0))).alias("away_rows")))
     return agg.withColumn("away_pct", percent(F.col("away_rows"), F.col("transactions")))
 
 

@@ -90,7 +90,7 @@ def test_batch_run_writes_every_result(spark, data_root, scratch):
 def test_peak_hours_survive_csv(spark, data_root, scratch):
     data_dir = os.path.join(data_root, "odd")
     back = jobs.export_peak_hours_csv(spark, data_dir, scratch)
-    direct = analyses.peak_hours_by_category(jobs.enriched(spark, data_dir))
+    direct = analyses.peak_hours_by_category(jobs.facts(spark, data_dir))
     assert back.exceptAll(direct).count() == 0 and direct.exceptAll(back).count() == 0
     assert dict(back.dtypes)["hour"] == "string"
 
