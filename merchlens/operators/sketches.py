@@ -12,7 +12,6 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 _SUMMARY_SCHEMA = StructType([
     StructField("item", StringType(), True),
     StructField("count", LongType(), False),
-    StructField("is_total", LongType(), False),
 ])
 
 
@@ -25,30 +24,24 @@ def _misra_gries(batches: Iterator[pd.DataFrame], column: str, k: int) -> Iterat
     count undercounts its item by at most (rows seen) / (k + 1).
     """
     counters = pd.Series(dtype="int64")
-    rows = 0
     for batch in batches:
-        values = batch[column]
-        rows += len(values)
-        counts = values.dropna().value_counts()
+        counts = batch[column].dropna().value_counts()
         counters = counters.add(counts, fill_value=0).astype("int64")
         if len(counters) > k:
             cut = counters.nlargest(k + 1).iloc[-1]
             counters = counters[counters > cut] - cut
-    out = pd.DataFrame({"item": counters.index.astype(object), "count": counters.values,
-                        "is_total": 0})
-    total = pd.DataFrame({"item": [None], "count": [rows], "is_total": [1]})
-    yield pd.concat([out, total], ignore_index=True)
+    yield pd.DataFrame({"item": counters.index.astype(object), "count": counters.values})
 
 
 def frequent_items(df: DataFrame, column: str, k: int) -> DataFrame:
-    """Candidate frequent values of ``column`` with lower-bound counts, and the row total.
+    """Candidate frequent values of ``column`` with lower-bound counts.
 
-    Returns rows (item, count, is_total). Partitions are summarised in
-    parallel with at most ``k`` counters each; the summaries are summed per
-    item. An item's count is at most N / (k + 1) below its true count, where N
-    is the total row count (the ``is_total`` row), and any item holding more
-    than N / (k + 1) rows is present. NULL values are counted in N only.
+    Returns rows (item, count). Partitions are summarised in parallel with at
+    most ``k`` counters each, and the summaries are summed per item by a
+    distributed grouping. An item's count is at most N / (k + 1) below its
+    true count, where N is the number of rows, and any item holding more than
+    N / (k + 1) rows is present. NULL values are never items.
     """
     summaries = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
         lambda it: _misra_gries(it, column, k), _SUMMARY_SCHEMA)
-    return summaries.groupBy("item", "is_total").agg(F.sum("count").alias("count"))
+    return summaries.groupBy("item").agg(F.sum("count").alias("count"))

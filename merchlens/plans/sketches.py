@@ -70,16 +70,14 @@ def approx_heavy_hitter_merchants(purchases: DataFrame, share: float = 0.02,
     """Merchant ids holding at least ``share`` of all rows, with estimated row counts.
 
     Counts come from Misra-Gries summaries with 1/error counters, so each is
-    at most ``error`` * N below the truth. Every id at or above ``share`` has
+    at most ``error`` * N below the truth. N is the table's row count. Every id at or above ``share`` has
     an estimate of at least (share - error) * N and is returned; an id is only
     returned when its estimate, a lower bound, reaches that level.
     """
     k = int(round(1 / error))
+    rows = purchases.count()
     summary = frequent_items(purchases, "merchant_id", k)
-    # The summary holds at most k rows per input partition, so this window is small.
-    n = F.max(F.when(F.col("is_total") == 1, F.col("count"))).over(Window.partitionBy())
-    return (summary.withColumn("_n", n)
-            .where((F.col("is_total") == 0) & (F.col("count") >= F.lit(share - error) * F.col("_n")))
+    return (summary.where(F.col("count") >= F.lit((share - error) * rows))
             .select(F.col("item").alias("merchant_id"), F.col("count").alias("est_transactions")))
 
 
