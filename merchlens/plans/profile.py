@@ -17,6 +17,7 @@ from merchlens.functions.calendar import (
     parse_wall_clock,
 )
 from merchlens.functions.money import cents_to_money, sum_cents
+from merchlens.operators.aggregates import conditional_counts, group_metrics
 from merchlens.plans.prepare import LOADED_PURCHASES_SQL
 from merchlens.sources.schemas import MERCHANTS_SCHEMA, PURCHASES_SCHEMA
 
@@ -158,15 +159,14 @@ def profile_suspect_values(purchases: DataFrame, merchants: DataFrame) -> DataFr
                                F.lit(False).alias("_noname"))
               .unionByName(merchants.select(F.lit(False).alias("_neg"), F.lit(False).alias("_zero"),
                                             F.col("merchant_name").isNull().alias("_noname"))))
-    return tagged.agg(F.count_if("_neg").alias("negative_amounts"),
-                      F.count_if("_zero").alias("zero_amounts"),
-                      F.count_if("_noname").alias("null_names"))
+    return conditional_counts(tagged, {"negative_amounts": F.col("_neg"),
+                                       "zero_amounts": F.col("_zero"),
+                                       "null_names": F.col("_noname")})
 
 
 def _count_total_mean(df: DataFrame, keys: list[Column | str]) -> DataFrame:
-    return df.groupBy(*keys).agg(_rows().alias("transactions"),
-                                 _exact_total().alias("total_amount"),
-                                 _exact_mean().alias("avg_amount"))
+    return group_metrics(df, keys, "purchase_amount",
+                         ("transactions", "total_amount", "avg_amount"))
 
 
 def profile_installments(purchases: DataFrame) -> DataFrame:
