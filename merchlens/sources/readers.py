@@ -27,10 +27,30 @@ def table_path(folder: str, table: str) -> str:
     return os.path.join(folder, f"{table}.parquet")
 
 
+# Paths whose stored schema was already checked in this application, keyed by
+# the path's size and modification time so that a rewritten table is checked again.
+_CHECKED: set[tuple[str, str, int, int, str]] = set()
+
+
+def _identity(spark: SparkSession, path: str) -> tuple[str, int, int]:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    status = fs.getFileStatus(p)
+    return fs.makeQualified(p).toString(), int(status.getLen()), int(status.getModificationTime())
+
+
 def read_parquet_declared(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
-    """Read Parquet with ``declared`` as its schema after checking the footer."""
-    stored = spark.read.parquet(path).schema
-    require_columns(stored, declared, path)
+    """Read Parquet with ``declared`` as its schema after checking the stored schema.
+
+    The check infers the stored schema (a small job that reads footers) and
+    names every missing column. It runs once per table version and
+    application; later reads of the same unchanged path skip it.
+    """
+    key = (spark.sparkContext.applicationId, *_identity(spark, path), declared.json())
+    if key not in _CHECKED:
+        require_columns(spark.read.parquet(path).schema, declared, path)
+        _CHECKED.add(key)
     return spark.read.schema(declared).parquet(path)
 
 
