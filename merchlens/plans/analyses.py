@@ -159,6 +159,21 @@ def hourly_distribution(facts: DataFrame) -> DataFrame:
                       percent(F.col("transactions"), total).alias("pct_of_total"))
 
 
+def category_share_by_state(facts: DataFrame) -> DataFrame:
+    """Each category's share of purchases and of revenue in every purchase state.
+
+    One aggregate per (state, category); the state totals are window sums over
+    those aggregated rows.
+    """
+    agg = (facts.groupBy("state_id", "category")
+           .agg(_rows().alias("transactions"), F.sum(cents("purchase_amount")).alias("_c")))
+    by_state = Window.partitionBy("state_id")
+    return agg.select(
+        "state_id", "category", "transactions", cents_to_money("_c").alias("revenue"),
+        percent(F.col("transactions"), F.sum("transactions").over(by_state)).alias("pct_of_rows"),
+        percent(F.col("_c"), F.sum("_c").over(by_state)).alias("pct_of_revenue"))
+
+
 # DuckDB statements of the analyses above, over the raw tables.
 
 _CENTS = "CAST(round(purchase_amount * 100) AS BIGINT)"
@@ -224,3 +239,16 @@ g AS (SELECT hour, count(*) AS transactions, sum({_CENTS}) AS c FROM e GROUP BY
 SELECT hour, transactions, c / 100.0 AS total_revenue,
        round(transactions * 10000.0 / sum(transactions) OVER ()) / 100.0 AS pct_of_total
 FROM g"""
+
+
+CATEGORY_SHARE_BY_STATE_SQL = f"""
+WITH e AS ({ENRICHED_SQL}),
+g AS (SELECT state_id, category, count(*) AS transactions, sum({_CENTS}) AS c
+      FROM e GROUP BY state_id, category)
+SELECT state_id, category, transactions, c / 100.0 AS revenue,
+       round(transactions * 10000.0 / sum(transactions) OVER (PARTITION BY state_id)) / 100.0
+         AS pct_of_rows,
+       CASE WHEN sum(c) OVER (PARTITION BY state_id) <> 0
+            THEN round(c * 10000.0 / sum(c) OVER (PARTITION BY state_id)) / 100.0 END
+         AS pct_of_revenue
+FROM g"""

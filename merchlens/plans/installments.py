@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from merchlens.plans.prepare import ENRICHED_SQL
-from merchlens.functions.money import cents_to_money, mean_money, round_half_away, sum_cents
+from merchlens.functions.money import cents_to_money, mean_money, sum_cents
 from merchlens.functions.risk import (
     GROSS_MARGIN,
     INSTALLMENTS_ERROR_CODE,
@@ -21,6 +21,8 @@ from merchlens.functions.risk import (
     cumulative_default,
     expected_profit,
     payment_type,
+    cumulative_default_exact,
+    profit_factor_exact,
     profit_of_cents,
 )
 
@@ -87,17 +89,55 @@ def installment_detail(facts: DataFrame,
     NULL when the mean amount is zero or NULL.
     """
     per_n = _per_installment_count(facts, default_rate, gross_margin, error_code)
-    mean_amount = F.try_divide(F.col("_cents").cast("decimal(20,0)") / F.lit(100), F.col("_n"))
+    return per_n.select("installments", "transactions",
+                        *_model_columns(default_rate, gross_margin))
+
+
+def _model_columns(default_rate, gross_margin) -> list:
+    """Mean ticket, default percentage, mean profit and margin of a per-count row.
+
+    The margin is mean profit over mean amount, which for one installment
+    count is exactly 100 times the profit factor; it is NULL when the mean
+    amount is zero or NULL.
+    """
     mean_profit = F.try_divide(F.col("_profit"), F.col("_n"))
-    margin = F.when(mean_amount != 0, F.try_divide(F.lit(100) * mean_profit, mean_amount))
-    return per_n.select(
-        "installments", "transactions",
+    margin = F.when(F.col("_cents") != 0,
+                    F.lit(100) * profit_factor_exact("installments", default_rate, gross_margin))
+    q = cumulative_default_exact("installments", default_rate)
+    return [
         mean_money("_cents", "_n").alias("avg_ticket"),
-        round_half_away(F.lit(100.0) * cumulative_default("installments", default_rate))
-        .alias("cumulative_default_pct"),
+        F.round(F.lit(100) * q, 2).cast("double").alias("cumulative_default_pct"),
         F.round(mean_profit, 2).cast("double").alias("avg_expected_profit"),
         F.round(margin, 2).cast("double").alias("effective_margin_pct"),
-    )
+    ]
+
+
+# Monthly default rates and gross margins the sensitivity table covers.
+SENSITIVITY_DEFAULT_RATES = [0.10, 0.15, 0.20, 0.229, 0.25, 0.30]
+SENSITIVITY_GROSS_MARGINS = [0.20, 0.25, 0.30]
+
+
+def installment_profit_sensitivity(facts: DataFrame,
+                                   default_rates: list[float] = SENSITIVITY_DEFAULT_RATES,
+                                   gross_margins: list[float] = SENSITIVITY_GROSS_MARGINS,
+                                   error_code: int = INSTALLMENTS_ERROR_CODE) -> DataFrame:
+    """Mean expected profit and margin per installment count under a grid of model rates.
+
+    Sales are aggregated once per installment count; each of those few rows is
+    then expanded over the (default rate, gross margin) grid, so the grid never
+    multiplies sales.
+    """
+    per_n = (valid_installments(facts, error_code).groupBy("installments")
+             .agg(F.count(F.lit(1)).alias("transactions"),
+                  sum_cents("purchase_amount").alias("_cents"),
+                  F.count("purchase_amount").alias("_n")))
+    grid = F.array(*[F.struct(F.lit(float(d)).alias("d"), F.lit(float(g)).alias("g"))
+                     for d in default_rates for g in gross_margins])
+    expanded = per_n.select("*", F.explode(grid).alias("_p"))
+    d, g = F.col("_p.d"), F.col("_p.g")
+    expanded = expanded.withColumn("_profit", profit_of_cents("_cents", "installments", d, g))
+    return expanded.select("installments", d.alias("default_rate"), g.alias("gross_margin"),
+                           "transactions", *_model_columns(d, g))
 
 
 # DuckDB statements of the model summaries, evaluated sale by sale.
@@ -140,3 +180,4 @@ SELECT installments, count(*) AS transactions,
        round(CASE WHEN avg(purchase_amount) <> 0
                   THEN 100 * avg(profit) / avg(purchase_amount) END, 2) AS effective_margin_pct
 FROM ({_SCORED_SQL}) GROUP BY installments"""
+

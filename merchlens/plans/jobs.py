@@ -133,6 +133,14 @@ def expected_profit_per_sale(spark: SparkSession, data_dir: str) -> DataFrame:
     return installments.expected_profit_per_sale(facts(spark, data_dir))
 
 
+def installment_profit_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return installments.installment_profit_sensitivity(facts(spark, data_dir))
+
+
+def category_share_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analyses.category_share_by_state(facts(spark, data_dir))
+
+
 # Profiles of the raw tables ------------------------------------------------------
 
 def profile_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+from fractions import Fraction
 
 import pytest
 
 from merchlens.plans import analyses, installments, jobs, prepare
-from tests.oracle import assert_same_rows
+from tests.oracle import assert_same_rows, duck_rows
 
 CASES = [
     ("top_merchants_by_month_city", jobs.top_merchants_by_month_city,
@@ -37,3 +38,52 @@ CASES = [
 def test_matches_duckdb(spark, data_root, folder, name, job, sql):
     data_dir = os.path.join(data_root, folder)
     assert_same_rows(job(spark, data_dir), data_dir, sql)
+
+
+
+def test_category_share_by_state(spark, data_root):
+    for folder in ("sf0.01", "odd"):
+        data_dir = os.path.join(data_root, folder)
+        assert_same_rows(jobs.category_share_by_state(spark, data_dir), data_dir,
+                         analyses.CATEGORY_SHARE_BY_STATE_SQL)
+
+
+def _half_away(x: Fraction, places: int = 2) -> float:
+    scaled = x * 10 ** places
+    whole = (abs(scaled.numerator) * 2 + scaled.denominator) // (2 * scaled.denominator)
+    return float((whole if scaled >= 0 else -whole) / Fraction(10 ** places))
+
+
+def test_sensitivity_is_exact(spark, data_root):
+    data_dir = os.path.join(data_root, "odd")
+    got = {(r["installments"], r["default_rate"], r["gross_margin"]): r
+           for r in jobs.installment_profit_sensitivity(spark, data_dir).collect()}
+    _, per_n = duck_rows(data_dir, """
+        SELECT installments, count(*), sum(CAST(round(purchase_amount * 100) AS BIGINT)),
+               count(purchase_amount)
+        FROM purchases WHERE installments <> 999 GROUP BY installments""")
+    assert len(got) == len(per_n) * len(installments.SENSITIVITY_DEFAULT_RATES) * \
+        len(installments.SENSITIVITY_GROSS_MARGINS)
+    for n, rows, cents, amounts in per_n:
+        for d in installments.SENSITIVITY_DEFAULT_RATES:
+            for g in installments.SENSITIVITY_GROSS_MARGINS:
+                r = got[(n, d, g)]
+                fd, fg = Fraction(str(d)), Fraction(str(g))
+                q = 1 - (1 - fd) ** n
+                factor = fg if n <= 1 else fg - q * (1 - Fraction(n // 2, n))
+                assert r["transactions"] == rows
+                assert r["cumulative_default_pct"] == _half_away(100 * q)
+                if amounts:
+                    assert r["avg_expected_profit"] == _half_away(Fraction(cents, 100 * amounts) * factor)
+                if cents:
+                    assert r["effective_margin_pct"] == _half_away(100 * factor)
+                else:
+                    assert r["effective_margin_pct"] is None
+
+
+def test_sensitivity_at_model_rates_equals_detail(spark, data_root):
+    data_dir = os.path.join(data_root, "odd")
+    grid = jobs.installment_profit_sensitivity(spark, data_dir).where(
+        "default_rate = 0.229 AND gross_margin = 0.25").drop("default_rate", "gross_margin")
+    detail = jobs.installment_detail(spark, data_dir)
+    assert grid.exceptAll(detail).count() == 0 and detail.exceptAll(grid).count() == 0
