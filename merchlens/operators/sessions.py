@@ -9,7 +9,7 @@ from merchlens.functions.calendar import wall_clock_seconds
 
 
 def sessionize(df: DataFrame, key: str, ts: str, gap_seconds: int,
-               bucket_seconds: int = 3600) -> DataFrame:
+               bucket_seconds: int = 600) -> DataFrame:
     """Label each row with ``session_start``, the time its session began.
 
     Rows of one key are ordered by ``ts``; a row more than ``gap_seconds`` after
