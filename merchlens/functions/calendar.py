@@ -104,3 +104,12 @@ def month_label_of_index(index: str | Column) -> Column:
     names = F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS])
     return F.concat(F.element_at(names, (i % 12 + 1).cast("int")), F.lit(" "),
                     F.lpad(F.floor(i / 12).cast("string"), 4, "0"))
+
+
+def with_parsed_time(df: DataFrame, column: str = "purchase_date", out: str = "_ts") -> DataFrame:
+    """Add the parsed wall-clock time as its own column.
+
+    Deriving several parts (year and month, weekday and hour) from one
+    materialized column keeps Catalyst from inlining the parse into each part.
+    """
+    return df.withColumn(out, parse_wall_clock(column))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from merchlens.functions.calendar import month_index, month_sort_of_index, parse_wall_clock
+from merchlens.functions.calendar import month_index, month_sort_of_index, with_parsed_time
 from merchlens.functions.money import cents, cents_to_money, mean_money
 from merchlens.operators.dedupe import count_copies
 from merchlens.plans.prepare import loaded_purchases_sql
@@ -27,9 +27,8 @@ def dedupe_purchases(purchases: DataFrame) -> DataFrame:
 
 def late_rows_in_delivery(delivery: DataFrame, start: str = DELIVERY_START) -> DataFrame:
     """Rows dated before the delivery's period, counted per ``yyyy-MM`` month."""
-    ts = parse_wall_clock("purchase_date")
-    late = delivery.where(ts < F.lit(start).cast("timestamp_ntz"))
-    return (late.groupBy(month_index(ts).alias("_mi"))
+    late = with_parsed_time(delivery).where(F.col("_ts") < F.lit(start).cast("timestamp_ntz"))
+    return (late.groupBy(month_index("_ts").alias("_mi"))
             .agg(_rows().alias("transactions"),
                  cents_to_money(F.sum(cents("purchase_amount"))).alias("revenue"))
             .select(month_sort_of_index("_mi").alias("month_sort"), "transactions", "revenue"))
@@ -39,7 +38,8 @@ def new_merchants_in_delivery(purchases: DataFrame, delivery: DataFrame) -> Data
     """Non-NULL merchant ids of the delivery found nowhere in the history."""
     per_id = (delivery.where(F.col("merchant_id").isNotNull()).groupBy("merchant_id")
               .agg(_rows().alias("transactions"), F.sum(cents("purchase_amount")).alias("_c")))
-    known = purchases.where(F.col("merchant_id").isNotNull()).select("merchant_id")
+    # Distinct first: map-side partial aggregation collapses a hot id's rows.
+    known = purchases.where(F.col("merchant_id").isNotNull()).select("merchant_id").distinct()
     return (per_id.join(known, "merchant_id", "left_anti")
             .select("merchant_id", "transactions", cents_to_money("_c").alias("revenue")))
 
@@ -47,8 +47,8 @@ def new_merchants_in_delivery(purchases: DataFrame, delivery: DataFrame) -> Data
 def monthly_trend_combined(purchases: DataFrame, delivery: DataFrame) -> DataFrame:
     """Monthly rows, revenue and mean ticket over the history with the delivery appended."""
     history = combined_history(purchases, delivery)
-    mi = month_index(parse_wall_clock("purchase_date")).alias("_mi")
-    agg = (history.groupBy(mi)
+    mi = month_index("_ts").alias("_mi")
+    agg = (with_parsed_time(history).groupBy(mi)
            .agg(_rows().alias("transactions"), F.sum(cents("purchase_amount")).alias("_c"),
                 F.count("purchase_amount").alias("_n")))
     return agg.select(month_sort_of_index("_mi").alias("month_sort"), "transactions", cents_to_money("_c").alias("revenue"),

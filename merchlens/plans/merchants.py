@@ -10,7 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from merchlens.functions.calendar import month_index, month_sort_of_index, parse_wall_clock
+from merchlens.functions.calendar import (
+    month_index,
+    month_sort_of_index,
+    parse_wall_clock,
+    with_parsed_time,
+)
 from merchlens.functions.money import cents, cents_to_money, mean_money, percent
 from merchlens.functions.risk import INSTALLMENTS_ERROR_CODE, profit_of_cents
 from merchlens.operators.ranking import global_row_number, top_k_dense
@@ -104,9 +109,8 @@ def _monthly(purchases: DataFrame) -> DataFrame:
     Grouped on the integer ``_mi`` month index; ``month_sort`` is formatted
     from it after aggregation.
     """
-    ts = parse_wall_clock("purchase_date")
-    return (purchases.where(F.col("merchant_id").isNotNull())
-            .select("merchant_id", month_index(ts).alias("_mi"),
+    return (with_parsed_time(purchases.where(F.col("merchant_id").isNotNull()))
+            .select("merchant_id", month_index("_ts").alias("_mi"),
                     cents("purchase_amount").alias("_cents"))
             .where(F.col("_mi").isNotNull())
             .groupBy("merchant_id", "_mi")

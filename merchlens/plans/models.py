@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from merchlens.functions.bands import sales_range_rank
-from merchlens.functions.calendar import month_index, month_sort_of_index, parse_wall_clock
+from merchlens.functions.calendar import month_index, month_sort_of_index, with_parsed_time
 from merchlens.functions.money import cents
 from merchlens.plans.prepare import dedupe_merchants
 from merchlens.sources.delivery import combined_history
@@ -141,8 +141,8 @@ def forecast_category_revenue(purchases: DataFrame, delivery: DataFrame,
     sums, in Spark, and extended past the last month of the history.
     """
     history = combined_history(purchases, delivery)
-    mi = month_index(parse_wall_clock("purchase_date"))
-    monthly = (history.select(F.coalesce("category", F.lit(UNKNOWN_CATEGORY)).alias("category"),
+    mi = month_index("_ts")
+    monthly = (with_parsed_time(history).select(F.coalesce("category", F.lit(UNKNOWN_CATEGORY)).alias("category"),
                               mi.alias("_mi"), cents("purchase_amount").alias("_c"))
                .where(F.col("_mi").isNotNull())
                .groupBy("category", "_mi")

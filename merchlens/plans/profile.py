@@ -15,6 +15,7 @@ from merchlens.functions.calendar import (
     month_label_of_index,
     month_sort_of_index,
     parse_wall_clock,
+    with_parsed_time,
 )
 from merchlens.functions.money import cents_to_money, sum_cents
 from merchlens.operators.aggregates import conditional_counts, group_metrics
@@ -132,8 +133,8 @@ def profile_date_range(purchases: DataFrame) -> DataFrame:
 
 def profile_months(purchases: DataFrame) -> DataFrame:
     """Distinct month labels (``MMM yyyy``) with their ``yyyy-MM`` form."""
-    mi = month_index(parse_wall_clock("purchase_date")).alias("_mi")
-    return (purchases.select(mi).distinct()
+    mi = month_index("_ts").alias("_mi")
+    return (with_parsed_time(purchases).select(mi).distinct()
             .select(month_label_of_index("_mi").alias("month"),
                     month_sort_of_index("_mi").alias("month_sort")))
 
@@ -196,8 +197,8 @@ def profile_city_category(purchases: DataFrame, n: int = 30) -> DataFrame:
 
 def profile_monthly_totals(purchases: DataFrame) -> DataFrame:
     """Rows and amount total per ``yyyy-MM`` month of the parsed time."""
-    mi = month_index(parse_wall_clock("purchase_date")).alias("_mi")
-    return (purchases.groupBy(mi).agg(_rows().alias("transactions"),
+    mi = month_index("_ts").alias("_mi")
+    return (with_parsed_time(purchases).groupBy(mi).agg(_rows().alias("transactions"),
                                       _exact_total().alias("total_amount"))
             .select(month_sort_of_index("_mi").alias("month_sort"), "transactions",
                     "total_amount"))

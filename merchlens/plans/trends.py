@@ -10,7 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from merchlens.functions.calendar import month_index, month_sort_of_index, parse_wall_clock
+from merchlens.functions.calendar import (
+    month_index,
+    month_sort_of_index,
+    parse_wall_clock,
+    with_parsed_time,
+)
 from merchlens.functions.money import cents, cents_to_money, mean_money, percent
 from merchlens.plans.prepare import ENRICHED_SQL, LOADED_PURCHASES_SQL, attach_registry
 
@@ -25,8 +30,8 @@ def revenue_rollup_state_city_month(purchases: DataFrame) -> DataFrame:
     ``level`` is 3 for the finest rows down to 0 for the grand total; keys
     rolled up at a level are NULL, so a NULL month at level 3 means NULL time.
     """
-    fine = (purchases.groupBy("state_id", "city_id",
-                              month_index(parse_wall_clock("purchase_date")).alias("_mi"))
+    fine = (with_parsed_time(purchases)
+            .groupBy("state_id", "city_id", month_index("_ts").alias("_mi"))
             .agg(_rows().alias("_t"), F.sum(cents("purchase_amount")).alias("_c"))
             .select("state_id", "city_id", month_sort_of_index("_mi").alias("month_sort"),
                     "_t", "_c"))
@@ -122,9 +127,10 @@ def daily_revenue_moving_average(purchases: DataFrame) -> DataFrame:
 
 def weekday_hour_heatmap(purchases: DataFrame) -> DataFrame:
     """Rows and revenue per weekday (1 Monday to 7 Sunday) and hour of the wall-clock time."""
-    ts = parse_wall_clock("purchase_date")
-    return (purchases.select((F.weekday(ts) + 1).alias("weekday"), F.hour(ts).alias("hour"),
-                             cents("purchase_amount").alias("_cents"))
+    ts = F.col("_ts")
+    return (with_parsed_time(purchases)
+            .select((F.weekday(ts) + 1).alias("weekday"), F.hour(ts).alias("hour"),
+                    cents("purchase_amount").alias("_cents"))
             .where(F.col("weekday").isNotNull())
             .groupBy("weekday", "hour")
             .agg(_rows().alias("transactions"), cents_to_money(F.sum("_cents")).alias("revenue")))

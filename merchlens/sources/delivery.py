@@ -104,20 +104,31 @@ def read_history(spark: SparkSession, history_dir: str,
     return spark.read.schema(PURCHASES_SCHEMA).parquet(*paths)
 
 
-def same_row(left: DataFrame, right: DataFrame) -> Column:
-    """All purchase columns equal, NULL equal to NULL."""
-    cond = None
-    for c in PURCHASE_COLUMNS:
-        e = left[c].eqNullSafe(right[c])
-        cond = e if cond is None else cond & e
-    return cond
+def _null_safe_keys(df: DataFrame) -> list[Column]:
+    """Two non-NULL keys per purchase column: its value (a typed default when NULL)
+    and whether it is NULL, so plain equality on them is NULL-equals-NULL equality."""
+    defaults = {"string": F.lit(""), "double": F.lit(0.0), "int": F.lit(0)}
+    keys = []
+    for field in df.schema.fields:
+        if field.name in PURCHASE_COLUMNS:
+            c = F.col(field.name)
+            keys.append(F.coalesce(c, defaults[field.dataType.simpleString()]).alias(f"_v_{field.name}"))
+            keys.append(c.isNull().alias(f"_n_{field.name}"))
+    return keys
 
 
 def rows_not_in(delivery: DataFrame, history: DataFrame) -> DataFrame:
-    """Delivery rows without an exact copy in ``history``; copies among themselves stay."""
-    held = history.select(*PURCHASE_COLUMNS)
+    """Delivery rows without an exact copy in ``history``; copies among themselves stay.
+
+    The history side is reduced to its distinct rows first, on the same NULL-safe
+    keys the join uses: map-side partial aggregation collapses any group of
+    copies, however large, and the join reuses that partitioning.
+    """
     d = delivery.select(*PURCHASE_COLUMNS)
-    return d.join(held, same_row(d, held), "left_anti")
+    held = history.select(*PURCHASE_COLUMNS).select(_null_safe_keys(history)).distinct()
+    keyed = d.select("*", *_null_safe_keys(d))
+    names = [c for c in held.columns]
+    return keyed.join(held, names, "left_anti").select(*PURCHASE_COLUMNS)
 
 
 def combined_history(purchases: DataFrame, delivery: DataFrame) -> DataFrame:
