@@ -7,7 +7,7 @@ import os
 import pytest
 
 from merchlens.plans import jobs, profile
-from tests.oracle import assert_same_rows
+from tests.oracle import assert_same_rows, duck_rows
 
 CASES = [
     ("profile_row_counts", jobs.profile_row_counts, profile.PROFILE_ROW_COUNTS_SQL),
@@ -57,3 +57,21 @@ def test_raw_table_profile_covers_both_tables(spark, data_root):
     assert out[("merchants", "rows")] == counts["merchants"]
     orphans = jobs.profile_orphan_keys(spark, data_dir).first()
     assert out[("keys", "purchase_only_ids")] == orphans["purchase_only_ids"]
+    assert out[("keys", "registry_only_ids")] == orphans["registry_only_ids"]
+    _, rows = duck_rows(data_dir, """
+        SELECT count(*) FILTER (WHERE merchant_id IS NULL),
+               count(*) FILTER (WHERE purchase_amount < 0),
+               count(*) FILTER (WHERE purchase_amount = 0),
+               count(*) FILTER (WHERE installments = 999),
+               count(*) FILTER (WHERE category IS NULL),
+               min(purchase_amount), max(purchase_amount)
+        FROM purchases""")
+    expected = dict(zip(["null_merchant_id", "negative_amounts", "zero_amounts",
+                         "installments_error_code", "null_category", "amount_min", "amount_max"],
+                        rows[0]))
+    for metric, value in expected.items():
+        assert out[("purchases", metric)] == value, metric
+    _, names = duck_rows(data_dir, "SELECT count(*) FILTER (WHERE merchant_name IS NULL), "
+                                   "count(DISTINCT merchant_id) FROM merchants")
+    assert out[("merchants", "null_merchant_name")] == names[0][0]
+    assert out[("merchants", "distinct_ids")] == names[0][1]
