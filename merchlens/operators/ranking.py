@@ -53,3 +53,32 @@ def global_row_number(df: DataFrame, order: list[Column], out: str = "row_number
     return (numbered.join(F.broadcast(offsets), "_pid")
             .withColumn(out, F.col("_offset") + local + F.lit(1))
             .drop("_pid", "_mono", "_offset"))
+
+
+def running_total_by_group(df: DataFrame, group: str, order: str, value: str,
+                           out: str = "running_total") -> DataFrame:
+    """Add ``out``, the sum of ``value`` over rows of the same group up to this row's order.
+
+    ``order`` must be distinct within a group. A window per group would hold a
+    whole group in one task; instead rows are range-partitioned on (group,
+    order), summed within each (partition, group), and offset by the totals
+    of the group's earlier partitions. The offsets table has at most one row
+    per partition and group that meet, and the window over it sees one row
+    per partition a group spans. Partition ids are pinned by a checkpoint.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    pinned = (df.repartitionByRange(F.col(group).asc_nulls_first(), F.col(order).asc())
+              .withColumn("_pid", F.spark_partition_id())
+              .checkpoint(eager=True))
+    in_part = (Window.partitionBy("_pid", group).orderBy(order)
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = pinned.withColumn("_local", F.sum(value).over(in_part))
+    parts = pinned.groupBy("_pid", group).agg(F.sum(value).alias("_part"))
+    offsets = parts.select(
+        F.col("_pid").alias("_opid"), F.col(group).alias("_ogroup"),
+        (F.sum("_part").over(Window.partitionBy(group).orderBy("_pid")) - F.col("_part"))
+        .alias("_offset"))
+    joined = local.join(offsets, (local["_pid"] == offsets["_opid"])
+                        & local[group].eqNullSafe(offsets["_ogroup"]))
+    return (joined.withColumn(out, F.col("_offset") + F.col("_local"))
+            .drop("_pid", "_local", "_opid", "_ogroup", "_offset"))

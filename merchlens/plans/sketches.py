@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from merchlens.operators.ranking import running_total_by_group
 from merchlens.operators.sketches import frequent_items
 from merchlens.sources.schemas import PURCHASE_COLUMNS
 
@@ -48,21 +49,20 @@ def amount_percentiles_by_category(purchases: DataFrame) -> DataFrame:
     """Exact p50, p90 and p99 of amounts per raw category.
 
     pP is the smallest amount with at least P% of the category's amounts at or
-    below it. Rows are first counted per (category, amount), so the running
-    sum only walks distinct amounts, whose number is bounded by the cents in
-    the value range rather than by the row count.
+    below it. Rows are first counted per (category, amount); the running count
+    over those distinct amounts is computed by ``running_total_by_group``, so
+    no task holds a whole category.
     """
     a = F.col("purchase_amount")
     per_value = (purchases.where(a.isNotNull()).groupBy("category", "purchase_amount")
                  .agg(_rows().alias("_k")))
-    w = (Window.partitionBy("category").orderBy("purchase_amount")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    cum = per_value.select("category", "purchase_amount",
-                           F.sum("_k").over(w).alias("_cum"),
-                           F.sum("_k").over(Window.partitionBy("category")).alias("_n"))
+    cum = running_total_by_group(per_value, "category", "purchase_amount", "_k", "_cum")
+    totals = per_value.groupBy("category").agg(F.sum("_k").alias("_n"))
     picks = [F.min(F.when(F.col("_cum") * F.lit(100) >= F.lit(p) * F.col("_n"),
                           F.col("purchase_amount"))).alias(f"p{p}") for p in PERCENTILES]
-    return cum.groupBy("category").agg(F.max("_n").alias("amounts"), *picks)
+    joined = cum.join(totals.withColumnRenamed("category", "_tcat"),
+                      cum["category"].eqNullSafe(F.col("_tcat")))
+    return joined.groupBy("category").agg(F.max("_n").alias("amounts"), *picks)
 
 
 def approx_heavy_hitter_merchants(purchases: DataFrame, share: float = 0.02,
