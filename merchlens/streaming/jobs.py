@@ -35,6 +35,7 @@ def _paths(spark: SparkSession, name: str, out_dir: str | None) -> tuple[str, st
 
 def stream_enrich_new_purchases(spark: SparkSession, data_dir: str,
                                 out_dir: str | None = None) -> DataFrame:
+    """Enrich the arriving feed with the deduplicated registry into an appended table."""
     root = out_dir or fresh_folder(spark, "stream-enrich")
     registry_path = os.path.join(root, "registry")
     # The static side is written once, so micro-batches join a stored table.
@@ -48,6 +49,7 @@ def stream_enrich_new_purchases(spark: SparkSession, data_dir: str,
 
 def stream_quarantine_new_purchases(spark: SparkSession, data_dir: str,
                                     out_dir: str | None = None) -> DataFrame:
+    """Route the feed's clean rows and rejected rows (with reason) to two sinks; return the rejects."""
     root = out_dir or fresh_folder(spark, "stream-quarantine")
     clean, rejected = os.path.join(root, "clean"), os.path.join(root, "quarantine")
     feeds.run_until_caught_up(feeds.start_quarantine(
@@ -58,6 +60,7 @@ def stream_quarantine_new_purchases(spark: SparkSession, data_dir: str,
 
 def stream_dedupe_new_purchases(spark: SparkSession, data_dir: str,
                                 out_dir: str | None = None) -> DataFrame:
+    """Pass each distinct feed row once, however far apart its copies arrive."""
     out, ckpt = _paths(spark, "stream-dedupe", out_dir)
     feeds.run_until_caught_up(feeds.start_dedupe(_feed(spark, data_dir), out, ckpt))
     return spark.read.parquet(out)
@@ -65,6 +68,7 @@ def stream_dedupe_new_purchases(spark: SparkSession, data_dir: str,
 
 def stream_category_hourly_revenue(spark: SparkSession, data_dir: str,
                                    out_dir: str | None = None) -> DataFrame:
+    """Rows and revenue per hour window and raw category, updated when late rows arrive."""
     out, ckpt = _paths(spark, "stream-hourly", out_dir)
     feeds.run_until_caught_up(
         feeds.start_hourly_category_revenue(_feed(spark, data_dir), out, ckpt))
@@ -73,6 +77,7 @@ def stream_category_hourly_revenue(spark: SparkSession, data_dir: str,
 
 def stream_merchant_running_totals(spark: SparkSession, data_dir: str,
                                    out_dir: str | None = None) -> DataFrame:
+    """Rows, revenue and latest purchase time per merchant id, kept current."""
     out, ckpt = _paths(spark, "stream-totals", out_dir)
     feeds.run_until_caught_up(
         feeds.start_merchant_running_totals(_feed(spark, data_dir), out, ckpt))
@@ -81,6 +86,7 @@ def stream_merchant_running_totals(spark: SparkSession, data_dir: str,
 
 def stream_merchant_sessions(spark: SparkSession, data_dir: str,
                              out_dir: str | None = None) -> DataFrame:
+    """Sessions of purchases per merchant, split by more than thirty minutes of quiet."""
     out, ckpt = _paths(spark, "stream-sessions", out_dir)
     feeds.run_until_caught_up(feeds.start_land_for_sessions(_feed(spark, data_dir), out, ckpt))
     return feeds.merchant_sessions(spark.read.parquet(out))
@@ -88,6 +94,7 @@ def stream_merchant_sessions(spark: SparkSession, data_dir: str,
 
 def stream_city_daily_revenue_watermarked(spark: SparkSession, data_dir: str,
                                           out_dir: str | None = None) -> DataFrame:
+    """Daily revenue per purchase city, final once a day is two days behind the newest time."""
     out, ckpt = _paths(spark, "stream-daily", out_dir)
     feeds.run_until_caught_up(feeds.start_city_daily_revenue(_feed(spark, data_dir), out, ckpt))
     return spark.read.parquet(out)
