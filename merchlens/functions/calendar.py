@@ -106,6 +106,16 @@ def month_label_of_index(index: str | Column) -> Column:
                     F.lpad(F.floor(i / 12).cast("string"), 4, "0"))
 
 
+def present(key: str | Column) -> Column:
+    """An aggregate that is NULL exactly for the group whose ``key`` is NULL.
+
+    Filtering groups on it drops the NULL-time group after aggregation. A
+    filter on the grouping key itself would be pushed below the projection
+    that parses the time, and Catalyst would then parse every row twice.
+    """
+    return F.max(_col(key)).alias("_present")
+
+
 def with_parsed_time(df: DataFrame, column: str = "purchase_date", out: str = "_ts") -> DataFrame:
     """Add the parsed wall-clock time as its own column.
 

@@ -27,10 +27,13 @@ def dedupe_purchases(purchases: DataFrame) -> DataFrame:
 
 def late_rows_in_delivery(delivery: DataFrame, start: str = DELIVERY_START) -> DataFrame:
     """Rows dated before the delivery's period, counted per ``yyyy-MM`` month."""
-    late = with_parsed_time(delivery).where(F.col("_ts") < F.lit(start).cast("timestamp_ntz"))
-    return (late.groupBy(month_index("_ts").alias("_mi"))
-            .agg(_rows().alias("transactions"),
-                 cents_to_money(F.sum(cents("purchase_amount"))).alias("revenue"))
+    is_late = F.col("_ts") < F.lit(start).cast("timestamp_ntz")
+    per_month = (with_parsed_time(delivery).groupBy(month_index("_ts").alias("_mi"))
+                 .agg(F.count_if(is_late).alias("transactions"),
+                      cents_to_money(F.sum(F.when(is_late, cents("purchase_amount"))))
+                      .alias("revenue")))
+    # Counting late rows inside the aggregate keeps the parse from being pushed into a filter.
+    return (per_month.where(F.col("transactions") > 0)
             .select(month_sort_of_index("_mi").alias("month_sort"), "transactions", "revenue"))
 
 

@@ -14,6 +14,7 @@ from merchlens.functions.calendar import (
     month_index,
     month_sort_of_index,
     parse_wall_clock,
+    present,
     with_parsed_time,
 )
 from merchlens.functions.money import cents, cents_to_money, mean_money, percent
@@ -112,9 +113,9 @@ def _monthly(purchases: DataFrame) -> DataFrame:
     return (with_parsed_time(purchases.where(F.col("merchant_id").isNotNull()))
             .select("merchant_id", month_index("_ts").alias("_mi"),
                     cents("purchase_amount").alias("_cents"))
-            .where(F.col("_mi").isNotNull())
             .groupBy("merchant_id", "_mi")
-            .agg(_rows().alias("transactions"), F.sum("_cents").alias("_c"))
+            .agg(_rows().alias("transactions"), F.sum("_cents").alias("_c"), present("_mi"))
+            .where(F.col("_present").isNotNull()).drop("_present")
             .withColumn("month_sort", month_sort_of_index("_mi")))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from merchlens.functions.bands import sales_range_rank
-from merchlens.functions.calendar import month_index, month_sort_of_index, with_parsed_time
+from merchlens.functions.calendar import month_index, month_sort_of_index, present, with_parsed_time
 from merchlens.functions.money import cents
 from merchlens.plans.prepare import dedupe_merchants
 from merchlens.sources.delivery import combined_history
@@ -144,9 +144,9 @@ def forecast_category_revenue(purchases: DataFrame, delivery: DataFrame,
     mi = month_index("_ts")
     monthly = (with_parsed_time(history).select(F.coalesce("category", F.lit(UNKNOWN_CATEGORY)).alias("category"),
                               mi.alias("_mi"), cents("purchase_amount").alias("_c"))
-               .where(F.col("_mi").isNotNull())
                .groupBy("category", "_mi")
-               .agg((F.coalesce(F.sum("_c"), F.lit(0)) / F.lit(100.0)).alias("_y")))
+               .agg((F.coalesce(F.sum("_c"), F.lit(0)) / F.lit(100.0)).alias("_y"), present("_mi"))
+               .where(F.col("_present").isNotNull()).drop("_present"))
     x = F.col("_mi").cast("double")
     fit = monthly.groupBy("category").agg(
         F.count(F.lit(1)).alias("_n"), F.sum(x).alias("_sx"), F.sum(F.col("_y")).alias("_sy"),

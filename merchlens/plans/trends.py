@@ -14,6 +14,7 @@ from merchlens.functions.calendar import (
     month_index,
     month_sort_of_index,
     parse_wall_clock,
+    present,
     with_parsed_time,
 )
 from merchlens.functions.money import cents, cents_to_money, mean_money, percent
@@ -112,8 +113,8 @@ def daily_revenue_moving_average(purchases: DataFrame) -> DataFrame:
     """
     day = F.to_date(parse_wall_clock("purchase_date"))
     daily = (purchases.select(day.alias("day"), cents("purchase_amount").alias("_cents"))
-             .where(F.col("day").isNotNull())
-             .groupBy("day").agg(_rows().alias("_t"), F.sum("_cents").alias("_c")))
+             .groupBy("day").agg(_rows().alias("_t"), F.sum("_cents").alias("_c"), present("day"))
+             .where(F.col("_present").isNotNull()).drop("_present"))
     span = daily.agg(F.min("day").alias("_lo"), F.max("day").alias("_hi"))
     calendar = span.select(F.explode(F.sequence("_lo", "_hi")).alias("day"))
     full = (calendar.join(daily, "day", "left")
@@ -131,9 +132,10 @@ def weekday_hour_heatmap(purchases: DataFrame) -> DataFrame:
     return (with_parsed_time(purchases)
             .select((F.weekday(ts) + 1).alias("weekday"), F.hour(ts).alias("hour"),
                     cents("purchase_amount").alias("_cents"))
-            .where(F.col("weekday").isNotNull())
             .groupBy("weekday", "hour")
-            .agg(_rows().alias("transactions"), cents_to_money(F.sum("_cents")).alias("revenue")))
+            .agg(_rows().alias("transactions"), cents_to_money(F.sum("_cents")).alias("revenue"),
+                 present("weekday"))
+            .where(F.col("_present").isNotNull()).drop("_present"))
 
 
 # DuckDB statements of the breakdowns, over the raw tables.

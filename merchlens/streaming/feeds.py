@@ -188,16 +188,21 @@ def read_merchant_running_totals(spark: SparkSession, out: str) -> DataFrame:
 # Sessions --------------------------------------------------------------------------
 
 def start_land_for_sessions(feed: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
-    """Land rows with a merchant id and a parsed time, for sessionizing."""
-    ts = parse_wall_clock("purchase_date")
-    rows = (feed.select("merchant_id", ts.alias("ts"), cents("purchase_amount").alias("cents"))
-            .where(F.col("merchant_id").isNotNull() & F.col("ts").isNotNull()))
+    """Land rows with a merchant id, with their parsed time, for sessionizing.
+
+    Rows whose time does not parse are dropped when the landed table is read,
+    so the stream parses each time once.
+    """
+    rows = (feed.where(F.col("merchant_id").isNotNull())
+            .select("merchant_id", parse_wall_clock("purchase_date").alias("ts"),
+                    cents("purchase_amount").alias("cents")))
     return _start_files(rows, out, checkpoint)
 
 
 def merchant_sessions(landed: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Sessions per merchant over every landed row, late ones included."""
-    labelled = sessionize(landed, "merchant_id", "ts", gap_seconds)
+    """Sessions per merchant over every landed row with a time, late ones included."""
+    timed = landed.where(F.col("merchant_id").isNotNull() & F.col("ts").isNotNull())
+    labelled = sessionize(timed, "merchant_id", "ts", gap_seconds)
     return (labelled.groupBy("merchant_id", "session_start")
             .agg(F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("purchases"),
                  cents_to_money(F.sum("cents")).alias("revenue"))
