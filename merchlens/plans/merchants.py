@@ -62,11 +62,10 @@ def per_merchant_installments(purchases: DataFrame) -> DataFrame:
     The first aggregation of every per-merchant trade and profit figure; the
     profit model is then applied once per installment count, not per sale.
     """
-    ts = parse_wall_clock("purchase_date")
-    return (purchases.groupBy("merchant_id", "installments")
+    return (with_parsed_time(purchases).groupBy("merchant_id", "installments")
             .agg(_rows().alias("_t"), F.sum(cents("purchase_amount")).alias("_c"),
                  F.count("purchase_amount").alias("_n"),
-                 F.min(ts).alias("_first"), F.max(ts).alias("_last")))
+                 F.min("_ts").alias("_first"), F.max("_ts").alias("_last")))
 
 
 def _profit_if_valid(c: str = "_c", n: str = "installments") -> Column:

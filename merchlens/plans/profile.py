@@ -224,7 +224,7 @@ def profile_raw_tables(purchases: DataFrame, merchants: DataFrame) -> DataFrame:
     the key checks add one shuffle of distinct ids.
     """
     a = F.col("purchase_amount")
-    ts = parse_wall_clock("purchase_date")
+    ts = F.col("_ts")
     p_stats = {
         "rows": _rows().cast("double"),
         "null_merchant_id": F.count_if(F.col("merchant_id").isNull()).cast("double"),
@@ -266,7 +266,7 @@ def profile_raw_tables(purchases: DataFrame, merchants: DataFrame) -> DataFrame:
         "stack(2, 'purchase_only_ids', CAST(purchase_only_ids AS DOUBLE), "
         "'registry_only_ids', CAST(registry_only_ids AS DOUBLE)) AS (metric, value)"
     ).select(F.lit("keys").alias("table"), "metric", "value")
-    return (long_form(purchases, "purchases", p_stats)
+    return (long_form(with_parsed_time(purchases), "purchases", p_stats)
             .unionByName(long_form(merchants, "merchants", m_stats))
             .unionByName(orphans))
 

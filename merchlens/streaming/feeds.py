@@ -22,8 +22,10 @@ from pyspark.sql.streaming import StreamingQuery
 from merchlens.functions.calendar import (
     parse_wall_clock,
     utc_day,
+    present,
     wall_clock_instant,
     with_calendar_columns,
+    with_parsed_time,
 )
 from merchlens.functions.money import cents, cents_to_money
 from merchlens.operators.sessions import sessionize
@@ -148,12 +150,16 @@ def start_dedupe(feed: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
 
 def hourly_category_revenue(feed: DataFrame) -> DataFrame:
     """Rows and exact cents per (hour window, raw category); NULL times left out."""
-    ts = parse_wall_clock("purchase_date")
-    return (feed.select(F.window(ts, "1 hour").start.alias("window_start"), "category",
-                        cents("purchase_amount").alias("_cents"))
-            .where(F.col("window_start").isNotNull())
+    ts = F.col("_ts")
+    hour_start = F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts),
+                                      F.lit(0), F.lit(0))
+    return (with_parsed_time(feed)
+            .select(hour_start.alias("window_start"), "category",
+                    cents("purchase_amount").alias("_cents"))
             .groupBy("window_start", "category")
-            .agg(F.count(F.lit(1)).alias("transactions"), F.sum("_cents").alias("_c")))
+            .agg(F.count(F.lit(1)).alias("transactions"), F.sum("_cents").alias("_c"),
+                 present("window_start"))
+            .where(F.col("_present").isNotNull()).drop("_present"))
 
 
 def start_hourly_category_revenue(feed: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
