@@ -125,7 +125,7 @@ def predict_sales_range(merchants: DataFrame, holdout: float = 0.2, seed: int =
         "held_out")
 
 
-def lines_empty(df: DataFrame) -> DataFrame:
+def _empty_forecast(df: DataFrame) -> DataFrame:
     """An empty forecast, for a history without any parsed time."""
     return df.sparkSession.createDataFrame(
         [], "category string, month_sort string, forecast_revenue double")
@@ -154,7 +154,7 @@ def forecast_category_revenue(purchases: DataFrame, delivery: DataFrame,
         F.max("_mi").alias("_last_cat"))
     last = monthly.agg(F.max("_mi").alias("_last")).first()["_last"]
     if last is None:
-        return lines_empty(purchases)
+        return _empty_forecast(purchases)
     denom = F.col("_n") * F.col("_sxx") - F.col("_sx") * F.col("_sx")
     slope = F.when(denom != 0, (F.col("_n") * F.col("_sxy") - F.col("_sx") * F.col("_sy"))
                    / denom).otherwise(F.lit(0.0))
