@@ -64,11 +64,11 @@ def with_calendar_columns(df: DataFrame, ts_col: str = "purchase_date") -> DataF
 
 
 def wall_clock_seconds(ts: str | Column) -> Column:
-    """Whole seconds of a wall-clock time since 1970-01-01 00:00, zone-free."""
-    t = _col(ts)
-    day = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("long")
-    return (day * F.lit(86400) + F.hour(t) * F.lit(3600) + F.minute(t) * F.lit(60)
-            + F.second(t).cast("long"))
+    """Whole seconds of a wall-clock time since 1970-01-01 00:00, zone-free.
+
+    ``unix_timestamp`` reads a ``timestamp_ntz`` as UTC, whatever the session zone.
+    """
+    return F.unix_timestamp(_col(ts).cast("timestamp_ntz")).cast("long")
 
 
 def wall_clock_instant(ts: str | Column) -> Column:

@@ -223,8 +223,8 @@ def city_daily_revenue(feed: DataFrame, lateness: str = "2 days") -> DataFrame:
     Rows arriving later than the watermark allows are dropped, which bounds
     the state to the days still open.
     """
-    event = wall_clock_instant(parse_wall_clock("purchase_date"))
-    timed = (feed.select("city_id", event.alias("event_time"),
+    event = wall_clock_instant("_ts")
+    timed = (with_parsed_time(feed).select("city_id", event.alias("event_time"),
                          cents("purchase_amount").alias("_cents"))
              .where(F.col("event_time").isNotNull()).withWatermark("event_time", lateness))
     return (timed.groupBy(F.window("event_time", "1 day").alias("w"), "city_id")
