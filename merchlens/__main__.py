@@ -29,7 +29,8 @@ def main(argv: list[str] | None = None) -> int:
     from merchlens.plans import jobs
     from merchlens.sources import write_csv
 
-    spark = SparkSession.builder.appName(f"merchlens-{args.command}").getOrCreate()
+    existing = SparkSession.getActiveSession()
+    spark = existing or SparkSession.builder.appName(f"merchlens-{args.command}").getOrCreate()
     try:
         if args.command == "report":
             for row in jobs.batch_report_run(spark, args.data_dir, args.out_dir).collect():
@@ -46,7 +47,8 @@ def main(argv: list[str] | None = None) -> int:
             history = jobs.append_new_purchases(spark, args.data_dir, args.out_dir)
             print(f"history rows\t{history.count()}")
     finally:
-        spark.stop()
+        if existing is None:
+            spark.stop()
     return 0
 
 
