@@ -4,7 +4,8 @@ The feed is a folder to which the export adds Parquet files. Each job reads it
 with the declared schema, keeps its progress in a checkpoint folder, and writes
 to a sink that a restart cannot duplicate: a file sink (whose commit log makes
 each micro-batch exactly-once) or ``foreachBatch`` writes that replace the
-batch's own folder, ``epoch=<id>``, when a batch is replayed.
+batch's own folder, ``epoch=<id>``, when a batch is replayed; update sinks also
+write periodic snapshots of the newest row per key, so reading them stays cheap.
 
 Every job function returns the started ``StreamingQuery``; ``run_until_caught_up``
 drives one to the end of the files present, and the ``read_*`` functions read
@@ -30,7 +31,7 @@ from merchlens.functions.calendar import (
 from merchlens.functions.money import cents, cents_to_money
 from merchlens.operators.sessions import sessionize
 from merchlens.plans.prepare import ENRICHED_COLUMNS, merchant_attributes
-from merchlens.sources.delivery import with_rejection_reason
+from merchlens.sources.delivery import is_committed, with_rejection_reason
 from merchlens.sources.schemas import PURCHASE_COLUMNS, PURCHASES_SCHEMA, UNKNOWN_CATEGORY
 
 SESSION_GAP_SECONDS = 30 * 60
@@ -59,22 +60,62 @@ def _start_files(df: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
             .trigger(availableNow=True).start(out))
 
 
-def _epoch_writer(out: str):
-    """foreachBatch sink: each micro-batch replaces only its own ``epoch=<id>`` folder."""
+# Update sinks write each micro-batch to <out>/updates/epoch=<id>/ and, every
+# SNAPSHOT_EVERY batches, the newest row per key so far to <out>/snapshots/upto=<id>/.
+SNAPSHOT_EVERY = 50
+
+
+def _epoch_writer(out: str, keys: list[str], snapshot_every: int):
+    """foreachBatch sink: each micro-batch replaces only its own folders when replayed."""
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(out, f"epoch={epoch_id}"))
+        batch.write.mode("overwrite").parquet(os.path.join(out, "updates", f"epoch={epoch_id}"))
+        if snapshot_every and epoch_id % snapshot_every == snapshot_every - 1:
+            (latest_per_key(batch.sparkSession, out, keys, upto=epoch_id).write
+             .mode("overwrite").parquet(os.path.join(out, "snapshots", f"upto={epoch_id}")))
     return write
 
 
-def _start_updates(df: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
-    return (df.writeStream.outputMode("update").foreachBatch(_epoch_writer(out))
+def _start_updates(df: DataFrame, out: str, checkpoint: str, keys: list[str],
+                   snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
+    return (df.writeStream.outputMode("update")
+            .foreachBatch(_epoch_writer(out, keys, snapshot_every))
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
 
-def latest_per_key(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
-    """The newest row per key across ``epoch=<id>`` folders of an update sink."""
-    updates = spark.read.parquet(out)
+def _newest_snapshot(spark: SparkSession, out: str, before: int | None) -> tuple[int, str] | None:
+    """The newest finished snapshot taken before micro-batch ``before`` (any, if None)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(os.path.join(out, "snapshots"))
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    found = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("upto="):
+            epoch = int(name[len("upto="):])
+            path = status.getPath().toString()
+            if (before is None or epoch < before) and is_committed(spark, path):
+                found.append((epoch, path))
+    return max(found) if found else None
+
+
+def latest_per_key(spark: SparkSession, out: str, keys: list[str],
+                   upto: int | None = None) -> DataFrame:
+    """The newest row per key of an update sink, through micro-batch ``upto``.
+
+    Reads the newest finished snapshot and only the micro-batches after it, so
+    the cost of reading does not grow with the age of the stream.
+    """
+    updates = spark.read.parquet(os.path.join(out, "updates"))
+    if upto is not None:
+        updates = updates.where(F.col("epoch") <= upto)
+    snapshot = _newest_snapshot(spark, out, upto)
+    if snapshot is not None:
+        since, path = snapshot
+        updates = (updates.where(F.col("epoch") > since)
+                   .unionByName(spark.read.parquet(path).withColumn("epoch", F.lit(since))))
     values = [c for c in updates.columns if c not in keys and c != "epoch"]
     newest = F.max_by(F.struct(*values), F.col("epoch"))
     return (updates.groupBy(*keys).agg(newest.alias("_v"))
@@ -162,9 +203,11 @@ def hourly_category_revenue(feed: DataFrame) -> DataFrame:
             .where(F.col("_present").isNotNull()).drop("_present"))
 
 
-def start_hourly_category_revenue(feed: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
+def start_hourly_category_revenue(feed: DataFrame, out: str, checkpoint: str,
+                                  snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
     """Keep per-hour, per-category totals current; late rows update their hour."""
-    return _start_updates(hourly_category_revenue(feed), out, checkpoint)
+    return _start_updates(hourly_category_revenue(feed), out, checkpoint,
+                          ["window_start", "category"], snapshot_every)
 
 
 def read_hourly_category_revenue(spark: SparkSession, out: str) -> DataFrame:
@@ -181,8 +224,11 @@ def merchant_running_totals(feed: DataFrame) -> DataFrame:
                  F.max(parse_wall_clock("purchase_date")).alias("last_purchase")))
 
 
-def start_merchant_running_totals(feed: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
-    return _start_updates(merchant_running_totals(feed), out, checkpoint)
+def start_merchant_running_totals(feed: DataFrame, out: str, checkpoint: str,
+                                  snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
+    """Keep per-merchant totals current."""
+    return _start_updates(merchant_running_totals(feed), out, checkpoint, ["merchant_id"],
+                          snapshot_every)
 
 
 def read_merchant_running_totals(spark: SparkSession, out: str) -> DataFrame:

@@ -59,7 +59,8 @@ def test_resumed_streams_lose_and_repeat_nothing(spark, data_root, scratch):
         feeds.run_until_caught_up(feeds.start_dedupe(
             feed, os.path.join(out, "dedupe"), os.path.join(out, "dedupe-ckpt")))
         feeds.run_until_caught_up(feeds.start_merchant_running_totals(
-            feed, os.path.join(out, "totals"), os.path.join(out, "totals-ckpt")))
+            feed, os.path.join(out, "totals"), os.path.join(out, "totals-ckpt"),
+            snapshot_every=2))
         feeds.run_until_caught_up(feeds.start_enrich(
             feed, spark.read.parquet(os.path.join(scratch, "registry")),
             os.path.join(out, "enriched"), os.path.join(out, "enriched-ckpt")))
@@ -82,6 +83,13 @@ def test_resumed_streams_lose_and_repeat_nothing(spark, data_root, scratch):
     assert dedup.exceptAll(everything.distinct()).count() == 0
     totals = feeds.read_merchant_running_totals(spark, os.path.join(out, "totals"))
     assert totals.agg(F.sum("transactions")).first()[0] == everything.count()
+    assert os.listdir(os.path.join(out, "totals", "snapshots"))
+    expected = (everything.groupBy("merchant_id")
+                .agg(F.count(F.lit(1)).alias("transactions"),
+                     (F.sum(F.rint(F.col("purchase_amount") * 100).cast("long")) / 100.0)
+                     .alias("revenue")))
+    got = totals.select("merchant_id", "transactions", "revenue")
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
     assert spark.read.parquet(os.path.join(out, "enriched")).count() == everything.count()
 
 
