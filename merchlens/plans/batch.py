@@ -140,6 +140,14 @@ def run_report(spark: SparkSession, purchases: DataFrame, merchants: DataFrame,
     return spark.createDataFrame(counts, "result string, rows bigint")
 
 
+def report_result(facts: DataFrame, registry: DataFrame, name: str,
+                  labelled: bool = True) -> DataFrame:
+    """One result of the report as exported: in report order, with display headings."""
+    analysis = dict(REPORT_RESULTS)[name]
+    out = analysis(facts, registry).orderBy(*REPORT_ORDER[name]())
+    return display_labels(out, DISPLAY_LABELS[name]) if labelled else out
+
+
 def export_peak_hours_csv(spark: SparkSession, facts: DataFrame, out_dir: str) -> DataFrame:
     """Write the peak hours as ``<out_dir>/question_3/`` and read them back typed."""
     path = os.path.join(out_dir, "question_3")
@@ -149,3 +157,11 @@ def export_peak_hours_csv(spark: SparkSession, facts: DataFrame, out_dir: str) -
 
 # DuckDB statement of the exported rows: the peak hours themselves.
 EXPORT_PEAK_HOURS_CSV_SQL = analyses.PEAK_HOURS_BY_CATEGORY_SQL
+
+# DuckDB statement of the labelled top-merchant result (rows, not their order).
+LABELLED_TOP_MERCHANTS_SQL = f"""
+SELECT month AS "Month", city_id AS "City", merchant_name AS "Merchant",
+       purchase_total AS "Purchase Total", no_of_sales AS "No of sales"
+FROM ({analyses.TOP_MERCHANTS_BY_MONTH_CITY_SQL})"""
+
+SORTED_CITY_SUMMARY_SQL = analyses.CITY_SUMMARY_SQL

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from merchlens.plans.prepare import ENRICHED_SQL
+from merchlens.plans.prepare import ENRICHED_SQL, PREPARED_FACTS_SQL
 from merchlens.functions.money import cents_to_money, mean_money, sum_cents
 from merchlens.functions.risk import (
     GROSS_MARGIN,
@@ -181,3 +181,5 @@ SELECT installments, count(*) AS transactions,
                   THEN 100 * avg(profit) / avg(purchase_amount) END, 2) AS effective_margin_pct
 FROM ({_SCORED_SQL}) GROUP BY installments"""
 
+VALID_INSTALLMENT_PURCHASES_SQL = f"""
+SELECT * FROM ({PREPARED_FACTS_SQL}) WHERE installments <> 999"""

@@ -506,3 +506,62 @@ def forecast_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the next three months of revenue per category by a linear trend."""
     return models.forecast_category_revenue(purchases(spark, data_dir),
                                             new_purchases(spark, data_dir))
+
+
+# Building blocks on the whole tables ---------------------------------------------------
+
+def merchant_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every purchase merchant id with the name it is reported under."""
+    return prepare.merchant_names(purchases(spark, data_dir), merchants(spark, data_dir))
+
+
+def sales_band_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every registry record's sales band with its rank."""
+    return prepare.sales_band_ranks(merchants(spark, data_dir))
+
+
+def category_counts_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per category after a NULL category becomes ``Unknown category``."""
+    return profile.profile_category_counts(facts(spark, data_dir))
+
+
+def valid_installment_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepared purchases without the installment error code (NULL counts dropped too)."""
+    return installments.valid_installments(facts(spark, data_dir))
+
+
+def suspect_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw purchase rows whose amount is negative or zero."""
+    return profile.suspect_purchases(purchases(spark, data_dir))
+
+
+def labelled_top_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top merchants per month and city as exported: report order, display headings."""
+    return batch.report_result(facts(spark, data_dir), registry(spark, data_dir), "question_1")
+
+
+def sorted_city_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merchant-city summary in report order, most purchases first."""
+    return batch.report_result(facts(spark, data_dir), registry(spark, data_dir),
+                               "question_4_cities", labelled=False)
+
+
+def merchants_per_purchase_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact number of distinct merchant ids per purchase city."""
+    return profile.merchants_per_purchase_city(purchases(spark, data_dir))
+
+
+def distinct_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct raw category values, NULL included."""
+    return profile.distinct_categories(purchases(spark, data_dir))
+
+
+def amount_extent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, smallest and largest of the non-NULL purchase amounts."""
+    return profile.amount_extent(purchases(spark, data_dir))
+
+
+def unregistered_merchant_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct purchase merchant ids absent from the registry."""
+    return merchant_plans.unregistered_merchant_ids(purchases(spark, data_dir),
+                                                    merchants(spark, data_dir))

@@ -20,7 +20,7 @@ from merchlens.functions.calendar import (
 from merchlens.functions.money import cents, cents_to_money, mean_money, percent
 from merchlens.functions.risk import INSTALLMENTS_ERROR_CODE, profit_of_cents
 from merchlens.operators.ranking import global_row_number, top_k_dense
-from merchlens.operators.setops import unmatched_rows
+from merchlens.operators.setops import key_difference, unmatched_rows
 from merchlens.plans.installments import PROFIT_SQL
 from merchlens.plans.prepare import DEDUPED_MERCHANTS_SQL, ENRICHED_SQL, LOADED_PURCHASES_SQL
 from merchlens.plans.prepare import attach_registry
@@ -43,6 +43,11 @@ def orphan_merchant_ids(purchases: DataFrame, merchants: DataFrame) -> DataFrame
             .select("merchant_id", "transactions", _money("_c").alias("total_amount")))
 
 
+def unregistered_merchant_ids(purchases: DataFrame, merchants: DataFrame) -> DataFrame:
+    """Distinct purchase merchant ids absent from the registry; NULL is one of them."""
+    return key_difference(purchases, merchants, "merchant_id")
+
+
 def idle_merchants(purchases: DataFrame, merchants: DataFrame) -> DataFrame:
     """Registry ids never seen in a purchase, with their number of records."""
     per_id = merchants.groupBy("merchant_id").agg(_rows().alias("records"))
@@ -418,3 +423,6 @@ WITH m AS ({_MONTHLY_SQL}),
 f AS (SELECT merchant_id, min(month_sort) AS cohort FROM m GROUP BY merchant_id)
 SELECT f.cohort, m.month_sort AS month, count(*) AS active, sum(m.c) / 100.0 AS revenue
 FROM m JOIN f ON m.merchant_id = f.merchant_id GROUP BY f.cohort, m.month_sort"""
+
+UNREGISTERED_MERCHANT_IDS_SQL = """
+SELECT merchant_id FROM purchases EXCEPT SELECT merchant_id FROM merchants"""

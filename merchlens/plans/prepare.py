@@ -79,6 +79,19 @@ def attach_registry(rows: DataFrame, registry: DataFrame,
         if c == "merchant_name" else F.col(c) for c in out])
 
 
+def merchant_names(purchases: DataFrame, merchants: DataFrame) -> DataFrame:
+    """The name every purchase merchant id is reported under: the deduplicated
+    record's name, or the id itself when the record is missing or has no name."""
+    ids = purchases.select("merchant_id").distinct()
+    return attach_registry(ids, registry_attributes(merchants), ["merchant_name"])
+
+
+def sales_band_ranks(merchants: DataFrame) -> DataFrame:
+    """Every registry record's sales band with its rank (A 1 to D 4, anything else 5)."""
+    return merchants.select("merchant_id", "most_recent_sales_range",
+                            sales_range_rank("most_recent_sales_range").alias("sales_rank"))
+
+
 def enrich_transactions(purchases: DataFrame, merchants: DataFrame) -> DataFrame:
     """Every purchase with its deduplicated merchant record, row by row.
 
@@ -160,3 +173,29 @@ LEFT JOIN ({DEDUPED_MERCHANTS_SQL}) m ON p.merchant_id = m.merchant_id"""
 
 
 ENRICHED_SQL = enriched_sql("purchases")
+
+
+MERCHANT_NAMES_SQL = f"""
+SELECT p.merchant_id, coalesce(m.merchant_name, p.merchant_id) AS merchant_name
+FROM (SELECT DISTINCT merchant_id FROM purchases) p
+LEFT JOIN ({DEDUPED_MERCHANTS_SQL}) m ON p.merchant_id = m.merchant_id"""
+
+SALES_BAND_RANKS_SQL = """
+SELECT merchant_id, most_recent_sales_range,
+       CASE most_recent_sales_range WHEN 'A' THEN 1 WHEN 'B' THEN 2 WHEN 'C' THEN 3
+                                    WHEN 'D' THEN 4 ELSE 5 END AS sales_rank
+FROM merchants"""
+
+RAW_PURCHASES_SQL = "SELECT * FROM purchases"
+
+REGISTRY_ATTRIBUTES_SQL = f"""
+SELECT merchant_id, merchant_name, city_id AS merchant_city_id, state_id AS merchant_state_id,
+       merchant_group_id, most_recent_sales_range, most_recent_purchases_range,
+       numerical_1, numerical_2, avg_sales_lag3, avg_purchases_lag3, active_months_lag3,
+       avg_sales_lag6, avg_purchases_lag6, active_months_lag6,
+       avg_sales_lag12, avg_purchases_lag12, active_months_lag12
+FROM ({DEDUPED_MERCHANTS_SQL})"""
+
+PREPARED_FACTS_SQL = f"""
+SELECT * REPLACE (coalesce(category, 'Unknown category') AS category)
+FROM ({LOADED_PURCHASES_SQL})"""

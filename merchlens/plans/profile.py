@@ -18,7 +18,13 @@ from merchlens.functions.calendar import (
     with_parsed_time,
 )
 from merchlens.functions.money import cents_to_money, sum_cents
-from merchlens.operators.aggregates import conditional_counts, group_metrics
+from merchlens.operators.aggregates import (
+    conditional_counts,
+    distinct_values,
+    global_metrics,
+    group_count_distinct,
+    group_metrics,
+)
 from merchlens.plans.prepare import LOADED_PURCHASES_SQL
 from merchlens.sources.schemas import MERCHANTS_SCHEMA, PURCHASES_SCHEMA
 
@@ -211,6 +217,27 @@ def profile_states(purchases: DataFrame) -> DataFrame:
                                              _exact_mean().alias("avg_amount"))
 
 
+def suspect_purchases(purchases: DataFrame) -> DataFrame:
+    """Raw purchase rows whose amount is negative or zero, unchanged."""
+    a = F.col("purchase_amount")
+    return purchases.where((a < 0) | (a == 0))
+
+
+def merchants_per_purchase_city(purchases: DataFrame) -> DataFrame:
+    """Exact number of distinct non-NULL merchant ids per purchase city."""
+    return group_count_distinct(purchases, ["city_id"], "merchant_id", "merchants")
+
+
+def distinct_categories(purchases: DataFrame) -> DataFrame:
+    """Distinct raw category values, NULL included."""
+    return distinct_values(purchases, "category")
+
+
+def amount_extent(purchases: DataFrame) -> DataFrame:
+    """Count of non-NULL amounts, with the smallest and largest."""
+    return global_metrics(purchases, "purchase_amount")
+
+
 def preview_purchases(purchases: DataFrame, n: int = 20) -> DataFrame:
     """Any ``n`` raw purchase rows, unchanged."""
     return purchases.limit(n)
@@ -362,3 +389,20 @@ PROFILE_CITY_CATEGORY_SQL = """
 SELECT city_id, category, count(*) AS transactions
 FROM purchases GROUP BY city_id, category
 ORDER BY transactions DESC, city_id, category NULLS FIRST LIMIT 30"""
+
+SUSPECT_PURCHASES_SQL = """
+SELECT * FROM purchases WHERE purchase_amount < 0 OR purchase_amount = 0"""
+
+MERCHANTS_PER_PURCHASE_CITY_SQL = """
+SELECT city_id, count(DISTINCT merchant_id) AS merchants FROM purchases GROUP BY city_id"""
+
+DISTINCT_CATEGORIES_SQL = """
+SELECT DISTINCT category FROM purchases"""
+
+AMOUNT_EXTENT_SQL = """
+SELECT count(purchase_amount) AS count, min(purchase_amount) AS min, max(purchase_amount) AS max
+FROM purchases"""
+
+CATEGORY_COUNTS_FILLED_SQL = """
+SELECT coalesce(category, 'Unknown category') AS category, count(*) AS transactions
+FROM purchases GROUP BY 1"""
