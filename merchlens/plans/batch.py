@@ -38,7 +38,7 @@ REPORT_RESULTS: list[tuple[str, Callable[[DataFrame, DataFrame], DataFrame]]] =
      lambda facts, registry: installments.installment_detail(facts)),
 ]
 
-# Column headings of the exported results, as the original report shows them.
+# Column headings of the exported report results, in column order.
 DISPLAY_LABELS = {
     "question_1": ["Month", "City", "Merchant", "Purchase Total", "No of sales"],
     "question_2": ["Merchant", "State ID", "Average Amount"],
