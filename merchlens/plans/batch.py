@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -106,37 +107,47 @@ PEAK_HOURS_SCHEMA = StructType([StructField("category", StringType(), True),
 
 def run_report(spark: SparkSession, purchases: DataFrame, merchants: DataFrame,
                out_dir: str, labelled: bool = True, sorted_rows: bool = True,
-               single_file: bool = False) -> DataFrame:
+               single_file: bool = False, parallel: int = 4) -> DataFrame:
     """Write every analysis to ``<out_dir>/<result>/`` and return (result, rows).
 
-    Each result is persisted while it is written and counted, so it is
-    computed once. Purchases are parsed once for all twelve and kept (only
-    the columns the analyses read, spilling to disk); the deduplicated
-    registry is kept too, and attached to per-merchant aggregates.
-    By default the files carry the display headings and rows in report order
-    (a distributed range sort of the aggregated result); ``single_file``
-    coalesces each result to one part.
+    Purchases are parsed once for all twelve analyses and kept (only the
+    columns the analyses read, in memory with spill to disk); the
+    deduplicated registry is kept too, and attached to per-merchant
+    aggregates. Once both are materialized, up to ``parallel`` analyses run as
+    concurrent Spark jobs, so their small final stages overlap instead of
+    leaving executors idle. Each result is persisted while it is written and
+    counted, so it is computed once. By default the files carry the display
+    headings and rows in report order (a distributed range sort of the
+    aggregated result); ``single_file`` coalesces each result to one part.
+    Everything kept is released in ``finally``, also on failure.
     """
     facts = prepared_facts(purchases).select(*ANALYSIS_COLUMNS)
-    facts.persist(StorageLevel.MEMORY_AND_DISK)
     registry = registry_attributes(merchants).select(
         "merchant_id", "merchant_name", "merchant_city_id")
+    facts.persist(StorageLevel.MEMORY_AND_DISK)
     registry.persist(StorageLevel.MEMORY_AND_DISK)
-    counts: list[tuple[str, int]] = []
+
+    def write_one(item: tuple[str, Callable[[DataFrame, DataFrame], DataFrame]]) -> int:
+        name, analysis = item
+        result = analysis(facts, registry).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            out = result.orderBy(*REPORT_ORDER[name]()) if sorted_rows else result
+            if labelled:
+                out = display_labels(out, DISPLAY_LABELS[name])
+            write_csv(out, os.path.join(out_dir, name), single_file=single_file)
+            return result.count()
+        finally:
+            result.unpersist()
+
     try:
-        for name, analysis in REPORT_RESULTS:
-            result = analysis(facts, registry).persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                out = result.orderBy(*REPORT_ORDER[name]()) if sorted_rows else result
-                if labelled:
-                    out = display_labels(out, DISPLAY_LABELS[name])
-                write_csv(out, os.path.join(out_dir, name), single_file=single_file)
-                counts.append((name, result.count()))
-            finally:
-                result.unpersist()
+        facts.count()
+        registry.count()
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            rows = list(pool.map(write_one, REPORT_RESULTS))
     finally:
         facts.unpersist()
         registry.unpersist()
+    counts = [(name, n) for (name, _), n in zip(REPORT_RESULTS, rows)]
     return spark.createDataFrame(counts, "result string, rows bigint")
 
 
