@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The only accepted layouts: "yyyy-MM-dd HH:mm:ss" and the date alone.
-WALL_CLOCK_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+# The only accepted layouts, "yyyy-MM-dd HH:mm:ss" and the date alone, with any
+# spaces and tabs around them; the first group is the text without them.
+WALL_CLOCK_LAYOUT = r"^[ \t]*([0-9]{4}-[0-9]{2}-[0-9]{2}(?: [0-9]{2}:[0-9]{2}:[0-9]{2})?)[ \t]*\z"
 
 # English month abbreviations, January first, for "MMM yyyy" labels.
 MONTH_ABBREVIATIONS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun",
@@ -28,11 +29,12 @@ def _col(c: str | Column) -> Column:
 def parse_wall_clock(text: str | Column) -> Column:
     """Text to ``timestamp_ntz``; anything but the two layouts becomes NULL.
 
-    Surrounding spaces and tabs are removed first. Impossible dates and times
-    (month 13, 30 February, hour 24) are NULL through ``try_cast``.
+    Surrounding spaces and tabs are ignored. One ``regexp_extract`` takes the
+    strict layout out of the text (or nothing, which casts to NULL), so each
+    value is scanned once; impossible dates and times (month 13, 30 February,
+    hour 24) are NULL through ``try_cast``.
     """
-    s = F.trim(_col(text), F.lit(" \t"))
-    return F.when(s.rlike(WALL_CLOCK_LAYOUT), s.try_cast("timestamp_ntz"))
+    return F.regexp_extract(_col(text), WALL_CLOCK_LAYOUT, 1).try_cast("timestamp_ntz")
 
 
 def month_sort(ts: str | Column) -> Column:

@@ -128,7 +128,8 @@ def test_time_rules(spark):
     # Made-up times: a malformed one, a daylight-saving gap in New York, padding.
     rows = [("x", t, 1.0, 1, 1, "A", 0) for t in
             ["2017-03-12 02:30:00", "2017-02-30 10:00:00", " 2017-05-01\t", "n/a", None,
-             "2017-01-07T10:00:00"]]
+             "2017-01-07T10:00:00", "2017-01-07 10:00:00\n", "\t 2017-01-07 10:00:00 ",
+             "2017-1-07 10:00:00", "2017-01-07 24:00:00", ""]]
     previous = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
@@ -138,6 +139,8 @@ def test_time_rules(spark):
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert got == [(dt.datetime(2017, 3, 12, 2, 30), 2, "Mar 2017"), (None, None, None),
                    (dt.datetime(2017, 5, 1, 0, 0), 0, "May 2017"), (None, None, None),
+                   (None, None, None), (None, None, None), (None, None, None),
+                   (dt.datetime(2017, 1, 7, 10, 0), 10, "Jan 2017"), (None, None, None),
                    (None, None, None), (None, None, None)]
 
 
