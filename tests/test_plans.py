@@ -66,3 +66,17 @@ def test_filters_reach_the_scan(spark, inputs):
     plan = _plan(installments.installment_summary(inputs[0]))
     assert "PushedFilters: [IsNotNull(installments), Not(EqualTo(installments,999))]" in plan
     assert "ReadSchema: struct<purchase_amount:double,installments:int>" in plan
+
+
+def test_top_k_is_trimmed_before_the_shuffle(spark, inputs):
+    for name in ("top_merchants_by_month_city", "peak_hours_by_category"):
+        plan = _plan(BUILDERS[name](*inputs))
+        assert plan.count("WindowGroupLimit") >= 2, name
+
+
+def test_sales_are_aggregated_before_the_registry_join(spark, inputs):
+    plan = _plan(BUILDERS["top_merchants_by_month_city"](*inputs))
+    tree = plan.split("\n\n")[0]
+    join_line = next(i for i, line in enumerate(tree.splitlines()) if "Join" in line)
+    below = "\n".join(tree.splitlines()[join_line:])
+    assert "HashAggregate" in below, "the join should see per-merchant aggregates"
