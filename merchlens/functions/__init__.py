@@ -21,7 +21,6 @@ from merchlens.functions.money import (
     cents_to_money,
     mean_money,
     percent,
-    ratio_percent,
     round_half_away,
     sum_cents,
 )
@@ -44,7 +43,7 @@ __all__ = [
     "month_label_of_index", "month_sort", "month_sort_of_index", "parse_wall_clock", "present",
     "wall_clock_instant", "wall_clock_seconds", "with_calendar_columns", "with_parsed_time",
     "cents",
-    "cents_to_money", "mean_money", "percent", "ratio_percent", "round_half_away",
+    "cents_to_money", "mean_money", "percent", "round_half_away",
     "sum_cents", "GROSS_MARGIN", "INSTALLMENTS_ERROR_CODE", "MONTHLY_DEFAULT_RATE",
     "cumulative_default", "cumulative_default_exact", "expected_profit", "payment_type",
     "profit_factor", "profit_factor_exact", "profit_of_cents",

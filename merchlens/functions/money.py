@@ -61,11 +61,3 @@ def percent(part: str | Column, whole: str | Column, places: int = 2) -> Column:
                      _col(whole).cast("double"))
     return F.round(q, 0) / F.lit(float(10 ** places))
 
-
-def ratio_percent(part: str | Column, whole: str | Column, places: int = 2) -> Column:
-    """``100 * part / whole`` for inexact doubles, rounded at the end.
-
-    NULL when ``whole`` is zero or NULL.
-    """
-    q = F.try_divide(_col(part) * F.lit(100.0), _col(whole))
-    return F.round(q, places)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from merchlens.functions.calendar import month_index, month_label_of_index
 from merchlens.functions.money import cents, cents_to_money, mean_money, percent
 from merchlens.operators.ranking import top_k_dense
-from merchlens.operators.shares import share_within_group
+from merchlens.operators.shares import share_of_all, share_within_group
 from merchlens.plans.prepare import ENRICHED_SQL, attach_registry
 from merchlens.sources.schemas import UNKNOWN_CATEGORY
 
@@ -153,10 +153,8 @@ def hourly_distribution(facts: DataFrame) -> DataFrame:
     """
     agg = (facts.groupBy("hour")
            .agg(_rows().alias("transactions"), F.sum(cents("purchase_amount")).alias("_cents")))
-    total = F.sum("transactions").over(Window.partitionBy())
-    return agg.select("hour", "transactions",
-                      cents_to_money("_cents").alias("total_revenue"),
-                      percent(F.col("transactions"), total).alias("pct_of_total"))
+    return share_of_all(agg, "transactions", "pct_of_total").select(
+        "hour", "transactions", cents_to_money("_cents").alias("total_revenue"), "pct_of_total")
 
 
 def category_share_by_state(facts: DataFrame) -> DataFrame:

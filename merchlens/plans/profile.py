@@ -25,6 +25,7 @@ from merchlens.operators.aggregates import (
     group_count_distinct,
     group_metrics,
 )
+from merchlens.operators.ranking import sorted_limit
 from merchlens.plans.prepare import LOADED_PURCHASES_SQL
 from merchlens.sources.schemas import MERCHANTS_SCHEMA, PURCHASES_SCHEMA
 
@@ -191,14 +192,14 @@ def profile_top_cities(purchases: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` purchase cities with the most rows, with their amount total."""
     agg = purchases.groupBy("city_id").agg(_rows().alias("transactions"),
                                            _exact_total().alias("total_amount"))
-    return agg.orderBy(F.col("transactions").desc(), F.col("city_id")).limit(n)
+    return sorted_limit(agg, [F.col("transactions").desc(), F.col("city_id")], n)
 
 
 def profile_city_category(purchases: DataFrame, n: int = 30) -> DataFrame:
     """The ``n`` commonest (purchase city, raw category) pairs."""
     agg = purchases.groupBy("city_id", "category").agg(_rows().alias("transactions"))
-    return agg.orderBy(F.col("transactions").desc(), F.col("city_id"),
-                       F.col("category").asc_nulls_first()).limit(n)
+    return sorted_limit(agg, [F.col("transactions").desc(), F.col("city_id"),
+                              F.col("category").asc_nulls_first()], n)
 
 
 def profile_monthly_totals(purchases: DataFrame) -> DataFrame:
