@@ -1,8 +1,9 @@
 """The main batch run and result exports.
 
-The run reads both raw tables with declared schemas, enriches purchases once,
-keeps only the columns the analyses read in memory (spilling to disk), writes
-every analysis as a headed CSV folder and releases the cache in ``finally``.
+The run reads both raw tables with declared schemas, prepares the purchases and
+the deduplicated registry once, keeps only the columns the analyses read in
+memory (spilling to disk), writes every analysis as a headed CSV folder, and
+releases what it kept in ``finally``.
 """
 
 from __future__ import annotations
