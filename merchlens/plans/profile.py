@@ -68,34 +68,32 @@ def profile_columns(purchases: DataFrame, merchants: DataFrame) -> DataFrame:
     return _null_counts(purchases, "purchases").unionByName(_null_counts(merchants, "merchants"))
 
 
+def _distinct_count(df: DataFrame, column: str, name: str) -> DataFrame:
+    """One row (metric, n): distinct values of ``column``, NULL counted as one value."""
+    return (df.select(F.col(column).alias("_v")).distinct()
+            .agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("metric"), "n"))
+
+
 def profile_cardinality(purchases: DataFrame, merchants: DataFrame) -> DataFrame:
     """Distinct ids, cities, states and categories of purchases; distinct registry ids.
 
-    NULL counts as one value. The two one-row aggregates are combined by
-    tagging rows of both tables into one aggregate, without a join.
+    NULL counts as one value. Each count is its own distinct aggregation over a
+    single column (the scan reads only that column, and map-side partial
+    aggregation keeps the shuffle to distinct values); five one-row results
+    are then folded into one row. Several distinct counts in one aggregate
+    would instead expand every input row once per count.
     """
-    tagged = (purchases.select("merchant_id", "city_id", "state_id", "category",
-                               F.lit(None).cast("string").alias("registry_id"),
-                               F.lit(True).alias("_is_purchase"))
-              .unionByName(merchants.select(
-                  F.lit(None).cast("string").alias("merchant_id"),
-                  F.lit(None).cast("int").alias("city_id"),
-                  F.lit(None).cast("int").alias("state_id"),
-                  F.lit(None).cast("string").alias("category"),
-                  F.col("merchant_id").alias("registry_id"),
-                  F.lit(False).alias("_is_purchase"))))
-
-    def distinct_of(c: str, side: Column) -> Column:
-        return F.count_distinct(F.when(side, F.struct(F.col(c))))
-
-    p, m = F.col("_is_purchase"), ~F.col("_is_purchase")
-    return tagged.agg(
-        distinct_of("merchant_id", p).alias("merchant_ids"),
-        distinct_of("city_id", p).alias("cities"),
-        distinct_of("state_id", p).alias("states"),
-        distinct_of("category", p).alias("categories"),
-        distinct_of("registry_id", m).alias("registry_ids"),
-    )
+    counts = [_distinct_count(purchases, "merchant_id", "merchant_ids"),
+              _distinct_count(purchases, "city_id", "cities"),
+              _distinct_count(purchases, "state_id", "states"),
+              _distinct_count(purchases, "category", "categories"),
+              _distinct_count(merchants, "merchant_id", "registry_ids")]
+    rows = counts[0]
+    for more in counts[1:]:
+        rows = rows.unionByName(more)
+    names = ["merchant_ids", "cities", "states", "categories", "registry_ids"]
+    return rows.agg(*[F.max(F.when(F.col("metric") == F.lit(n), F.col("n"))).alias(n)
+                      for n in names])
 
 
 def profile_category_counts(purchases: DataFrame) -> DataFrame:
@@ -273,7 +271,8 @@ def profile_raw_tables(purchases: DataFrame, merchants: DataFrame) -> DataFrame:
         "amount_max": F.max(a),
         "earliest_time_epoch": F.unix_timestamp(F.min(ts).cast("timestamp")).cast("double"),
         "latest_time_epoch": F.unix_timestamp(F.max(ts).cast("timestamp")).cast("double"),
-        "distinct_hours": F.count_distinct(F.hour(ts)).cast("double"),
+        # At most 24 hours, so a set is bounded and avoids expanding every row for a distinct count.
+        "distinct_hours": F.size(F.collect_set(F.hour(ts))).cast("double"),
     }
     m_stats = {
         "rows": _rows().cast("double"),
