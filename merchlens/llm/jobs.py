@@ -19,6 +19,7 @@ from merchlens.llm import (
     order_minhash,
     packing,
     secret_scan,
+    segmentation,
     simhash,
 )
 
@@ -89,3 +90,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents as pieces of training sequences of 2,048 tokens."""
     return packing.pack_documents(_documents(spark, data_dir), window=2048, with_ids=False).drop("ids")
+
+
+def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two different random segmentations of every document, as token ids."""
+    return segmentation.sample_segmentations(_documents(spark, data_dir), k=2)
