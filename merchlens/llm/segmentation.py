@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -71,15 +72,17 @@ def load_vocabulary(path: str) -> Vocabulary:
     return Vocabulary(pieces, bytes_at, tables, float(scores.min()) - 1)
 
 
-def uniform(key: np.ndarray, *counters: np.ndarray | int) -> np.ndarray:
-    """Numbers in (0, 1) that depend only on the row key and the counters."""
-    x = np.asarray(key, np.uint64)
-    for c in counters:
-        x = (x ^ np.asarray(c, np.uint64)) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(0xD1B54A32D192ED03)
-        x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-        x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-        x ^= x >> np.uint64(31)
-    return ((x >> np.uint64(12)).astype(float) + 0.5) / 2.0**52
+def uniform(key: np.ndarray, turn: int, place: np.ndarray | int = 0, use: int = 0) -> np.ndarray:
+    """Numbers in (0, 1) that depend only on the row key, the turn, the place and the use."""
+    step = np.asarray(place, np.uint64) + np.uint64((turn << 2 | use) << 48)
+    x = key * np.uint64(0xD1342543DE82EF95) + (step + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+    x ^= x >> np.uint64(30)
+    x *= np.uint64(0xBF58476D1CE4E5B9)
+    x ^= x >> np.uint64(27)
+    x *= np.uint64(0x94D049BB133111EB)
+    x ^= x >> np.uint64(31)
+    x >>= np.uint64(12)
+    return (x + 0.5) / 2.0**52
 
 
 class Lattices:
@@ -90,7 +93,27 @@ class Lattices:
     it. These come from exact sums over all segmentations, from the end back.
     """
 
+    units: list[str]
+    starts: np.ndarray
+    ids: np.ndarray
+    scores: np.ndarray
+    chances: np.ndarray
+    choices: np.ndarray
+
+    def after(self, common: Lattices) -> None:
+        """Puts the units of ``common``, whose lattices are known already, before these."""
+        self.starts = np.concatenate([common.starts, self.starts + len(common.ids)])
+        self.choices = np.concatenate([common.choices, self.choices])
+        width = max(common.ids.shape[1], self.ids.shape[1])
+        for name, filler in (("ids", -1), ("scores", -np.inf), ("chances", 2.0)):
+            parts = getattr(common, name), getattr(self, name)
+            joined = np.full((sum(map(len, parts)), width), filler, parts[0].dtype)
+            joined[:len(parts[0]), :parts[0].shape[1]] = parts[0]
+            joined[len(parts[0]):, :parts[1].shape[1]] = parts[1]
+            setattr(self, name, joined)
+
     def __init__(self, units: list[str], vocabulary: Vocabulary) -> None:
+        self.units = units
         text, sizes = "".join(units), np.array([len(x) for x in units], np.int64)
         codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
         n, hits = len(codes), []
@@ -141,7 +164,14 @@ def utf8_length(codes: np.ndarray) -> np.ndarray:
     return 1 + (codes >= 0x80) + (codes >= 0x800) + (codes >= 0x10000)
 
 
-def sample(texts: list[str], keys: np.ndarray, k: int, vocabulary: Vocabulary) -> Iterator[tuple]:
+def common_lattices(texts: list[str], vocabulary: Vocabulary) -> Lattices:
+    """Lattices of the units that occur twice or more, to be used again for other texts."""
+    counts = Counter(u for x in texts for u in _UNITS.findall(" " + x))
+    return Lattices([u for u, n in counts.items() if n > 1], vocabulary)
+
+
+def sample(texts: list[str], keys: np.ndarray, k: int, vocabulary: Vocabulary,
+           common: Lattices | None = None) -> Iterator[tuple]:
     """Up to ``k`` different segmentations of each text, drawn without replacement.
 
     Yields (text number, rank, ids, log-probability, log of the inclusion
@@ -158,9 +188,12 @@ def sample(texts: list[str], keys: np.ndarray, k: int, vocabulary: Vocabulary) -
     sizes = np.array([len(x) for x in texts], np.int64)
     ends = np.cumsum(sizes)
     starts, n = ends - sizes, int(sizes.sum())
-    known: dict[str, int] = {}
+    shared = common.units if common else []
+    known = {u: i for i, u in enumerate(shared)}
     parts = [known.setdefault(u, len(known)) for x in texts for u in _UNITS.findall(x)]
-    lattices = Lattices(list(known), vocabulary)
+    lattices = Lattices(list(known)[len(shared):], vocabulary)
+    if common:
+        lattices.after(common)
     unit_size = np.array([len(u) for u in known], np.int64)[parts] if parts else np.zeros(0, np.int64)
     unit_end = np.cumsum(unit_size)
     unit_start = unit_end - unit_size
@@ -270,7 +303,7 @@ def sample(texts: list[str], keys: np.ndarray, k: int, vocabulary: Vocabulary) -
 
 
 def sample_segmentations(docs: DataFrame, k: int = 2, model: str | None = None,
-                         chunk: int = 2_500_000) -> DataFrame:
+                         chunk: int = 1_000_000) -> DataFrame:
     """``k`` different random segmentations of every whole text, with inclusion scores.
 
     ``model`` is the path of a SentencePiece model, by default
@@ -287,6 +320,7 @@ def sample_segmentations(docs: DataFrame, k: int = 2, model: str | None = None,
     vocabulary = load_vocabulary(path)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common = None
         for batch in batches:
             ids, texts = batch["doc_id"], [x or "" for x in batch["text"].to_pylist()]
             cuts = [0]
@@ -298,7 +332,8 @@ def sample_segmentations(docs: DataFrame, k: int = 2, model: str | None = None,
                     size = 0
             keys = np.array([(x or 0) & (2**64 - 1) for x in ids.to_pylist()], np.uint64)
             for a, b in zip(cuts, cuts[1:], strict=False):
-                found = list(sample(texts[a:b], keys[a:b], k, vocabulary))
+                common = common or common_lattices(texts[a:b], vocabulary)
+                found = list(sample(texts[a:b], keys[a:b], k, vocabulary, common))
                 ends = np.cumsum([0] + [len(x[2]) for x in found])
                 values = np.concatenate([np.zeros(0, np.int32)] + [x[2] for x in found]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
