@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from merchlens.llm.common import ASCII_SPACE, ascii_lower
+from merchlens.llm.common import ASCII_SPACE, ascii_lower, saved
 
 
 def line_key(line: Column) -> Column:
@@ -36,9 +36,10 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_documents: int
     held = docs.where(F.col("doc_id").isNotNull()).select(
         "doc_id", F.explode(F.array_distinct(F.transform(long_lines, line_key))).alias("key"))
     held = held.select("doc_id", "key.a", "key.b")
-    repeated = (held.groupBy("a", "b")
-                .agg(F.count(F.lit(1)).alias("n"), F.max("doc_id").alias("holder"))
-                .where(F.col("n") >= min_documents).select("a", "b", "holder"))
+    # Written first: the join can then deal a very common line to several tasks.
+    repeated = saved(held.groupBy("a", "b")
+                     .agg(F.count(F.lit(1)).alias("n"), F.max("doc_id").alias("holder"))
+                     .where(F.col("n") >= min_documents).select("a", "b", "holder"), "repeated-lines")
     losses = (held.join(repeated, ["a", "b"]).where(F.col("doc_id") < F.col("holder"))
               .groupBy("doc_id").agg(F.collect_set(F.struct("a", "b")).alias("lost")))
     lines = F.split(F.col("body"), "\n")
