@@ -125,7 +125,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], outcomes: DataFrame | No
     if outcomes is None:
         outcomes = judged.where(F.col("by_rule").isNotNull()).select(
             "host", (F.col("by_rule.verdict") == "block").alias("bad"))
-    reputation = host_reputation(outcomes, judged.select("host"))
+    # Written first: the join can then deal a very common host to several tasks.
+    reputation = saved(host_reputation(outcomes, judged.select("host")), "host-reputation")
     verdict = F.when(F.col("at_least") > most_bad, "block").otherwise("allow")
     return judged.join(reputation, "host", "left").select(
         "page_id", "host", "path", F.col("by_rule.rule").alias("rule"),
