@@ -8,7 +8,7 @@ from merchlens.operators.aggregates import (
     group_metrics,
     ratio_of_means,
 )
-from merchlens.operators.components import connected_components
+from merchlens.operators.components import components_of_pairs, connected_components
 from merchlens.operators.dedupe import count_copies, keep_best_per_key
 from merchlens.operators.ranking import (
     global_row_number,
@@ -17,13 +17,13 @@ from merchlens.operators.ranking import (
     top_k_dense,
 )
 from merchlens.operators.sessions import sessionize
-from merchlens.operators.sketches import frequent_items
 from merchlens.operators.setops import key_difference, unmatched_rows
 from merchlens.operators.shares import share_of_all, share_within_group
 
 __all__ = [
     "conditional_counts", "distinct_values", "global_metrics", "group_count_distinct",
-    "group_metrics", "ratio_of_means", "connected_components", "count_copies",
-    "keep_best_per_key", "global_row_number", "running_total_by_group", "sorted_limit", "top_k_dense", "sessionize",
-    "frequent_items", "key_difference", "unmatched_rows", "share_of_all", "share_within_group",
+    "group_metrics", "ratio_of_means", "components_of_pairs",
+    "connected_components", "count_copies",
+    "keep_best_per_key", "global_row_number", "running_total_by_group", "sorted_limit", "top_k_dense",
+    "sessionize", "key_difference", "unmatched_rows", "share_of_all", "share_within_group",
 ]

@@ -29,6 +29,7 @@ from merchlens.sources.readers import (
     MERCHANTS,
     NEW_PURCHASES,
     PURCHASES,
+    files_digest,
     read_merchants,
     read_purchases,
     table_path,
@@ -412,32 +413,22 @@ def quarantine_bad_purchases(spark: SparkSession, data_dir: str,
     return delivery.quarantine(spark, purchases(spark, data_dir), out)
 
 
-def _inputs_fingerprint(spark: SparkSession, *paths: str) -> list[str]:
-    """Path, size and modification time of each input, so a history follows its data."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = []
-    for path in paths:
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        fs = p.getFileSystem(conf)
-        st = fs.getFileStatus(p)
-        parts.append(f"{fs.makeQualified(p).toString()}:{st.getLen()}:{st.getModificationTime()}")
-    return parts
-
-
 def append_new_purchases(spark: SparkSession, data_dir: str,
                          history_dir: str | None = None) -> DataFrame:
     """Load the next delivery into the purchase history, idempotently; return the history.
 
-    Without ``history_dir`` the history lives in a folder named after the two
-    inputs under the checkpoint directory, so a rerun resumes the same history.
+    A delivery is named by its files, so different deliveries all stay and the
+    same one is loaded once. Without ``history_dir`` the history lives in a
+    folder named after the files of both inputs under the checkpoint directory,
+    so a rerun resumes the same history.
     """
     p_path = table_path(data_dir, PURCHASES)
     n_path = table_path(data_dir, NEW_PURCHASES)
-    target = history_dir or stable_folder(spark, "purchase_history",
-                                          *_inputs_fingerprint(spark, p_path, n_path))
+    delivery_id = files_digest(spark, n_path)
+    target = history_dir or stable_folder(spark, "purchase_history", files_digest(spark, p_path),
+                                          delivery_id)
     return delivery.append_delivery(spark, target, purchases(spark, data_dir),
-                                    new_purchases(spark, data_dir), NEW_PURCHASES)
+                                    new_purchases(spark, data_dir), delivery_id)
 
 
 # Batch run and exports -------------------------------------------------------------
@@ -503,7 +494,7 @@ def predict_sales_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast the next three months of revenue per category by a linear trend."""
+    """Forecast the next three months of revenue per category by a robust trend."""
     return models.forecast_category_revenue(purchases(spark, data_dir),
                                             new_purchases(spark, data_dir))
 

@@ -22,6 +22,7 @@ from merchlens.functions.money import cents
 from merchlens.plans.prepare import dedupe_merchants
 from merchlens.sources.delivery import combined_history
 from merchlens.sources.schemas import UNKNOWN_CATEGORY
+from merchlens.workspace import ensure_checkpoint_dir
 
 # Features of the merchant segments: size measures and recent sales trend.
 CLUSTER_FEATURES = ["numerical_1", "numerical_2", "avg_sales_lag3", "avg_sales_lag6",
@@ -46,34 +47,44 @@ def merchant_clusters(merchants: DataFrame, k: int = 8, seed: int = 11,
     """Segment deduplicated merchants into ``k`` groups with k-means.
 
     Features are standardised to mean 0 and population standard deviation 1
-    over the merchants whose features are all finite. Lloyd iterations run
-    until no centroid moves (tolerance 0), so the result is a fixed point:
-    each centroid is the mean of its members and each merchant's centroid is a
-    nearest one. Returns merchant_id, cluster and the distance to its centroid.
+    over the merchants whose features are all finite. After Spark's k-means,
+    centroids are set to the mean of their members until no merchant changes
+    its cluster, so the result is a fixed point: each merchant's centroid is a
+    nearest one. Sums may differ in the last bits from run to run; that alone
+    moves no merchant. Returns merchant_id, cluster and distance to the centroid.
     """
-    kept = dedupe_merchants(merchants)
-    usable = kept.where(reduce(lambda a, b: a & b, [_finite(c) for c in CLUSTER_FEATURES]))
+    ensure_checkpoint_dir(merchants.sparkSession)
+    usable = dedupe_merchants(merchants).where(
+        reduce(lambda a, b: a & b, [_finite(c) for c in CLUSTER_FEATURES]))
+    usable = usable.select("merchant_id", *CLUSTER_FEATURES).checkpoint(eager=True)
     moments = usable.agg(*[F.avg(c).alias(f"m_{c}") for c in CLUSTER_FEATURES],
                          *[F.stddev_pop(c).alias(f"s_{c}") for c in CLUSTER_FEATURES]).first()
-    z = [((F.col(c) - F.lit(moments[f"m_{c}"])) / F.lit(moments[f"s_{c}"] or 1.0)).alias(f"z_{c}")
-         for c in CLUSTER_FEATURES]
-    scaled = usable.select("merchant_id", *z)
     zcols = [f"z_{c}" for c in CLUSTER_FEATURES]
+    scaled = usable.select("merchant_id", *[
+        ((F.col(c) - F.lit(moments[f"m_{c}"])) / F.lit(moments[f"s_{c}"] or 1.0)).alias(f"z_{c}")
+        for c in CLUSTER_FEATURES])
     vectors = VectorAssembler(inputCols=zcols, outputCol="features").transform(scaled)
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, initMode="k-means||",
+    model = KMeans(k=k, seed=seed, maxIter=100, initMode="k-means||",
                    featuresCol="features", predictionCol="cluster").fit(vectors)
-    if model.summary.numIter >= max_iter:
-        raise RuntimeError(f"k-means did not settle within {max_iter} iterations")
     centers = [list(map(float, c)) for c in model.clusterCenters()]
-    assigned = model.transform(vectors)
-    squared = None
-    for j, zc in enumerate(zcols):
-        center_j = F.element_at(F.array(*[F.lit(c[j]) for c in centers]),
-                                F.col("cluster") + F.lit(1))
-        term = (F.col(zc) - center_j) ** 2
-        squared = term if squared is None else squared + term
-    return assigned.select("merchant_id", F.col("cluster").cast("int").alias("cluster"),
-                           F.sqrt(squared).alias("distance"))
+
+    def squared(centers: list[list[float]]) -> Column:
+        return F.array(*[reduce(lambda a, b: a + b, [(F.col(z) - F.lit(x)) ** 2 for z, x in zip(
+            zcols, c, strict=True)]) for c in centers])
+
+    def nearest(centers: list[list[float]]) -> Column:
+        return (F.array_position(squared(centers), F.array_min(squared(centers))) - 1).cast("int")
+
+    for _ in range(max_iter):
+        means = {r["cluster"]: [r[z] for z in zcols] for r in scaled.groupBy(
+            nearest(centers).alias("cluster")).agg(*[F.avg(z).alias(z) for z in zcols]).collect()}
+        moved = [means.get(i, c) for i, c in enumerate(centers)]
+        settled = scaled.where(nearest(moved) != nearest(centers)).isEmpty()
+        centers = moved
+        if settled:
+            break
+    return scaled.select("merchant_id", nearest(centers).alias("cluster"),
+                         F.sqrt(F.array_min(squared(centers))).alias("distance"))
 
 
 def _band_features(df: DataFrame) -> DataFrame:
@@ -131,37 +142,52 @@ def _empty_forecast(df: DataFrame) -> DataFrame:
         [], "category string, month_sort string, forecast_revenue double")
 
 
+def monthly_revenue(history: DataFrame) -> DataFrame:
+    """Revenue per category and month number (_mi), with 0 for months without trade."""
+    sums = (with_parsed_time(history)
+            .select(F.coalesce("category", F.lit(UNKNOWN_CATEGORY)).alias("category"),
+                    month_index("_ts").alias("_mi"), cents("purchase_amount").alias("_c"))
+            .groupBy("category", "_mi")
+            .agg((F.coalesce(F.sum("_c"), F.lit(0)) / F.lit(100.0)).alias("_y"), present("_mi"))
+            .where(F.col("_present").isNotNull()).drop("_present").checkpoint(eager=True))
+    span = sums.agg(F.min("_mi").alias("first"), F.max("_mi").alias("last")).first()
+    if span["last"] is None:
+        return sums
+    months = F.explode(F.sequence(F.lit(span["first"]), F.lit(span["last"]))).alias("_mi")
+    every = sums.select("category").distinct().select("category", months)
+    return every.join(sums, ["category", "_mi"], "left").fillna(0.0, ["_y"])
+
+
+def robust_trend(monthly: DataFrame) -> DataFrame:
+    """Slope and intercept per category: medians over pairs of months, and over months.
+
+    A month that one huge purchase lifts changes few of the pairs, so it barely
+    moves the line. There are a few hundred pairs per category.
+    """
+    a, b = monthly.alias("a"), monthly.alias("b")
+    pairs = a.join(b, (F.col("a.category") == F.col("b.category")) & (F.col("a._mi") < F.col("b._mi")))
+    slopes = pairs.groupBy(F.col("a.category").alias("category")).agg(F.median(
+        (F.col("b._y") - F.col("a._y")) / (F.col("b._mi") - F.col("a._mi"))).alias("slope"))
+    return (monthly.join(slopes, "category", "left").withColumn("slope", F.coalesce("slope", F.lit(0.0)))
+            .groupBy("category", "slope")
+            .agg(F.median(F.col("_y") - F.col("slope") * F.col("_mi")).alias("intercept")))
+
+
 def forecast_category_revenue(purchases: DataFrame, delivery: DataFrame,
                               horizon: int = 3) -> DataFrame:
-    """Forecast the next ``horizon`` months of revenue per category by a linear trend.
+    """Forecast the next ``horizon`` months of revenue per category by a robust trend.
 
     Monthly revenue per category (NULL as ``Unknown category``) comes from the
-    history with the new delivery appended (repeats counted once). A least
-    squares line over month number is fitted per category from aggregated
-    sums, in Spark, and extended past the last month of the history.
+    history with the new delivery appended (repeats counted once), with 0 for
+    months without trade. See ``robust_trend`` for the line that is extended.
     """
-    history = combined_history(purchases, delivery)
-    mi = month_index("_ts")
-    monthly = (with_parsed_time(history).select(F.coalesce("category", F.lit(UNKNOWN_CATEGORY)).alias("category"),
-                              mi.alias("_mi"), cents("purchase_amount").alias("_c"))
-               .groupBy("category", "_mi")
-               .agg((F.coalesce(F.sum("_c"), F.lit(0)) / F.lit(100.0)).alias("_y"), present("_mi"))
-               .where(F.col("_present").isNotNull()).drop("_present"))
-    x = F.col("_mi").cast("double")
-    fit = monthly.groupBy("category").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum(x).alias("_sx"), F.sum(F.col("_y")).alias("_sy"),
-        F.sum(x * x).alias("_sxx"), F.sum(x * F.col("_y")).alias("_sxy"),
-        F.max("_mi").alias("_last_cat"))
-    last = monthly.agg(F.max("_mi").alias("_last")).first()["_last"]
+    ensure_checkpoint_dir(purchases.sparkSession)
+    monthly = monthly_revenue(combined_history(purchases, delivery))
+    last = monthly.agg(F.max("_mi").alias("last")).first()["last"]
     if last is None:
         return _empty_forecast(purchases)
-    denom = F.col("_n") * F.col("_sxx") - F.col("_sx") * F.col("_sx")
-    slope = F.when(denom != 0, (F.col("_n") * F.col("_sxy") - F.col("_sx") * F.col("_sy"))
-                   / denom).otherwise(F.lit(0.0))
-    lines = fit.select("category", slope.alias("slope"),
-                       ((F.col("_sy") - slope * F.col("_sx")) / F.col("_n")).alias("intercept"))
     ahead = F.explode(F.sequence(F.lit(last + 1), F.lit(last + horizon))).alias("_mi")
-    return (lines.select("category", "slope", "intercept", ahead)
+    return (robust_trend(monthly).select("category", "slope", "intercept", ahead)
             .select("category", month_sort_of_index("_mi").alias("month_sort"),
-                    F.round(F.col("intercept") + F.col("slope") * F.col("_mi").cast("double"), 2)
+                    F.round(F.col("intercept") + F.col("slope") * F.col("_mi"), 2)
                     .alias("forecast_revenue")))

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from merchlens.operators.ranking import running_total_by_group
-from merchlens.operators.sketches import frequent_items
 from merchlens.sources.schemas import PURCHASE_COLUMNS
 
 # HyperLogLog size (2^14 registers): about 0.8% relative standard error, and
@@ -66,19 +65,21 @@ def amount_percentiles_by_category(purchases: DataFrame) -> DataFrame:
 
 
 def approx_heavy_hitter_merchants(purchases: DataFrame, share: float = 0.02,
-                                  error: float = 0.001) -> DataFrame:
+                                  error: float = 0.001, tracked: int = 10_000) -> DataFrame:
     """Merchant ids holding at least ``share`` of all rows, with estimated row counts.
 
-    Counts come from Misra-Gries summaries with 1/error counters, so each is
-    at most ``error`` * N below the truth. N is the table's row count. Every id at or above ``share`` has
-    an estimate of at least (share - error) * N and is returned; an id is only
-    returned when its estimate, a lower bound, reaches that level.
+    One pass with a frequent-items sketch of ``tracked`` counters. Its counts are
+    off by a few parts in ``tracked`` of the rows at most, so ids are returned
+    from ``share - error`` on, and no id above ``share`` is missed.
     """
-    k = int(round(1 / error))
-    rows = purchases.count()
-    summary = frequent_items(purchases, "merchant_id", k)
-    return (summary.where(F.col("count") >= F.lit((share - error) * rows))
-            .select(F.col("item").alias("merchant_id"), F.col("count").alias("est_transactions")))
+    least = share - error
+    found = purchases.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.expr(f"approx_top_k(merchant_id, {int(1 / least) + 1}, {tracked}) "
+               "FILTER (WHERE merchant_id IS NOT NULL)").alias("top"))
+    return (found.select("rows", F.explode("top").alias("top"))
+            .where(F.col("top.count") >= F.lit(least) * F.col("rows"))
+            .select(F.col("top.item").alias("merchant_id"), F.col("top.count").alias("est_transactions")))
 
 
 def sample_purchases_by_category(purchases: DataFrame, fraction: float = 0.01,

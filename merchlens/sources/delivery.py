@@ -1,9 +1,9 @@
 """Loading deliveries: validation with a quarantine, and idempotent appends.
 
 A purchase history is a folder of batches, ``<history>/batch=<id>/``, each a
-complete Parquet write with a ``_SUCCESS`` marker. A batch is only ever
-replaced whole, so rerunning a load, or resuming it after a stop at any point,
-rewrites the same batch and never adds a row twice. Batches without a marker
+complete Parquet write with a ``_SUCCESS`` marker. A batch is
+written whole once, so rerunning a load, or resuming it after a stop at any
+point, never adds a row twice. Batches without a marker
 (a write that stopped part-way) are ignored by readers and redone by the next
 run.
 """
@@ -95,10 +95,9 @@ def committed_batches(spark: SparkSession, history_dir: str) -> dict[str, str]:
     return out
 
 
-def read_history(spark: SparkSession, history_dir: str,
-                 exclude: str | None = None) -> DataFrame:
-    """The rows of every finished batch of a history (optionally but one)."""
-    paths = [p for b, p in sorted(committed_batches(spark, history_dir).items()) if b != exclude]
+def read_history(spark: SparkSession, history_dir: str) -> DataFrame:
+    """The rows of every finished batch of a history."""
+    paths = [p for _, p in sorted(committed_batches(spark, history_dir).items())]
     if not paths:
         return spark.createDataFrame([], PURCHASES_SCHEMA)
     return spark.read.schema(PURCHASES_SCHEMA).parquet(*paths)
@@ -120,12 +119,16 @@ def _null_safe_keys(df: DataFrame) -> list[Column]:
 def rows_not_in(delivery: DataFrame, history: DataFrame) -> DataFrame:
     """Delivery rows without an exact copy in ``history``; copies among themselves stay.
 
-    The history side is reduced to its distinct rows first, on the same NULL-safe
-    keys the join uses: map-side partial aggregation collapses any group of
-    copies, however large, and the join reuses that partitioning.
+    Only history rows whose hash occurs in the delivery are compared in full.
+    They are reduced to distinct rows first, on the same NULL-safe keys the
+    join uses: map-side partial aggregation collapses any group of copies,
+    however large, and the join reuses that partitioning.
     """
     d = delivery.select(*PURCHASE_COLUMNS)
-    held = history.select(*PURCHASE_COLUMNS).select(_null_safe_keys(history)).distinct()
+    row_hash = F.xxhash64(*PURCHASE_COLUMNS).alias("_hash")
+    held = (history.select(row_hash, *PURCHASE_COLUMNS)
+            .join(d.select(row_hash).distinct(), "_hash", "left_semi").drop("_hash"))
+    held = held.select(_null_safe_keys(held)).distinct()
     keyed = d.select("*", *_null_safe_keys(d))
     names = [c for c in held.columns]
     return keyed.join(held, names, "left_anti").select(*PURCHASE_COLUMNS)
@@ -141,18 +144,20 @@ def append_delivery(spark: SparkSession, history_dir: str, base: DataFrame,
     """Load ``delivery`` into the history at ``history_dir`` and return the history.
 
     The first load writes ``base`` as the history's first batch. The delivery's
-    new rows are compared with every other finished batch and written whole as
-    ``batch=<delivery_id>``, so a rerun or a restart after a stop leaves exactly
-    the same table.
+    new rows are compared with every finished batch and written whole as
+    ``batch=<delivery_id>``. A batch that is finished is never written again, so
+    a rerun or a restart after a stop leaves exactly the same table, and readers
+    see all loaded rows meanwhile. Each delivery needs an id of its own.
     """
     if delivery_id == BASE_BATCH:
         raise ValueError(f"delivery id {BASE_BATCH!r} is reserved for the first batch")
     base_path = os.path.join(history_dir, f"batch={BASE_BATCH}")
     if not is_committed(spark, base_path):
         base.select(*PURCHASE_COLUMNS).write.mode("overwrite").parquet(base_path)
-    held = read_history(spark, history_dir, exclude=delivery_id)
-    (rows_not_in(delivery, held).write.mode("overwrite")
-     .parquet(os.path.join(history_dir, f"batch={delivery_id}")))
+    path = os.path.join(history_dir, f"batch={delivery_id}")
+    if not is_committed(spark, path):
+        held = read_history(spark, history_dir)
+        rows_not_in(delivery, held).write.mode("overwrite").parquet(path)
     return read_history(spark, history_dir)
 
 

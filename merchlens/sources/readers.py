@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from merchlens.sources.checks import require_columns
@@ -28,16 +29,25 @@ def table_path(folder: str, table: str) -> str:
 
 
 # Paths whose stored schema was already checked in this application, keyed by
-# the path's size and modification time so that a rewritten table is checked again.
-_CHECKED: set[tuple[str, str, int, int, str]] = set()
+# the path's files, size and modification time so that a changed table is checked again.
+_CHECKED: set[tuple[str, str, int, int, int, str]] = set()
 
 
-def _identity(spark: SparkSession, path: str) -> tuple[str, int, int]:
+def _identity(spark: SparkSession, path: str) -> tuple[str, int, int, int]:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    status = fs.getFileStatus(p)
-    return fs.makeQualified(p).toString(), int(status.getLen()), int(status.getModificationTime())
+    inside = fs.getContentSummary(p)
+    return (fs.makeQualified(p).toString(), int(inside.getFileCount()), int(inside.getLength()),
+            int(fs.getFileStatus(p).getModificationTime()))
+
+
+def files_digest(spark: SparkSession, path: str) -> str:
+    """A name for the files at ``path``: it changes when any file, at any depth, does."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+             .load(path).select("path", "modificationTime", "length"))
+    found = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("*")), F.sum("length")).first()
+    return "-".join(f"{(x or 0) & (2**64 - 1):x}" for x in found)
 
 
 def read_parquet_declared(spark: SparkSession, path: str, declared: StructType) -> DataFrame:

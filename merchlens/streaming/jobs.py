@@ -25,6 +25,11 @@ FEED_GLOB = f"{NEW_PURCHASES}.parquet"
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivery as a stream, whether it is one file or a folder of part files."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, NEW_PURCHASES))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(path).isDirectory():
+        return feeds.read_feed(spark, path.toString())
     return feeds.read_feed(spark, data_dir, FEED_GLOB)
 
 

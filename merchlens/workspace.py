@@ -2,8 +2,8 @@
 
 Written tables and checkpoints live under the session's ``spark.checkpoint.dir``,
 which on a cluster names shared storage that survives the loss of an executor.
-Only when a session has no checkpoint directory (a local run or a test) is a
-fresh local folder set, with a warning.
+A local session without a checkpoint directory gets a fresh local folder, with a
+warning; on a cluster that is an error.
 """
 
 from __future__ import annotations
@@ -32,9 +32,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return configured
     if current:
         return os.path.dirname(current.rstrip("/")) if _is_rdd_subdir(current) else current
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise RuntimeError("Set spark.checkpoint.dir to shared storage: executors can't share a local folder")
     local = tempfile.mkdtemp(prefix="merchlens-checkpoints-")
     warnings.warn("spark.checkpoint.dir is unset; using the local folder " + local
-                  + ". On a cluster, set it to shared storage.", stacklevel=2)
+                  + ".", stacklevel=2)
     sc.setCheckpointDir(local)
     return local
 

@@ -7,7 +7,8 @@ import os
 import pytest
 
 from merchlens.plans import analyses, deliveries, jobs
-from merchlens.sources import delivery
+from merchlens.sources import delivery, table_path
+from merchlens.sources.readers import files_digest
 from merchlens.sources.sinks import read_csv, write_csv
 from tests.oracle import assert_same_rows, duck_rows
 
@@ -44,14 +45,32 @@ def test_append_is_idempotent_and_resumable(spark, data_root, scratch):
 
     # A load that stopped while writing its batch leaves no _SUCCESS marker.
     resumed_dir = os.path.join(scratch, "resumed")
-    part = os.path.join(resumed_dir, "batch=new_purchases")
+    batch = files_digest(spark, table_path(data_dir, "new_purchases"))
+    part = os.path.join(resumed_dir, f"batch={batch}")
     jobs.new_purchases(spark, data_dir).limit(7).write.parquet(part)
     os.remove(os.path.join(part, "_SUCCESS"))
-    assert "new_purchases" not in delivery.committed_batches(spark, resumed_dir)
+    assert batch not in delivery.committed_batches(spark, resumed_dir)
     resumed = jobs.append_new_purchases(spark, data_dir, resumed_dir)
     assert_same_rows(resumed, data_dir, deliveries.COMBINED_HISTORY_SQL)
 
 
+def test_two_deliveries_both_stay(spark, data_root, scratch):
+    # Two made-up deliveries in a row, the second stored in a partition folder.
+    data_dir, history = os.path.join(scratch, "data"), os.path.join(scratch, "history")
+    source = os.path.join(data_root, "sf0.001")
+    jobs.purchases(spark, source).limit(50).write.parquet(os.path.join(data_dir, "purchases.parquet"))
+    new = jobs.new_purchases(spark, source).distinct().orderBy(*jobs.new_purchases(spark, source).columns)
+    delivered = os.path.join(data_dir, "new_purchases.parquet")
+    new.limit(30).write.parquet(delivered)
+    one = jobs.append_new_purchases(spark, data_dir, history).count()
+    digest = files_digest(spark, delivered)
+    new.offset(30).limit(20).write.parquet(os.path.join(delivered, "part=2"))
+    assert files_digest(spark, delivered) != digest
+    two = jobs.append_new_purchases(spark, data_dir, history)
+    assert two.count() == one + 20
+    assert jobs.append_new_purchases(spark, data_dir, history).count() == two.count()
+
+
 def test_quarantine_splits_every_row_once(spark, data_root, scratch):
     data_dir = os.path.join(data_root, "odd")
     rejected = jobs.quarantine_bad_purchases(spark, data_dir, scratch)

@@ -9,7 +9,6 @@ import pytest
 
 from merchlens.plans import jobs, models
 from merchlens.plans.prepare import dedupe_merchants
-from tests.oracle import duck_rows
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -47,25 +46,36 @@ def test_band_model_beats_the_majority_band(spark, data_root):
     assert pred.count() == dedupe_merchants(jobs.merchants(spark, data_dir)).count()
 
 
-def test_forecast_matches_least_squares(spark, data_root):
-    data_dir = os.path.join(data_root, "odd")
-    got = {(r["category"], r["month_sort"]): r["forecast_revenue"]
-           for r in jobs.forecast_category_revenue(spark, data_dir).collect()}
-    from merchlens.plans.deliveries import COMBINED_HISTORY_SQL
-    from merchlens.plans.prepare import loaded_purchases_sql
-    _, rows = duck_rows(data_dir, f"""
-        WITH h AS ({COMBINED_HISTORY_SQL}), p AS ({loaded_purchases_sql("h")})
-        SELECT coalesce(category, 'Unknown category'), year * 12 + month_num - 1,
-               coalesce(sum(CAST(round(purchase_amount * 100) AS BIGINT)), 0) / 100.0
-        FROM p WHERE purchase_date IS NOT NULL GROUP BY 1, 2""")
-    last = max(r[1] for r in rows)
-    cats = {r[0] for r in rows}
-    assert len(got) == 3 * len(cats)
-    for cat in cats:
-        pts = sorted((r[1], r[2]) for r in rows if r[0] == cat)
-        xs, ys = np.array([p[0] for p in pts], float), np.array([p[1] for p in pts], float)
-        slope, intercept = np.polyfit(xs, ys, 1) if len(xs) > 1 else (0.0, ys.mean())
-        for step in range(1, 4):
-            m = last + step
-            key = (cat, f"{m // 12:04d}-{m % 12 + 1:02d}")
-            assert abs(got[key] - (intercept + slope * m)) < 0.02
+def _monthly(spark, rows):
+    return spark.createDataFrame(rows, "category string, _mi int, _y double")
+
+
+def test_one_huge_purchase_barely_moves_the_trend(spark):
+    # Made-up months with revenue 100, 110, 120, ...; one of them gets a purchase of a million.
+    plain = [("A", m, 100.0 + 10 * m) for m in range(14)]
+    lifted = [(c, m, y + (1e6 if m == 2 else 0)) for c, m, y in plain]
+    for rows in (plain, lifted):
+        line = models.robust_trend(_monthly(spark, rows)).first()
+        assert abs(line["slope"] - 10) < 1 and abs(line["intercept"] - 100) < 10
+
+
+def test_forecast_is_no_worse_than_the_median_month(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.1")
+    monthly = models.monthly_revenue(jobs.purchases(spark, data_dir)).collect()
+    last = max(r["_mi"] for r in monthly) - 2
+    seen = [(r["category"], r["_mi"], r["_y"]) for r in monthly if r["_mi"] <= last]
+    lines = {r["category"]: r for r in models.robust_trend(_monthly(spark, seen)).collect()}
+    ours, plain = [], []
+    for r in monthly:
+        if r["_mi"] > last:
+            line = lines[r["category"]]
+            ours.append(abs(line["intercept"] + line["slope"] * r["_mi"] - r["_y"]) / max(r["_y"], 1))
+            plain.append(abs(np.median([y for c, _, y in seen if c == r["category"]]) - r["_y"])
+                         / max(r["_y"], 1))
+    # The typical error: single purchases of millions decide the sum, and no forecast knows them.
+    assert np.median(ours) <= np.median(plain)
+
+
+def test_forecast_has_three_months_per_category(spark, data_root):
+    out = jobs.forecast_category_revenue(spark, os.path.join(data_root, "odd"))
+    assert {r["count"] for r in out.groupBy("category").count().collect()} == {3}

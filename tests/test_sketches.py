@@ -85,4 +85,4 @@ def test_sample_bounds(spark, data_root):
         k = got.get(r["category"], 0)
         assert abs(k - n * f) <= 4 * math.sqrt(n * f * (1 - f)) + 1
     assert set(sample.columns) == set(raw.columns)
-    assert sample.where(F.col("category").isNull()).count() >= 0
+    assert 0 < sample.where(F.col("category").isNull()).count() < 200

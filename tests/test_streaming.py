@@ -30,6 +30,16 @@ def test_stream_matches_batch(spark, data_root, scratch, folder, name, sql):
     assert_same_rows(df, data_dir, sql)
 
 
+@pytest.mark.parametrize("name", ["stream_dedupe_new_purchases", "stream_category_hourly_revenue"])
+def test_stream_reads_a_folder_of_files(spark, data_root, scratch, name):
+    source, data_dir = os.path.join(data_root, "sf0.001"), os.path.join(scratch, "data")
+    read_purchases(spark, table_path(source, "new_purchases")).repartition(3).write.parquet(
+        table_path(data_dir, "new_purchases"))
+    one, many = (getattr(stream_jobs, name)(spark, d, os.path.join(scratch, k))
+                 for d, k in ((source, "one"), (data_dir, "many")))
+    assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0 and one.count() > 0
+
+
 def _split_feed(spark, data_dir, feed_dir, parts):
     """Write the delivery as ``parts`` files, each repeating some earlier rows."""
     raw = read_purchases(spark, table_path(data_dir, "new_purchases"))
