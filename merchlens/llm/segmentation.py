@@ -12,8 +12,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-#: No piece reaches across the start of a run of spaces or a line break.
-_UNITS = re.compile(r" *[^ \n]+| +|\n")
+#: No piece reaches across the start of a run of spaces, a line break, or a word's closing mark.
+_UNITS = re.compile(r" *[A-Za-zÀ-ɏ]++(?=[.,])| *[^ \n]+| +|\n")
+_ACROSS = re.compile(r"[^ ] |\n|[A-Za-zÀ-ɏ][.,]")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -50,8 +51,8 @@ def load_vocabulary(path: str) -> Vocabulary:
             pieces.append(b"")
         else:
             text = piece.replace("▁", " ")
-            if " " in text.lstrip(" ") or "\n" in text:
-                raise ValueError("pieces that hold several words are not supported")
+            if _ACROSS.search(text):
+                raise ValueError(f"pieces that hold several words are not supported: {text!r}")
             pieces.append(text.encode())
             found[text] = i, model.get_score(i)
     scores = np.array([x[1] for x in found.values()])
@@ -332,7 +333,7 @@ def sample_segmentations(docs: DataFrame, k: int = 2, model: str | None = None,
                     size = 0
             keys = np.array([(x or 0) & (2**64 - 1) for x in ids.to_pylist()], np.uint64)
             for a, b in zip(cuts, cuts[1:], strict=False):
-                common = common or common_lattices(texts[a:b], vocabulary)
+                common = common or common_lattices(texts[:cuts[:5][-1]], vocabulary)
                 found = list(sample(texts[a:b], keys[a:b], k, vocabulary, common))
                 ends = np.cumsum([0] + [len(x[2]) for x in found])
                 values = np.concatenate([np.zeros(0, np.int32)] + [x[2] for x in found]).astype(np.int32)
