@@ -547,6 +547,11 @@ def distinct_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.distinct_categories(purchases(spark, data_dir))
 
 
+def sales_per_purchase_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean sales over mean purchase counts per purchase-count band of the registry."""
+    return profile.sales_per_purchase_band(merchants(spark, data_dir))
+
+
 def amount_extent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, smallest and largest of the non-NULL purchase amounts."""
     return profile.amount_extent(purchases(spark, data_dir))

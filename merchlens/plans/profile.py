@@ -24,6 +24,7 @@ from merchlens.operators.aggregates import (
     global_metrics,
     group_count_distinct,
     group_metrics,
+    ratio_of_means,
 )
 from merchlens.operators.ranking import sorted_limit
 from merchlens.plans.prepare import LOADED_PURCHASES_SQL
@@ -232,6 +233,13 @@ def distinct_categories(purchases: DataFrame) -> DataFrame:
     return distinct_values(purchases, "category")
 
 
+def sales_per_purchase_band(merchants: DataFrame) -> DataFrame:
+    """Mean sales over mean purchase counts of the last three months, per purchase-count band."""
+    return (merchants.where(F.abs("avg_purchases_lag3") < F.lit(float("inf")))
+            .groupBy("most_recent_purchases_range")
+            .agg(ratio_of_means("avg_sales_lag3", "avg_purchases_lag3").alias("sales_per_purchase")))
+
+
 def amount_extent(purchases: DataFrame) -> DataFrame:
     """Count of non-NULL amounts, with the smallest and largest."""
     return global_metrics(purchases, "purchase_amount")
@@ -399,6 +407,10 @@ SELECT city_id, count(DISTINCT merchant_id) AS merchants FROM purchases GROUP BY
 DISTINCT_CATEGORIES_SQL = """
 SELECT DISTINCT category FROM purchases"""
 
+SALES_PER_PURCHASE_BAND_SQL = """
+SELECT most_recent_purchases_range, avg(avg_sales_lag3) / avg(avg_purchases_lag3) AS sales_per_purchase
+FROM merchants WHERE abs(avg_purchases_lag3) < 'infinity'::DOUBLE GROUP BY most_recent_purchases_range"""
+
 AMOUNT_EXTENT_SQL = """
 SELECT count(purchase_amount) AS count, min(purchase_amount) AS min, max(purchase_amount) AS max
 FROM purchases"""

@@ -23,6 +23,7 @@ CASES = [
     ("merchants_per_purchase_city", jobs.merchants_per_purchase_city,
      profile.MERCHANTS_PER_PURCHASE_CITY_SQL),
     ("distinct_categories", jobs.distinct_categories, profile.DISTINCT_CATEGORIES_SQL),
+    ("sales_per_purchase_band", jobs.sales_per_purchase_band, profile.SALES_PER_PURCHASE_BAND_SQL),
     ("amount_extent", jobs.amount_extent, profile.AMOUNT_EXTENT_SQL),
     ("unregistered_merchant_ids", jobs.unregistered_merchant_ids,
      merchants.UNREGISTERED_MERCHANT_IDS_SQL),
