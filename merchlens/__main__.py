@@ -24,7 +24,11 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("command", choices=["report", "profile", "quarantine", "load"])
     parser.add_argument("data_dir", help="folder with purchases, new_purchases and merchants")
     parser.add_argument("out_dir", help="folder to write into")
+    parser.add_argument("--merchants-csv", metavar="PATH",
+                        help="report only: a headed CSV registry to use instead of merchants.parquet")
     args = parser.parse_args(argv)
+    if args.merchants_csv and args.command != "report":
+        parser.error("--merchants-csv applies to report only")
 
     from merchlens.plans import jobs
     from merchlens.sources import write_csv
@@ -33,7 +37,8 @@ def main(argv: list[str] | None = None) -> int:
     spark = existing or SparkSession.builder.appName(f"merchlens-{args.command}").getOrCreate()
     try:
         if args.command == "report":
-            for row in jobs.batch_report_run(spark, args.data_dir, args.out_dir).collect():
+            for row in jobs.batch_report_run(spark, args.data_dir, args.out_dir,
+                                             args.merchants_csv).collect():
                 print(f"{row['result']}\t{row['rows']}")
         elif args.command == "profile":
             write_csv(jobs.profile_raw_tables(spark, args.data_dir),

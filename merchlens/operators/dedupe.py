@@ -18,10 +18,10 @@ def keep_best_per_key(df: DataFrame, key: str, preference: list[Column],
     column in table order), each ascending with NULL last, so the survivor is
     deterministic and running the operator on its own output changes nothing.
 
-    The choice is a ``min`` over a struct of (preference..., row), grouped by
-    key. It is a hash aggregate with map-side partial aggregation, so exact
-    repeats and hot keys are combined before the shuffle and no key's rows are
-    ever sorted or held together in one task.
+    The choice is a ``min`` over a struct of (preference..., tie_break...),
+    grouped by key, and the record is read back from the winning struct, so no
+    column travels twice. Spark sorts each task's rows by key for it and keeps
+    one row per key before the shuffle, so a hot key never gathers in one task.
     """
     columns = df.columns
     if tie_break is None:
@@ -29,12 +29,12 @@ def keep_best_per_key(df: DataFrame, key: str, preference: list[Column],
     order: list[Column] = []
     for p in preference:
         order.extend(_nulls_last(p))
-    for c in tie_break:
-        order.extend(_nulls_last(F.col(c)))
     fields = [o.alias(f"_o{i}") for i, o in enumerate(order)]
-    best = F.min(F.struct(*fields, F.struct(*[F.col(c) for c in columns]).alias("_row")))
-    return (df.groupBy(key).agg(best.alias("_best"))
-            .select([F.col("_best._row")[c].alias(c) for c in columns]))
+    for c in tie_break:
+        fields += [F.col(c).isNull().alias(f"_no_{c}"), F.col(c)]
+    fields += [F.col(c) for c in columns if c != key and c not in tie_break]
+    return (df.groupBy(key).agg(F.min(F.struct(*fields)).alias("_best"))
+            .select([F.col(c) if c == key else F.col("_best")[c].alias(c) for c in columns]))
 
 
 def count_copies(df: DataFrame, copies: str = "copies") -> DataFrame:

@@ -33,7 +33,8 @@ def sessionize(df: DataFrame, key: str, ts: str, gap_seconds: int,
                .withColumn("_prev", F.coalesce(F.lag(ts).over(in_bucket), F.col("_prev_bucket_max")))
                .withColumn("_starts", F.col("_prev").isNull()
                            | (wall_clock_seconds(t) - wall_clock_seconds(F.col("_prev")) > gap_seconds)))
-    running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # By range, so rows with equal times see the same start whatever their order.
+    running = in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     flagged = flagged.withColumn("_start_so_far", F.max(F.when(F.col("_starts"), t)).over(running))
 
     last_start = flagged.groupBy(key, "_bucket").agg(

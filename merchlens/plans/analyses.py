@@ -40,27 +40,35 @@ def per_merchant(facts: DataFrame, keys: list[str | F.Column], registry: DataFra
     return attach_registry(agg, registry, columns)
 
 
-def top_merchants_by_month_city(facts: DataFrame, registry: DataFrame, k: int = 5) -> DataFrame:
-    """Top ``k`` merchant names by purchase total per month and purchase city, ties kept.
+def _merchant(by_id: bool) -> list[str]:
+    """The columns that tell merchants apart: the name alone, or the id with its name."""
+    return ["merchant_id", "merchant_name"] if by_id else ["merchant_name"]
 
-    Merchants are told apart by name, so ids that share a name merge. Ties
-    share a dense rank, so more than ``k`` can appear.
+
+def top_merchants_by_month_city(facts: DataFrame, registry: DataFrame, k: int = 5,
+                                by_id: bool = False) -> DataFrame:
+    """Top ``k`` merchants by purchase total per month and purchase city, ties kept.
+
+    Merchants are told apart by name, so ids that share a name merge; with
+    ``by_id`` each id is a merchant of its own, and the id is a column before
+    the name. Ties share a dense rank, so more than ``k`` can appear.
     """
     per_id = per_merchant(facts, [month_index("purchase_date").alias("_month"), "city_id"],
                           registry, ["merchant_name"])
-    agg = (per_id.groupBy("_month", "city_id", "merchant_name")
+    agg = (per_id.groupBy("_month", "city_id", *_merchant(by_id))
            .agg(F.sum("_c").alias("_cents"), F.sum("_t").alias("no_of_sales")))
     top = top_k_dense(agg, ["_month", "city_id"], "_cents", k)
-    return top.select(month_label_of_index("_month").alias("month"), "city_id", "merchant_name",
+    return top.select(month_label_of_index("_month").alias("month"), "city_id", *_merchant(by_id),
                       cents_to_money("_cents").alias("purchase_total"), "no_of_sales")
 
 
-def avg_ticket_by_merchant_state(facts: DataFrame, registry: DataFrame) -> DataFrame:
-    """Mean purchase amount per merchant name and purchase state, no minimum count."""
+def avg_ticket_by_merchant_state(facts: DataFrame, registry: DataFrame,
+                                 by_id: bool = False) -> DataFrame:
+    """Mean purchase amount per merchant name (or id) and purchase state, no minimum count."""
     per_id = per_merchant(facts, ["state_id"], registry, ["merchant_name"])
-    return (per_id.groupBy("merchant_name", "state_id")
+    return (per_id.groupBy(*_merchant(by_id), "state_id")
             .agg(F.sum("_c").alias("_cents"), F.sum("_n").alias("_n"))
-            .select("merchant_name", "state_id",
+            .select(*_merchant(by_id), "state_id",
                     mean_money("_cents", "_n").alias("average_amount")))
 
 
@@ -78,10 +86,10 @@ def peak_hours_by_category(facts: DataFrame, k: int = 3) -> DataFrame:
     return top.select("category", hour_label("hour").alias("hour"))
 
 
-def merchant_popularity(facts: DataFrame, registry: DataFrame) -> DataFrame:
-    """Purchases per merchant name and the merchant's own city; no cut-off."""
+def merchant_popularity(facts: DataFrame, registry: DataFrame, by_id: bool = False) -> DataFrame:
+    """Purchases per merchant name (or id) and the merchant's own city; no cut-off."""
     per_id = per_merchant(facts, [], registry, ["merchant_name", "merchant_city_id"])
-    return (per_id.groupBy("merchant_name", "merchant_city_id")
+    return (per_id.groupBy(*_merchant(by_id), "merchant_city_id")
             .agg(F.sum("_t").alias("total_transactions")))
 
 

@@ -164,7 +164,7 @@ def export_peak_hours_csv(spark: SparkSession, facts: DataFrame, out_dir: str) -
     """Write the peak hours as ``<out_dir>/question_3/`` and read them back typed."""
     path = os.path.join(out_dir, "question_3")
     write_csv(analyses.peak_hours_by_category(facts), path)
-    return read_csv(spark, path, PEAK_HOURS_SCHEMA)
+    return read_csv(spark, path, PEAK_HOURS_SCHEMA, multi_line=False)
 
 
 # DuckDB statement of the exported rows: the peak hours themselves.

@@ -31,6 +31,7 @@ from merchlens.sources.readers import (
     PURCHASES,
     files_digest,
     read_merchants,
+    read_merchants_csv,
     read_purchases,
     table_path,
 )
@@ -433,11 +434,16 @@ def append_new_purchases(spark: SparkSession, data_dir: str,
 
 # Batch run and exports -------------------------------------------------------------
 
-def batch_report_run(spark: SparkSession, data_dir: str,
-                     out_dir: str | None = None) -> DataFrame:
-    """Run every business analysis into headed CSV folders; return rows per result."""
+def batch_report_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                     merchants_csv: str | None = None) -> DataFrame:
+    """Run every business analysis into headed CSV folders; return rows per result.
+
+    ``merchants_csv`` names a registry delivered as headed CSV, which then
+    replaces the data folder's Parquet registry.
+    """
     out = out_dir or fresh_folder(spark, "report")
-    return batch.run_report(spark, purchases(spark, data_dir), merchants(spark, data_dir), out)
+    records = read_merchants_csv(spark, merchants_csv) if merchants_csv else merchants(spark, data_dir)
+    return batch.run_report(spark, purchases(spark, data_dir), records, out)
 
 
 def export_peak_hours_csv(spark: SparkSession, data_dir: str,

@@ -18,7 +18,7 @@ from merchlens.functions.calendar import (
     with_parsed_time,
 )
 from merchlens.functions.money import cents, cents_to_money, mean_money, percent
-from merchlens.functions.risk import INSTALLMENTS_ERROR_CODE, profit_of_cents
+from merchlens.functions.risk import INSTALLMENTS_ERROR_CODE, profit_factor_exact
 from merchlens.operators.ranking import global_row_number, top_k_dense
 from merchlens.operators.setops import key_difference, unmatched_rows
 from merchlens.plans.installments import PROFIT_SQL
@@ -64,8 +64,7 @@ def merchant_name_conflicts(merchants: DataFrame) -> DataFrame:
 def per_merchant_installments(purchases: DataFrame) -> DataFrame:
     """Per (merchant_id, installments): rows, exact cents, non-NULL amounts, time span.
 
-    The first aggregation of every per-merchant trade and profit figure; the
-    profit model is then applied once per installment count, not per sale.
+    The first aggregation of every per-merchant trade and profit figure.
     """
     return (with_parsed_time(purchases).groupBy("merchant_id", "installments")
             .agg(_rows().alias("_t"), F.sum(cents("purchase_amount")).alias("_c"),
@@ -73,20 +72,32 @@ def per_merchant_installments(purchases: DataFrame) -> DataFrame:
                  F.min("_ts").alias("_first"), F.max("_ts").alias("_last")))
 
 
-def _profit_if_valid(c: str = "_c", n: str = "installments") -> Column:
-    valid = F.col(n).isNotNull() & (F.col(n) != F.lit(INSTALLMENTS_ERROR_CODE))
-    return F.when(valid, profit_of_cents(c, n))
+def with_profit(per_n: DataFrame) -> DataFrame:
+    """Per-count rows with the exact expected profit ``_profit`` of their cents ``_c``.
+
+    The exact model is evaluated once for each usual installment count and the
+    factors are joined; only rows with other counts evaluate it themselves. The
+    profit is NULL for a NULL count and the error code.
+    """
+    usual = (per_n.sparkSession.range(-1, 49).select(F.col("id").cast("int").alias("installments"))
+             .withColumn("_factor", profit_factor_exact("installments")))
+    n = F.col("installments")
+    valid = n.isNotNull() & (n != F.lit(INSTALLMENTS_ERROR_CODE))
+    factor = F.coalesce("_factor", profit_factor_exact(n))
+    return (per_n.join(F.broadcast(usual), "installments", "left")
+            .withColumn("_profit", F.when(valid, F.col("_c").cast("decimal(20,0)") * factor / F.lit(100)))
+            .drop("_factor"))
 
 
 def _per_merchant_trade(purchases: DataFrame) -> DataFrame:
     """One row per merchant id with trade, ticket, installment use, profit and span."""
-    per_n = per_merchant_installments(purchases)
+    per_n = with_profit(per_merchant_installments(purchases))
     return (per_n.groupBy("merchant_id")
             .agg(F.sum("_t").alias("transactions"), F.sum("_c").alias("_c"),
                  F.sum("_n").alias("_n"),
                  F.sum(F.when(F.col("installments").between(2, 12), F.col("_t"))
                        .otherwise(F.lit(0))).alias("installment_rows"),
-                 F.sum(_profit_if_valid()).alias("_profit"),
+                 F.sum("_profit").alias("_profit"),
                  F.min("_first").alias("first_purchase"),
                  F.max("_last").alias("last_purchase")))
 
@@ -188,10 +199,10 @@ def expected_profit_by_merchant(facts: DataFrame) -> DataFrame:
     n = F.col("installments")
     valid = facts.where(F.col("merchant_id").isNotNull() & n.isNotNull()
                            & (n != F.lit(INSTALLMENTS_ERROR_CODE)))
-    per_n = per_merchant_installments(valid)
+    per_n = with_profit(per_merchant_installments(valid))
     agg = (per_n.groupBy("merchant_id")
            .agg(F.sum("_t").alias("transactions"), F.sum("_c").alias("_c"),
-                F.sum(_profit_if_valid()).alias("_p")))
+                F.sum("_profit").alias("_p")))
     revenue = F.col("_c").cast("decimal(20,0)") / F.lit(100)
     return agg.select(
         "merchant_id", "transactions", _money("_c").alias("revenue"),

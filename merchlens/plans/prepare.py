@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,12 +23,13 @@ ENRICHED_COLUMNS = (PURCHASE_COLUMNS
                     + [alias for _, alias in CARRIED_MERCHANT_COLUMNS])
 
 
-def load_purchases(purchases: DataFrame) -> DataFrame:
+def load_purchases(purchases: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Raw purchases with ``purchase_date`` as wall-clock time and calendar columns.
 
     Every row stays, repeats included; an unparseable time becomes NULL.
+    ``extra`` names further purchase columns to keep.
     """
-    return with_calendar_columns(purchases.select(PURCHASE_COLUMNS), "purchase_date")
+    return with_calendar_columns(purchases.select(*PURCHASE_COLUMNS, *extra), "purchase_date")
 
 
 def dedupe_merchants(merchants: DataFrame) -> DataFrame:
@@ -39,8 +42,8 @@ def dedupe_merchants(merchants: DataFrame) -> DataFrame:
     others = [c for c in MERCHANT_COLUMNS if c not in ("merchant_id", "merchant_name")]
     return keep_best_per_key(
         merchants.select(MERCHANT_COLUMNS), "merchant_id",
-        preference=[sales_range_rank("most_recent_sales_range"), F.col("merchant_name")],
-        tie_break=others,
+        preference=[sales_range_rank("most_recent_sales_range")],
+        tie_break=["merchant_name", *others],
     )
 
 
@@ -50,10 +53,10 @@ def merchant_attributes(deduped: DataFrame) -> DataFrame:
                           *[F.col(src).alias(dst) for src, dst in CARRIED_MERCHANT_COLUMNS])
 
 
-def prepared_facts(purchases: DataFrame) -> DataFrame:
+def prepared_facts(purchases: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Purchases as every analysis sees them before the registry: parsed time, calendar
     columns, and a NULL category filled with ``Unknown category``."""
-    return load_purchases(purchases).withColumn(
+    return load_purchases(purchases, extra).withColumn(
         "category", F.coalesce(F.col("category"), F.lit(UNKNOWN_CATEGORY)))
 
 
@@ -92,14 +95,16 @@ def sales_band_ranks(merchants: DataFrame) -> DataFrame:
                             sales_range_rank("most_recent_sales_range").alias("sales_rank"))
 
 
-def enrich_transactions(purchases: DataFrame, merchants: DataFrame) -> DataFrame:
+def enrich_transactions(purchases: DataFrame, merchants: DataFrame,
+                        extra: Sequence[str] = ()) -> DataFrame:
     """Every purchase with its deduplicated merchant record, row by row.
 
     A left join on the exact ``merchant_id`` keeps each purchase once; a NULL
     id matches nothing. A missing or NULL merchant name falls back to the id
     and a NULL category becomes ``Unknown category``. The purchase keeps its own
     category and subsector codes; the registry's city and state are carried
-    as ``merchant_city_id`` and ``merchant_state_id``.
+    as ``merchant_city_id`` and ``merchant_state_id``. ``extra`` names further
+    purchase columns to carry, after all others.
 
     The join is left to Spark: it broadcasts the registry when its measured
     size is under the broadcast threshold and otherwise sort-merges, with
@@ -107,8 +112,8 @@ def enrich_transactions(purchases: DataFrame, merchants: DataFrame) -> DataFrame
     analyses do not use this row-level join: they aggregate first and attach
     the registry to the aggregates (``attach_registry``).
     """
-    joined = attach_registry(prepared_facts(purchases), registry_attributes(merchants))
-    return joined.select(*ENRICHED_COLUMNS)
+    joined = attach_registry(prepared_facts(purchases, extra), registry_attributes(merchants))
+    return joined.select(*ENRICHED_COLUMNS, *extra)
 
 
 # DuckDB statements of the same preparation, used to check the plans above.

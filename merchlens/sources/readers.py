@@ -3,18 +3,19 @@
 Each reader checks the stored schema against the declared one before any job
 runs, names every missing column in its error, and then reads with the declared
 schema so that types never depend on inference. Extra stored columns are left
-out of the result.
+out of the result unless the caller names them.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from merchlens.sources.checks import require_columns
+from merchlens.sources.checks import MissingColumnsError, require_columns
 from merchlens.sources.schemas import MERCHANTS_SCHEMA, PURCHASES_SCHEMA
 from merchlens.sources.sinks import read_csv
 
@@ -50,13 +51,21 @@ def files_digest(spark: SparkSession, path: str) -> str:
     return "-".join(f"{(x or 0) & (2**64 - 1):x}" for x in found)
 
 
-def read_parquet_declared(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
+def read_parquet_declared(spark: SparkSession, path: str, declared: StructType,
+                          extra: Sequence[str] = ()) -> DataFrame:
     """Read Parquet with ``declared`` as its schema after checking the stored schema.
 
     The check infers the stored schema (a small job that reads footers) and
     names every missing column. It runs once per table version and
-    application; later reads of the same unchanged path skip it.
+    application; later reads of the same unchanged path skip it. ``extra``
+    columns follow the declared ones, with their stored types.
     """
+    if extra:
+        stored = spark.read.parquet(path).schema
+        missing = [c for c in extra if c not in stored.fieldNames()]
+        if missing:
+            raise MissingColumnsError(f"{path} lacks requested column(s): {', '.join(missing)}")
+        declared = StructType(declared.fields + [stored[c] for c in extra])
     key = (spark.sparkContext.applicationId, *_identity(spark, path), declared.json())
     if key not in _CHECKED:
         require_columns(spark.read.parquet(path).schema, declared, path)
@@ -64,9 +73,9 @@ def read_parquet_declared(spark: SparkSession, path: str, declared: StructType)
     return spark.read.schema(declared).parquet(path)
 
 
-def read_purchases(spark: SparkSession, path: str) -> DataFrame:
-    """Raw purchases (Parquet file or folder) with the declared schema."""
-    return read_parquet_declared(spark, path, PURCHASES_SCHEMA)
+def read_purchases(spark: SparkSession, path: str, extra: Sequence[str] = ()) -> DataFrame:
+    """Raw purchases (Parquet file or folder) with the declared schema, then ``extra`` columns."""
+    return read_parquet_declared(spark, path, PURCHASES_SCHEMA, extra)
 
 
 def read_merchants(spark: SparkSession, path: str) -> DataFrame:
@@ -74,13 +83,15 @@ def read_merchants(spark: SparkSession, path: str) -> DataFrame:
     return read_parquet_declared(spark, path, MERCHANTS_SCHEMA)
 
 
-def read_merchants_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_merchants_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Merchant registry delivered as a headed CSV folder, read with the declared schema.
 
     Unquoted empty fields are NULL, quoted empty fields are empty text, white
-    space around values is kept, and ``Infinity`` parses as a double.
+    space around values is kept, and ``Infinity`` parses as a double. Turn
+    ``multi_line`` off for one large file whose names hold no line breaks, so
+    that many tasks read it.
     """
-    return read_csv(spark, path, MERCHANTS_SCHEMA)
+    return read_csv(spark, path, MERCHANTS_SCHEMA, multi_line)
 
 
 def read_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:

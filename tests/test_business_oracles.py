@@ -6,8 +6,11 @@ import os
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from merchlens.plans import analyses, installments, jobs, prepare
+from merchlens.sources import read_purchases
+from merchlens.sources.checks import MissingColumnsError
 from tests.oracle import assert_same_rows, duck_rows
 
 CASES = [
@@ -40,6 +43,45 @@ def test_matches_duckdb(spark, data_root, folder, name, job, sql):
     assert_same_rows(job(spark, data_dir), data_dir, sql)
 
 
+BY_ID = [
+    (analyses.top_merchants_by_month_city, """
+        SELECT month, city_id, merchant_id, merchant_name, cents / 100.0 AS purchase_total, no_of_sales
+        FROM (SELECT *, dense_rank() OVER (PARTITION BY month, city_id ORDER BY cents DESC NULLS LAST) AS place
+              FROM (SELECT month, city_id, merchant_id, merchant_name, count(*) AS no_of_sales,
+                           sum(CAST(round(purchase_amount * 100) AS BIGINT)) AS cents
+                    FROM enriched GROUP BY ALL))
+        WHERE place <= 5"""),
+    (analyses.avg_ticket_by_merchant_state, """
+        SELECT merchant_id, merchant_name, state_id,
+               round(sum(CAST(round(purchase_amount * 100) AS BIGINT)) / count(purchase_amount)) / 100.0
+                 AS average_amount
+        FROM enriched GROUP BY merchant_id, merchant_name, state_id"""),
+    (analyses.merchant_popularity, """
+        SELECT merchant_id, merchant_name, merchant_city_id, count(*) AS total_transactions
+        FROM enriched GROUP BY ALL"""),
+]
+
+
+@pytest.mark.parametrize("analysis,sql", BY_ID, ids=[c[0].__name__ for c in BY_ID])
+def test_merchants_told_apart_by_id(spark, data_root, analysis, sql):
+    data_dir = os.path.join(data_root, "sf0.01")
+    got = analysis(jobs.facts(spark, data_dir), jobs.registry(spark, data_dir), by_id=True)
+    assert_same_rows(got, data_dir, f"WITH enriched AS ({prepare.ENRICHED_SQL}) {sql}")
+
+
+def test_extra_purchase_columns_are_carried(spark, data_root, scratch):
+    data_dir = os.path.join(data_root, "sf0.001")
+    path = os.path.join(scratch, "purchases")
+    jobs.purchases(spark, data_dir).withColumn("channel", F.length("merchant_id")).write.parquet(path)
+    assert "channel" not in read_purchases(spark, path).columns
+    wide = prepare.enrich_transactions(read_purchases(spark, path, extra=["channel"]),
+                                       jobs.merchants(spark, data_dir), extra=["channel"])
+    assert wide.columns == [*prepare.ENRICHED_COLUMNS, "channel"]
+    assert wide.where(~F.col("channel").eqNullSafe(F.length("merchant_id"))).isEmpty()
+    assert wide.count() == jobs.purchases(spark, data_dir).count()
+    with pytest.raises(MissingColumnsError, match="shop"):
+        read_purchases(spark, path, extra=["shop"])
+
 
 def test_category_share_by_state(spark, data_root):
     for folder in ("sf0.01", "odd"):

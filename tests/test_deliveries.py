@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import pytest
 
-from merchlens.plans import analyses, deliveries, jobs
+from merchlens.plans import analyses, batch, deliveries, jobs
 from merchlens.sources import delivery, table_path
 from merchlens.sources.readers import files_digest
 from merchlens.sources.sinks import read_csv, write_csv
@@ -93,16 +94,25 @@ def test_quarantine_splits_every_row_once(spark, data_root, scratch):
     assert rejected.count() == expected[0][0]
 
 
-def test_batch_run_writes_every_result(spark, data_root, scratch):
+@pytest.mark.parametrize("registry_as_csv", [False, True])
+def test_batch_run_writes_every_result(spark, data_root, scratch, registry_as_csv):
     data_dir = os.path.join(data_root, "sf0.001")
+    delivered = os.path.join(scratch, "delivered") if registry_as_csv else None
+    if delivered:
+        write_csv(jobs.merchants(spark, data_dir), delivered)
     stale = os.path.join(scratch, "question_3")
     os.makedirs(stale)
     with open(os.path.join(stale, "old.csv"), "w") as f:
         f.write("category,hour\nstale,9900\n")
-    out = {r["result"]: r["rows"] for r in jobs.batch_report_run(spark, data_dir, scratch).collect()}
+    out = {r["result"]: r["rows"] for r in jobs.batch_report_run(
+        spark, data_dir, scratch, delivered).collect()}
     assert len(out) == 12
+    facts, registry = jobs.facts(spark, data_dir), jobs.registry(spark, data_dir)
     for name, rows in out.items():
-        assert spark.read.option("header", True).csv(os.path.join(scratch, name)).count() == rows
+        direct = batch.report_result(facts, registry, name)
+        written = read_csv(spark, os.path.join(scratch, name), direct.schema)
+        assert Counter(map(tuple, written.collect())) == Counter(map(tuple, direct.collect())), name
+        assert written.count() == rows > 0
     assert not os.path.exists(os.path.join(stale, "old.csv"))
 
 
@@ -117,7 +127,7 @@ def test_peak_hours_survive_csv(spark, data_root, scratch):
 def test_csv_round_trip_keeps_odd_text(spark, scratch):
     # Made-up rows: blank and white-space text, quotes, commas, NULLs, infinity.
     rows = [("0000", "", 1.5), (None, "  padded\t", float("inf")), ('say "hi", ok', None, None),
-            ("ünïcödé 名前", "x,y", -0.0)]
+            ("ünïcödé 名前", "x,y", -0.0), ("two\nlines", "\n", 0.1)]
     df = spark.createDataFrame(rows, "a string, b string, c double")
     path = os.path.join(scratch, "t")
     write_csv(df, path)

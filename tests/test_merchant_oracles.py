@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from fractions import Fraction
 
 import pytest
 
@@ -52,3 +53,16 @@ CASES = [
 def test_matches_duckdb(spark, data_root, folder, name, job, sql):
     data_dir = os.path.join(data_root, folder)
     assert_same_rows(job(spark, data_dir), data_dir, sql)
+
+
+def test_profit_of_usual_and_unusual_installment_counts(spark):
+    # Made-up rows: 48 and fewer are looked up, 60 is worked out, 999 and NULL are not sales on credit.
+    rows = [(n, 10_000_000) for n in (-3, 0, 1, 2, 12, 48, 60, 999, None)]
+    per_n = spark.createDataFrame(rows, "installments int, _c long")
+    for n, cents, profit in merchants.with_profit(per_n).select("installments", "_c", "_profit").collect():
+        if n in (999, None):
+            assert profit is None
+            continue
+        q = 1 - (1 - Fraction("0.229")) ** n
+        factor = Fraction(1, 4) if n <= 1 else Fraction(1, 4) - q * (1 - Fraction(n // 2, n))
+        assert abs(Fraction(profit) - factor * cents / 100) < Fraction(1, 10**6)

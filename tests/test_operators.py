@@ -53,3 +53,14 @@ def test_sessions_cross_bucket_edges(spark):
     starts = sorted({r["session_start"] for r in
                      sessionize(df, "merchant_id", "ts", 30 * 60).where("merchant_id = 'm'").collect()})
     assert starts == [base, base + dt.timedelta(minutes=200), base + dt.timedelta(minutes=300)]
+
+
+def test_equal_times_share_a_session(spark):
+    # Made-up times: many sales in the same second, where a session starts.
+    import datetime as dt
+    first = dt.datetime(2018, 3, 1, 9, 0, 0)
+    second = first + dt.timedelta(minutes=31)
+    rows = [("m", t, i) for i in range(40) for t in (first, second)]
+    df = spark.createDataFrame(rows, "merchant_id string, ts timestamp_ntz, i int").repartition(7, "i")
+    got = sessionize(df, "merchant_id", "ts", 30 * 60, bucket_seconds=7200)
+    assert {(r["ts"], r["session_start"]) for r in got.collect()} == {(first, first), (second, second)}

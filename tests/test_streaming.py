@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from merchlens.plans.prepare import loaded_purchases_sql
 from merchlens.sources import read_purchases, table_path
 from merchlens.streaming import feeds
 from merchlens.streaming import jobs as stream_jobs
@@ -103,9 +104,17 @@ def test_resumed_streams_lose_and_repeat_nothing(spark, data_root, scratch):
     assert spark.read.parquet(os.path.join(out, "enriched")).count() == everything.count()
 
 
-def test_watermarked_daily_revenue_counts_timely_rows(spark, data_root, scratch):
-    data_dir = os.path.join(data_root, "sf0.01")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_watermarked_daily_revenue_of_final_days(spark, data_root, scratch, folder):
+    """One file arrives at once, so no row is late: every day that ended two days
+    before the newest time is final and complete, and no other day is written."""
+    data_dir = os.path.join(data_root, folder)
     daily = stream_jobs.stream_city_daily_revenue_watermarked(spark, data_dir, scratch)
-    raw = read_purchases(spark, table_path(data_dir, "new_purchases"))
-    assert 0 < daily.agg(F.sum("transactions")).first()[0] <= raw.count()
-    assert daily.groupBy("city_id", "day").count().where("count > 1").count() == 0
+    assert daily.count() > 0
+    assert_same_rows(daily, data_dir, f"""
+        WITH timed AS (SELECT * FROM ({loaded_purchases_sql("new_purchases")})
+                       WHERE purchase_date IS NOT NULL)
+        SELECT city_id, CAST(purchase_date AS DATE) AS day, count(*) AS transactions,
+               sum(CAST(round(purchase_amount * 100) AS BIGINT)) / 100.0 AS revenue
+        FROM timed GROUP BY 1, 2
+        HAVING CAST(day AS TIMESTAMP) + INTERVAL 3 DAY <= (SELECT max(purchase_date) FROM timed)""")
