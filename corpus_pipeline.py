@@ -21,13 +21,17 @@ def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def one_of_equal_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of those that are equal but for the case of A-Z."""
-    return without_ids(docs, exact_dedup.exact_copies(docs).where(~F.col("kept")))
+    return exact_dedup.without_copies(docs)
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates."""
+    """Keeps the document with the smallest id of each group of near duplicates.
+
+    An id that several texts share goes only if all of them are near duplicates.
+    """
     groups = simhash.near_duplicates(docs, shingle=3, max_bits=2)
-    return without_ids(docs, groups.where(F.col("doc_id") != F.col("component_id")))
+    copies = groups.groupBy("doc_id").agg(F.bool_and(F.col("doc_id") != F.col("component_id")).alias("all"))
+    return without_ids(docs, copies.where("all"))
 
 
 def secrets_removed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

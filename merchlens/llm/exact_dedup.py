@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from merchlens.llm.common import ascii_lower, saved
+from merchlens.llm.common import ascii_lower, saved, without_ids
 
 
 def exact_copies(docs: DataFrame, keep: Callable[[Column], Column] = F.min,
@@ -49,3 +49,18 @@ def exact_copies(docs: DataFrame, keep: Callable[[Column], Column] = F.min,
         found = rows.drop("body").join(alone, "hash").unionByName(by_text.drop("body"))
     return found.select("doc_id", "keep_id", "group_size",
                         F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
+
+
+def without_copies(docs: DataFrame) -> DataFrame:
+    """One whole row of ``docs`` per text: the one with the smallest id.
+
+    Where ids are unique, the copies are left out by id. Where rows repeat an
+    id or lack one, an id doesn't name a row; then the rows themselves are
+    grouped by text, and a row without an id stays only if no copy has one.
+    """
+    unclear = docs.groupBy("doc_id").count().where((F.col("count") > 1) | F.col("doc_id").isNull())
+    if unclear.isEmpty():
+        return without_ids(docs, exact_copies(docs).where(~F.col("kept")))
+    first = F.min_by(F.struct(*docs.columns), F.struct(F.col("doc_id").isNull(), "doc_id", "text"))
+    return docs.groupBy(ascii_lower(F.coalesce("text", F.lit(""))).alias("body")).agg(
+        first.alias("row")).select("row.*")
