@@ -14,7 +14,11 @@ from pyspark.sql import functions as F
 UNKNOWN = "und"
 _MAYBE_LETTER = re.compile(r"[^\W\d_]")
 _LENGTHS = (2, 3, 4)
-#: A-Z to a-z; digits, white space and ASCII punctuation to one space; other bytes stay.
+#: Lengths in bytes at which the bound of accepted texts is set: short texts vary more.
+_SIZES = (4, 8, 16, 32, 64, 128, 256, 512, 1024)
+#: Share of a language's subwords that is taken to be new in any text.
+_NEW = 0.1
+#: A-Z to a-z; digits, white space and ASCII punctuation to spaces; other bytes stay.
 _FOLD = np.array([b if b >= 128 or chr(b).islower() else ord(chr(b).lower()) if chr(b).isupper() else 32
                   for b in range(256)], np.uint32)
 
@@ -24,8 +28,9 @@ def has_letter(text: str) -> bool:
 
 
 def subwords(data: bytes, buckets: int) -> np.ndarray:
-    """Bucket of every run of 2 to 4 bytes of a UTF-8 text, words marked by spaces."""
+    """Bucket of every run of 2 to 4 bytes of a UTF-8 text, with one space between words."""
     folded = _FOLD[np.frombuffer(b" " + data + b" ", np.uint8)]
+    folded = folded[np.append(True, (folded[1:] != 32) | (folded[:-1] != 32))]
     found, key = [], folded
     for length in _LENGTHS:
         key = key[:-1] * np.uint32(257) + folded[length - 1:]
@@ -36,32 +41,39 @@ def subwords(data: bytes, buckets: int) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """``scores`` holds each bucket's embedding times the softmax weights.
+    """``table`` holds each bucket's embedding, and last how familiar the bucket is.
 
-    The softmax layer is linear, so averaging these rows gives the same scores
-    as averaging embeddings first.
+    With few languages, the embeddings are stored times the softmax weights:
+    that layer is linear, so averaging the products gives the same scores.
+    ``bounds`` has the least familiarity of an accepted text per length of ``_SIZES``.
     """
 
     languages: list[str]
-    scores: np.ndarray
+    table: np.ndarray
+    weights: np.ndarray
     bias: np.ndarray
     temperature: float = 1.0
-    least_score: float = 0.0
+    bounds: np.ndarray | None = None
 
-    def margins(self, text: str) -> np.ndarray:
-        """Scores per language, averaged over all subwords of the whole text."""
-        data, step, total, n = text.encode(), 1 << 18, np.zeros(len(self.languages)), 0
+    def read(self, text: str) -> tuple[np.ndarray, float]:
+        """Scores per language and familiarity, averaged over all subwords of the whole text."""
+        data, step, total, n = text.encode(), 1 << 18, np.zeros(self.table.shape[1]), 0
         for i in range(0, len(data), step):  # parts overlap, so that no subword is lost
-            found = subwords(data[i:i + step + _LENGTHS[-1] - 1], len(self.scores))
-            total += np.ones(len(found), np.float32) @ self.scores.take(found, 0)
+            found = subwords(data[i:i + step + _LENGTHS[-1] - 1], len(self.table))
+            total += np.ones(len(found), np.float32) @ self.table.take(found, 0)
             n += len(found)
-        return total / max(n, 1) + self.bias
+        total /= max(n, 1)
+        return total[:-1] @ self.weights + self.bias, float(total[-1])
 
-    def predict(self, text: str | None) -> tuple[str, float]:
+    def predict(self, text: str | None) -> tuple[str, float, bool]:
+        """Language, its probability, and whether the text is in any learned language."""
         if not text or not has_letter(text):
-            return UNKNOWN, 0.0
-        p = softmax(self.margins(text) / self.temperature)
-        return self.languages[int(p.argmax())], float(p.max())
+            return UNKNOWN, 0.0, False
+        margins, familiar = self.read(text)
+        p = softmax(margins / self.temperature)
+        size = max(0, int(np.searchsorted(_SIZES, len(text.encode()), "right")) - 1)
+        return (self.languages[int(p.argmax())], float(p.max()),
+                self.bounds is None or familiar >= self.bounds[size])
 
 
 def softmax(x: np.ndarray) -> np.ndarray:
@@ -69,14 +81,68 @@ def softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum()
 
 
+def familiarity(data: list[bytes], target: np.ndarray, buckets: int, false_rejections: float,
+                rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """How familiar each bucket is, and the least familiarity of accepted texts per length.
+
+    A bucket is as familiar as it is frequent in the language that uses it
+    most, so a text in several learned languages is familiar too. For the
+    bounds, every text is read twice: by the frequencies of all other texts, as
+    a new text in a known language, and by those of the other languages only, as
+    a text in a language that was never learned. The bound lies halfway between
+    the two where they are apart. Where they overlap, at most
+    ``false_rejections`` of the texts of any known language fall below it.
+    """
+    def tally(of: np.ndarray) -> np.ndarray:
+        return sum((np.bincount(subwords(data[i], buckets), minlength=buckets) for i in of),
+                   np.zeros(buckets, np.int64))
+
+    def log_share(share: np.ndarray) -> np.ndarray:
+        return np.log((1 - _NEW) * buckets * share + _NEW)
+
+    groups = [np.flatnonzero(target == k) for k in range(target.max() + 1)]
+    most, second, owner = np.zeros(buckets), np.zeros(buckets), np.full(buckets, -1)
+    for k, group in enumerate(groups):
+        counts = tally(group)
+        share = counts / max(counts.sum(), 1)
+        second = np.maximum(second, np.minimum(most, share))
+        owner[share > most] = k
+        most = np.maximum(most, share)
+    lowest, strange = np.full(len(_SIZES), np.inf), [[] for _ in _SIZES]
+    for k, group in enumerate(groups):
+        counts, others = tally(group), np.where(owner == k, second, most)
+        known = [[] for _ in _SIZES]
+        for i in group:
+            whole = tally([i]) if len(group) > 1 else None
+            for at, size in enumerate(_SIZES):
+                start = int(rng.integers(max(1, len(data[i]) - size + 1)))
+                part = data[i][start:start + size]
+                if len(part) < size or not has_letter(part.decode(errors="ignore")):
+                    continue
+                found = subwords(part, buckets)
+                own = np.bincount(found, minlength=buckets) if whole is None else whole
+                share = (counts[found] - own[found]) / max(counts.sum() - own.sum(), 1)
+                known[at].append(log_share(np.maximum(share, others[found])).mean())
+                if len(groups) > 1:
+                    strange[at].append(log_share(others[found]).mean())
+        lowest = np.minimum(lowest, [np.quantile(x, false_rejections) if x else np.inf for x in known])
+    highest = np.array([np.quantile(x, 0.99) if x else np.log(_NEW) for x in strange])
+    bounds = np.where(highest < lowest, (highest + lowest) / 2, lowest)
+    for at in range(len(bounds)):  # no text was that long: as for the length before
+        if np.isinf(bounds[at]):
+            bounds[at] = bounds[at - 1] if at else -np.inf
+    return log_share(most), bounds
+
+
 def train(texts: list[str], languages: list[str], buckets: int = 1 << 16, size: int = 16,
           rounds: int = 4, rate: float = 0.5, false_rejections: float = 0.001,
           seed: int = 0) -> LanguageModel:
     """Fit embeddings and softmax by stochastic gradient descent, then calibrate.
 
     A fifth of the texts is held out. On it, a temperature is chosen that makes
-    scores honest probabilities, and the least score of an accepted text is set
-    so that at most ``false_rejections`` of the right answers fall below it.
+    scores honest probabilities. Which texts are accepted is a matter of their
+    subwords and not of these scores, see ``familiarity``: scores only compare
+    the learned languages, and one of them is the likeliest for any text.
     Half of the steps see a random stretch of a text, so that short texts and
     long ones are judged alike.
     """
@@ -104,22 +170,23 @@ def train(texts: list[str], languages: list[str], buckets: int = 1 << 16, size:
             bias -= 0.1 * pace * error
             # Each embedding moves by its share; scaled up as shares are small.
             embeddings[found] -= pace * np.outer(np.minimum(share * 50, 1), back)
-    model = LanguageModel(names, (embeddings @ weights).astype(np.float32), bias)
+    familiar, bounds = familiarity(data, target, buckets, false_rejections, rng)
+    if len(names) <= size:
+        embeddings, weights = embeddings @ weights, np.eye(len(names), dtype=np.float32)
+    model = LanguageModel(names, np.column_stack([embeddings, familiar]).astype(np.float32), weights, bias,
+                          bounds=bounds)
     # Whole texts and stretches of a few words from them.
     checks = [(x, target[i]) for i in held_out
               for x in (texts[i], texts[i][len(texts[i]) // 2:][:rng.integers(8, 60)]) if has_letter(x)]
-    margins = np.array([model.margins(x) for x, _ in checks]).reshape(-1, len(names))
-    truth = np.array([x for _, x in checks], int)
-    right = margins.argmax(1) == truth if len(margins) else np.zeros(0, bool)
-    if right.any():
+    if checks:
+        margins, truth = np.array([model.read(x)[0] for x, _ in checks]), np.array([x for _, x in checks])
+
         def loss(t: float) -> float:
             p = np.array([softmax(m / t) for m in margins])
             return -np.log(np.maximum(p[np.arange(len(p)), truth], 1e-9)).mean()
 
-        model.temperature = min((0.05, 0.1, 0.2, 0.35, 0.5, 0.7, 1.0, 1.5, 2.0, 4.0), key=loss)
-        best = np.array([softmax(m / model.temperature).max() for m in margins])
-        # Half the lowest quantile: the sample is small, and real texts must not go.
-        model.least_score = 0.5 * float(np.quantile(best[right], false_rejections))
+        if (margins.argmax(1) == truth).any():
+            model.temperature = min((0.05, 0.1, 0.2, 0.35, 0.5, 0.7, 1.0, 1.5, 2.0, 4.0), key=loss)
     return model
 
 
@@ -182,8 +249,7 @@ def identify_languages(docs: DataFrame, learn_from: Column | None = None,
 
 def judge(model: LanguageModel | None, text: str | None) -> tuple[str, float, bool]:
     """Language, score, and whether the text is accepted."""
-    lang, score = model.predict(text) if model else (UNKNOWN, 0.0)
-    return lang, score, bool(model and lang != UNKNOWN and score >= model.least_score)
+    return model.predict(text) if model else (UNKNOWN, 0.0, False)
 
 
 def in_known_languages(docs: DataFrame, per_language: int = 1_000) -> DataFrame:
