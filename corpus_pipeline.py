@@ -8,10 +8,9 @@ the shared folder and reads it back, so a lost executor repeats one stage only.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from merchlens.llm import exact_dedup, language, packing, secret_scan, simhash
-from merchlens.llm.common import saved, without_ids
+from merchlens.llm.common import saved
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -25,13 +24,8 @@ def one_of_equal_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates.
-
-    An id that several texts share goes only if all of them are near duplicates.
-    """
-    groups = simhash.near_duplicates(docs, shingle=3, max_bits=2)
-    copies = groups.groupBy("doc_id").agg(F.bool_and(F.col("doc_id") != F.col("component_id")).alias("all"))
-    return without_ids(docs, copies.where("all"))
+    """Keeps the document with the smallest id of each group of near duplicates."""
+    return simhash.without_near_copies(docs, shingle=3, max_bits=2)
 
 
 def secrets_removed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from merchlens.llm.common import saved
+from merchlens.llm.common import saved, without_ids
 from merchlens.operators.components import components_of_pairs
 
 _UPPER, _LOWER = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz"
@@ -40,16 +40,18 @@ def simhash(text: str, shingle: int = 3) -> int:
     return int(np.packbits(2 * counts > n, bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """doc_id and the SimHash of the whole text as a signed long, for every row."""
+def fingerprints(docs: DataFrame, shingle: int = 3, carried: Column | str = "doc_id") -> DataFrame:
+    """A column of ``docs`` and the SimHash of the whole text as a signed long, for every row."""
+    rows = docs.select(F.col(carried) if isinstance(carried, str) else carried, "text")
+    name = rows.columns[0]
+
     def hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.array([simhash(x or "", shingle) for x in batch["text"].to_pylist()], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found.view(np.int64))],
-                                             ["doc_id", "fingerprint"])
+            found = np.array([simhash(x or "", shingle) for x in batch.column(1).to_pylist()], np.uint64)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))],
+                                             [name, "fingerprint"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(hash_texts, f"doc_id {kind}, fingerprint long")
+    return rows.mapInArrow(hash_texts, rows.select(name).schema.add("fingerprint", "long"))
 
 
 def references(n: int) -> list[int]:
@@ -143,11 +145,31 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> Dat
     zero. Rows without an id follow their fingerprint, and only name no group.
     """
     prints = saved(fingerprints(docs, shingle), "simhash")
-    values = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    groups = components_of_pairs(near_pairs(values, max_bits), "a", "b")
-    placed = values.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
-        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("group"))
+    placed = linked(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), max_bits)
     names = placed.groupBy("group").agg(F.min("first").alias("component_id"))
     named = placed.join(names, "group").select("fingerprint", "component_id")
     return prints.join(named, "fingerprint").select(
         "doc_id", hex_digits(F.col("fingerprint")).alias("fingerprint"), "component_id")
+
+
+def linked(values: DataFrame, max_bits: int) -> DataFrame:
+    """``values``, one row per fingerprint, with the ``group`` that each is linked to."""
+    groups = components_of_pairs(near_pairs(values, max_bits), "a", "b")
+    return values.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+        *values.columns, F.coalesce("component", "fingerprint").alias("group"))
+
+
+def without_near_copies(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
+    """One whole row of ``docs`` per group of near duplicates: the one with the smallest id.
+
+    Where ids are unique, the others are left out by id. Where rows repeat an id
+    or lack one, an id doesn't name a row; then every row carries its fingerprint
+    to its group, and a row without an id stays only if no other there has one.
+    """
+    unclear = docs.groupBy("doc_id").count().where((F.col("count") > 1) | F.col("doc_id").isNull())
+    if unclear.isEmpty():
+        return without_ids(docs, near_duplicates(docs, shingle, max_bits).where("doc_id != component_id"))
+    prints = saved(fingerprints(docs, shingle, F.struct(*docs.columns).alias("row")), "simhash-rows")
+    placed = linked(prints.select("fingerprint").distinct(), max_bits)
+    first = F.min_by("row", F.struct(F.col("row.doc_id").isNull(), "row.doc_id", "row.text"))
+    return prints.join(placed, "fingerprint").groupBy("group").agg(first.alias("row")).select("row.*")

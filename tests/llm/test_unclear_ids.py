@@ -71,7 +71,16 @@ def test_a_shared_id_keeps_its_other_text(spark):
     rows = [(1, "a b c d"), (2, "A B C D"), (2, "something else"), (3, "a  b c d")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     left = corpus_pipeline.one_of_near_duplicates(spark, docs, "")
-    assert {r["text"] for r in left.collect()} == {"a b c d", "A B C D", "something else"}
+    assert sorted(r["text"] for r in left.collect()) == ["a b c d", "something else"]
+
+
+def test_near_copies_without_ids_go(spark):
+    # Made-up rows: a group without any id, and one where a single row has an id.
+    rows = [(None, "a b c d"), (None, "a  b c d"), (None, "a b  c d"), (None, "one two three"),
+            (7, "one  two three"), (None, "one two  three"), (None, "something else")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    left = [tuple(r) for r in corpus_pipeline.one_of_near_duplicates(spark, docs, "").collect()]
+    assert sorted(left, key=str) == [(7, "one  two three"), (None, "a  b c d"), (None, "something else")]
 
 
 def test_pipeline_stages(spark, data_root, scratch, docs):
