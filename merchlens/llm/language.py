@@ -16,6 +16,10 @@ _MAYBE_LETTER = re.compile(r"[^\W\d_]")
 _LENGTHS = (2, 3, 4)
 #: Lengths in bytes at which the bound of accepted texts is set: short texts vary more.
 _SIZES = (4, 8, 16, 32, 64, 128, 256, 512, 1024)
+#: With many languages, fewer texts of each are learned from: about so many in all, but ten of each.
+_MOST_TEXTS = 20_000
+#: Longer texts are learned from by a stretch of this many characters.
+_STRETCH = 20_000
 #: Share of a language's subwords that is taken to be new in any text.
 _NEW = 0.1
 #: A-Z to a-z; digits, white space and ASCII punctuation to spaces; other bytes stay.
@@ -191,22 +195,25 @@ def train(texts: list[str], languages: list[str], buckets: int = 1 << 16, size:
 
 
 def labelled_sample(docs: DataFrame, per_language: int, seed: int = 0) -> list[tuple[str, str]]:
-    """About ``per_language`` labelled (text, lang) rows of each language, chosen by id.
+    """About ``per_language`` labelled (text, lang) rows of every language, chosen by id.
 
     Every row is chosen or not by a hash of its id and the number of rows of its
     language, so the sample is the same on each run and nothing is shuffled.
-    Texts over 20,000 characters are not used for training.
+    Of a text over 20,000 characters, a stretch of that length is taken, from a
+    place that the same hash decides.
     """
-    rows = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()
-                      & (F.char_length("text") <= 20_000)).select("doc_id", "text", "lang")
-    counts = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(1_000).collect()
-    span = 1 << 31
-    chance = F.create_map(*[F.lit(x) for r in counts for x in (
-        r["lang"], min(span, span * per_language // r["count"]))]) if counts else None
-    if chance is None:
+    rows = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text", "lang")
+    counts = [(r["lang"], r["count"]) for r in rows.groupBy("lang").count().collect()]
+    if not counts:
         return []
-    draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(span))
-    chosen = rows.where(draw < chance[F.col("lang")]).select("doc_id", "text", "lang")
+    span, each = 1 << 31, min(per_language, max(10, _MOST_TEXTS // len(counts)))
+    chances = docs.sparkSession.createDataFrame(
+        [(lang, min(span, span * each // n)) for lang, n in counts], "lang string, chance long")
+    draw = F.xxhash64(F.lit(seed), "doc_id")
+    spare = F.greatest(F.char_length("text") - _STRETCH, F.lit(0))
+    start = F.pmod(F.shiftrightunsigned(draw, 32), spare + 1).cast("int") + 1
+    chosen = rows.join(F.broadcast(chances), "lang").where(F.pmod(draw, F.lit(span)) < F.col("chance")).select(
+        "doc_id", F.substr("text", start, F.lit(_STRETCH)).alias("text"), "lang")
     return [(r["text"], r["lang"]) for r in sorted(
         chosen.collect(), key=lambda r: (r["doc_id"] is None, r["doc_id"] or 0, r["text"]))]
 
