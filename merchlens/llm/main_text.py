@@ -28,6 +28,9 @@ AROUND = frozenset("""ad ads adbox adsense advert advertisement advertising adve
     promotion reaction reactions recommended related replies reply respond responses search share sharing
     sidebar signup skip social sponsor sponsored subscribe subscription toolbar widget widgets
     """.split())
+#: Those of them that mark what readers wrote, which may be longer than a short article.
+BY_READERS = frozenset("""comment comments commentlist discussion disqus replies reply respond responses
+    """.split())
 #: An open element of the first kind ends where one of the second kind starts.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}, "tbody": {"tbody", "thead", "tr", "td", "th"}}
@@ -41,22 +44,29 @@ class Node:
     __slots__ = ("tag", "parent", "around", "parts", "title", "chars", "links", "tags", "link_tags",
                  "density", "total")
 
-    def __init__(self, tag: str, parent: Node | None, around: bool) -> None:
+    def __init__(self, tag: str, parent: Node | None, around: float) -> None:
         self.tag, self.parent, self.around = tag, parent, around
         self.parts: list[Node | str] = []
         self.title = False
 
 
-def _is_around(tag: str, attributes: list[tuple[str, str | None]]) -> bool:
+def _around(tag: str, attributes: list[tuple[str, str | None]]) -> float:
+    """0 if nothing marks the element as around an article, and 1 if it surely is.
+
+    In between, it is around the article unless it holds more than this share of
+    the page's text: a wrapper of the whole article may be named for its sidebar.
+    """
     if tag in NEVER or tag == "header":
-        return True
+        return 1
+    found = 0.0
     for name, value in attributes:
-        if name in ("class", "id", "role") and value and tag not in ("html", "body", "main"):
-            if not AROUND.isdisjoint(x.lower() for x in _WORDS.findall(value)):
-                return True
+        if name in ("class", "id", "role") and value and tag not in ("html", "body", "main", "article"):
+            words = AROUND.intersection(x.lower() for x in _WORDS.findall(value))
+            if words:
+                found = max(found, 0.5 if words.isdisjoint(BY_READERS) else 0.9)
         elif name == "hidden" or name == "aria-hidden" and value == "true":
-            return True
-    return False
+            return 1
+    return found
 
 
 class TreeBuilder(HTMLParser):
@@ -64,7 +74,7 @@ class TreeBuilder(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.root = Node("html", None, False)
+        self.root = Node("html", None, 0)
         self.open = [self.root]
 
     def _end(self, tags: set[str] | frozenset[str], through: frozenset[str] | set[str]) -> None:
@@ -86,7 +96,7 @@ class TreeBuilder(HTMLParser):
                 self._end({"head"}, frozenset())
         if tag in ENDS:
             self._end(ENDS[tag], {"ul", "ol", "dl", "table", "select"} | (SCOPES - ENDS[tag]))
-        node = Node(tag, self.open[-1], _is_around(tag, attrs))
+        node = Node(tag, self.open[-1], _around(tag, attrs))
         self.open[-1].parts.append(node)
         if tag == "h1":
             for x in self.open:
@@ -113,19 +123,33 @@ def parse(html: str) -> Node:
     return builder.root
 
 
+def _count_text(root: Node) -> None:
+    """Sets ``chars`` of every node to its text outside links and what surely is around an article."""
+    nodes = [root]
+    for node in nodes:
+        node.chars = sum(len(x) - x.count(" ") for x in node.parts if isinstance(x, str))
+        nodes.extend(x for x in node.parts if not isinstance(x, str))
+    for node in reversed(nodes):
+        if node.parent and node.tag != "a" and node.around < 1:
+            node.parent.chars += node.chars
+
+
 def _kept(root: Node) -> list[Node]:
     """Nodes in page order, parents first, without what surrounds an article.
 
     The header of an article stays if it holds the title; so does any marked
-    part that holds the title, unless it is the header of the page.
+    part that holds the title, unless it is the header of the page, or most of
+    the page's text.
     """
-    kept, waiting = [], [(root, False)]
+    _count_text(root)
+    kept, waiting, page = [], [(root, False)], root.chars
     while waiting:
         node, inside = waiting.pop()
         kept.append(node)
         inside = inside or node.tag in ("article", "main")
-        node.parts = [x for x in node.parts if isinstance(x, str) or not x.around or x.title
-                      and x.tag not in NEVER and (inside or x.tag != "header")]
+        node.parts = [x for x in node.parts if isinstance(x, str) or not x.around
+                      or x.around < 1 and x.chars > x.around * page
+                      or x.title and x.tag not in NEVER and (inside or x.tag != "header")]
         waiting.extend((x, inside) for x in reversed(node.parts) if not isinstance(x, str))
     return kept
 
