@@ -162,8 +162,9 @@ def densest(root: Node) -> Node:
     The node whose children have the largest sum of densities is the core of
     the article. An enclosing article or main element is then taken whole.
     Otherwise the densities along the path from the core to the body decide:
-    the subtree grows to a parent as long as that is at least as dense as the
-    thinnest node on the path, and what the parent adds is no thinner.
+    the subtree grows to the last parent that adds a part at least as dense as
+    the thinnest node on the path. Of what lies between such parts, only blocks
+    that are mostly links are left out.
     """
     nodes = _kept(root)
     for node in nodes:
@@ -194,11 +195,15 @@ def densest(root: Node) -> Node:
         if node.tag in ("article", "main"):
             return node
     least = min(x.density for x in path)
-    for node, parent in zip(path, path[1:], strict=False):
+    top = 0
+    for i, (node, parent) in enumerate(zip(path, path[1:], strict=False)):
         others = [x for x in parent.parts if not isinstance(x, str) and x is not node and x.chars]
-        if parent.tag == "html" or any(x.density < least for x in others):
-            return node
-    return path[-1] if path[-1].tag != "html" or len(path) == 1 else path[-2]
+        if any(x.density >= least for x in others) or top == i and not others and parent.tag != "html":
+            top = i + 1
+    for node, parent in zip(path[:top], path[1:], strict=False):
+        parent.parts = [x for x in parent.parts if isinstance(x, str) or x is node or x.tag not in BLOCKS
+                        or 2 * x.links <= x.chars]
+    return path[top]
 
 
 def blocks(node: Node) -> Iterator[str]:
