@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from merchlens.llm import (
     exact_dedup,
+    filter_audit,
     host_reputation,
     language,
+    license_scan,
     line_dedup,
     main_text,
     order_minhash,
@@ -95,3 +97,21 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two different random segmentations of every document, as token ids."""
     return segmentation.sample_segmentations(_documents(spark, data_dir), k=2)
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licenses that every document names or states, and where it names them first and last."""
+    found = license_scan.scan_licenses(_documents(spark, data_dir))
+    named, stated = F.col("phrases.label"), F.col("statements.label")
+    score = F.when(F.size("phrases") > 0, 1.0).otherwise(F.coalesce(F.array_max("statements.share"), F.lit(0.0)))
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
+        F.array_min("phrases.start").alias("first_word"), F.array_max("phrases.start").alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct(named)), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union(named, stated)), ",").alias("labels"), score.alias("score"))
+
+
+def filter_order_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from every source, in each order that they can run in."""
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    return filter_audit.audit_filters(_documents(spark, data_dir), labels)
