@@ -7,12 +7,17 @@ import os
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import cached_property
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 #: How byte-level BPE splits a text before it merges bytes.
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _TOKEN_BYTES = 4
@@ -30,22 +35,56 @@ class Encoder:
 
     ``stored`` is the text of a file of the ``tokenizers`` library, whose ids these are. They are
     worked out with ``tiktoken``, which needs a fifth of the time: in such a
-    vocabulary, ids follow the order of the merges.
+    vocabulary, ids follow the order of the merges. Only texts that its pattern
+    can't split, with hundreds of thousands of blanks in a row, go to ``tokenizers``.
     """
 
     def __init__(self, stored: str) -> None:
         import tiktoken
 
-        stored = json.loads(stored)
-        special = {x["content"]: x["id"] for x in stored["added_tokens"]}
+        self.stored = stored
+        parsed = json.loads(stored)
+        special = {x["content"]: x["id"] for x in parsed["added_tokens"]}
         values = byte_characters()
-        ranks = {bytes(values[c] for c in piece): i for piece, i in stored["model"]["vocab"].items()
+        ranks = {bytes(values[c] for c in piece): i for piece, i in parsed["model"]["vocab"].items()
                  if piece not in special}
         self.encoding = tiktoken.Encoding("stored", pat_str=SPLIT, mergeable_ranks=ranks,
                                           special_tokens=special)
 
+    @cached_property
+    def original(self) -> Tokenizer:
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_str(self.stored)
+
     def encode(self, text: str) -> bytes:
-        return self.encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+        try:
+            ids = self.encoding.encode_to_numpy(text, allowed_special="all")
+        except ValueError:  # too many blanks in a row for the pattern
+            ids = self.original_ids(text)
+        return np.asarray(ids).astype("<u4").tobytes()
+
+    def original_ids(self, text: str) -> list[int]:
+        return self.original.encode(text, add_special_tokens=False).ids
+
+
+#: Texts that tokenizers with other rules split differently, or give other ids.
+PROBES = ["", " a  b\n\n c\t\r\n  ", "I'll we've IT'S they're 's", "x1234567 3.14 1,000 ²½", "¿Qué? ÀÉ éa\u0301 ß",
+          "snake_case camelCase --- ...!!", "日本語 текст عربى 🙂🙂", "A a THE the The", "\u00a0\u2003 \u200b end ", "<b> </s> [SEP]"]
+
+
+def checked_tokenizer(path: str) -> str:
+    """The text of a tokenizer file, if ``Encoder`` gives its ids; a ValueError if it has other rules."""
+    with open(path, encoding="utf-8") as file:
+        stored = file.read()
+    try:
+        encoder = Encoder(stored)
+        same = all(np.array_equal(np.frombuffer(encoder.encode(x), "<u4"), encoder.original_ids(x)) for x in PROBES)
+    except (KeyError, TypeError, AttributeError, ValueError):  # no byte-level vocabulary at all
+        same = False
+    if not same:
+        raise ValueError(f"{path} is no byte-level BPE tokenizer with the usual splitting of words")
+    return stored
 
 
 def combinations(units: int, depth: int) -> np.ndarray:
@@ -169,7 +208,8 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, window: int =
 
     ``tokenizer`` is the path of a ``tokenizers`` file, by default
     ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names. The driver
-    reads it once and sends it to the tasks.
+    reads it once and sends it to the tasks. A file with other rules than
+    byte-level BPE is refused.
 
     Returns per piece: doc_id, start (its document's ids before it), length,
     ids (little-endian 32-bit, null without ``with_ids``), their CRC-32,
@@ -177,8 +217,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, window: int =
     once, whether or not its id is null or repeated.
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    with open(path, encoding="utf-8") as file:
-        stored = docs.sparkSession.sparkContext.broadcast(file.read())
+    stored = docs.sparkSession.sparkContext.broadcast(checked_tokenizer(path))
     schema = PIECES.format(id=docs.schema["doc_id"].dataType.simpleString())
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
