@@ -260,12 +260,15 @@ def judge(model: LanguageModel | None, text: str | None) -> tuple[str, float, bo
 
 
 def in_known_languages(docs: DataFrame, per_language: int = 1_000) -> DataFrame:
-    """Rows of ``docs``, with all columns, whose text ``identify_languages`` would accept."""
+    """Rows of ``docs``, with all columns, whose text ``identify_languages`` would accept.
+
+    Where no row has a language, none is known to be foreign: every text with letters stays.
+    """
     model = fit_languages(docs, per_language)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch["text"].to_pylist()
-            yield batch.filter(pa.array([judge(model, x)[2] for x in texts], pa.bool_()))
+            stay = [judge(model, x)[2] if model else has_letter(x or "") for x in batch["text"].to_pylist()]
+            yield batch.filter(pa.array(stay, pa.bool_()))
 
     return docs.mapInArrow(choose, docs.schema)
