@@ -80,19 +80,24 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def committed_batches(spark: SparkSession, history_dir: str) -> dict[str, str]:
-    """Batch id to folder for every finished batch of a history."""
-    p, fs = _fs(spark, history_dir)
+def subfolders(spark: SparkSession, path: str) -> dict[str, str]:
+    """Name to location of the folders directly under ``path``; none if it does not exist."""
+    p, fs = _fs(spark, path)
     if not fs.exists(p):
         return {}
-    out = {}
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("batch="):
-            path = status.getPath().toString()
-            if is_committed(spark, path):
-                out[name[len("batch="):]] = path
-    return out
+    return {s.getPath().getName(): s.getPath().toString() for s in fs.listStatus(p) if s.isDirectory()}
+
+
+def has_part_files(spark: SparkSession, path: str) -> bool:
+    """True when a finished write left any rows; without some there may be no file, and no schema."""
+    p, fs = _fs(spark, os.path.join(path, "part-*"))
+    return bool(fs.globStatus(p))
+
+
+def committed_batches(spark: SparkSession, history_dir: str) -> dict[str, str]:
+    """Batch id to folder for every finished batch of a history."""
+    found = {name: path for name, path in subfolders(spark, history_dir).items() if name.startswith("batch=")}
+    return {name[len("batch="):]: path for name, path in found.items() if is_committed(spark, path)}
 
 
 def read_history(spark: SparkSession, history_dir: str) -> DataFrame:
