@@ -61,3 +61,12 @@ def percent(part: str | Column, whole: str | Column, places: int = 2) -> Column:
                      _col(whole).cast("double"))
     return F.round(q, 0) / F.lit(float(10 ** places))
 
+
+def rounded_quotient(part: str | Column, whole: str | Column) -> Column:
+    """``part / whole`` as a whole number, rounded half away from zero, in exact arithmetic.
+
+    For products that a double can't hold; ``whole`` is positive, and 0 gives NULL.
+    """
+    a, b = _col(part).cast("decimal(37,0)"), _col(whole).cast("decimal(19,0)")
+    size = F.call_function("div", F.abs(a) * F.lit(2) + b, F.nullif(b, F.lit(0).cast("decimal(19,0)")) * F.lit(2))
+    return F.when(a < 0, -size).otherwise(size)

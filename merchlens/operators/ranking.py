@@ -82,3 +82,41 @@ def running_total_by_group(df: DataFrame, group: str, order: str, value: str,
                         & local[group].eqNullSafe(offsets["_ogroup"]))
     return (joined.withColumn(out, F.col("_offset") + F.col("_local"))
             .drop("_pid", "_local", "_opid", "_ogroup", "_offset"))
+
+
+def lower_median_by_group(df: DataFrame, group: str, value: str, out: str = "median") -> DataFrame:
+    """The smallest ``value`` of each group that at least half of its values don't exceed.
+
+    NULL values don't count; a NULL group is one group. Rows are counted per
+    distinct value first, and the running counts come from
+    ``running_total_by_group``, so no task holds a whole group.
+    """
+    counted = (df.where(F.col(value).isNotNull()).groupBy(group, value)
+               .agg(F.count(F.lit(1)).alias("_k")))
+    running = running_total_by_group(counted, group, value, "_k", "_upto")
+    totals = counted.groupBy(F.col(group).alias("_total_of")).agg(F.sum("_k").alias("_n"))
+    return (running.join(totals, running[group].eqNullSafe(totals["_total_of"]))
+            .where(F.col("_upto") * 2 >= F.col("_n")).groupBy(group).agg(F.min(value).alias(out)))
+
+
+def previous_by_group(df: DataFrame, group: str, order: str, out: str = "previous") -> DataFrame:
+    """Distinct (group, order) pairs, each with the next smaller ``order`` of its group in ``out``.
+
+    A window per group would hold a whole group in one task. Instead the pairs
+    are range-partitioned, so that a large group spans several partitions. A
+    pair looks back within its partition; the first of a group there takes the
+    last value of the group's partition before, from a table with one row per
+    partition and group that meet. Partition ids are pinned by a checkpoint.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    pinned = (df.select(group, order).distinct().repartitionByRange(F.col(group), F.col(order))
+              .withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True))
+    here = F.lag(order).over(Window.partitionBy("_pid", group).orderBy(order))
+    ends = pinned.groupBy("_pid", group).agg(F.max(order).alias("_last"), F.min(order).alias("_first"))
+    before = F.lag("_last").over(Window.partitionBy(group).orderBy("_pid"))
+    carried = (ends.select(F.col(group).alias("_of"), F.col("_first"), before.alias("_before"))
+               .where(F.col("_before").isNotNull()))
+    looked = pinned.withColumn("_here", here)
+    return (looked.join(carried, looked[group].eqNullSafe(carried["_of"]) & (looked[order] == carried["_first"]),
+                        "left")
+            .select(group, order, F.coalesce("_here", "_before").alias(out)))

@@ -11,14 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from merchlens.plans import (
+    activity,
     analyses,
     batch,
     deliveries,
     identity,
     installments,
+    market,
     models,
     prepare,
     profile,
+    quality,
     sketches,
     trends,
 )
@@ -505,6 +508,85 @@ def forecast_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
                                             new_purchases(spark, data_dir))
 
 
+# Markets and activity ---------------------------------------------------------------
+
+def city_category_association(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales per merchant city and category against independence, with Cramér's V."""
+    return market.city_category_association(facts(spark, data_dir), registry(spark, data_dir))
+
+
+
+def market_entry_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Competitors, trade, profit and busiest times per merchant city and category."""
+    return market.market_entry_report(facts(spark, data_dir), registry(spark, data_dir))
+
+
+
+def top_merchant_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merchant ids behind every name of the monthly top five per city."""
+    return market.top_merchant_members(facts(spark, data_dir), registry(spark, data_dir))
+
+
+
+def market_leader_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long merchants hold a place among their city's top five."""
+    return market.market_leader_tenure(facts(spark, data_dir), registry(spark, data_dir))
+
+
+
+def opening_hours_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shortest part of the day with most purchases, per merchant city."""
+    return activity.opening_hours_by_city(facts(spark, data_dir), registry(spark, data_dir))
+
+
+
+def merchant_repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of purchases in hours and days with more than one, per merchant id."""
+    return activity.merchant_repeat_rate(purchases(spark, data_dir))
+
+
+
+def locate_unknown_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likely city of registry merchants whose city is unknown."""
+    return activity.locate_unknown_merchants(purchases(spark, data_dir), merchants(spark, data_dir))
+
+
+
+def previous_merchant_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered purchase with its merchant's last earlier one."""
+    return activity.previous_merchant_purchase(purchases(spark, data_dir), new_purchases(spark, data_dir))
+
+
+
+def installment_cash_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments due to each merchant per month, and what defaults leave of them."""
+    return activity.installment_cash_flow(purchases(spark, data_dir))
+
+
+
+def explain_revenue_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue changes per city and month by merchants, purchases and tickets."""
+    return activity.explain_revenue_change(purchases(spark, data_dir))
+
+
+
+def outlier_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases far above the median of their category."""
+    return quality.outlier_purchases(purchases(spark, data_dir))
+
+
+
+def delivery_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the next delivery differs from the history, column by column."""
+    return quality.delivery_drift(purchases(spark, data_dir), new_purchases(spark, data_dir))
+
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revenue forecast against months that have since arrived."""
+    return models.forecast_backtest(purchases(spark, data_dir), new_purchases(spark, data_dir))
+
+
 # Building blocks on the whole tables ---------------------------------------------------
 
 def merchant_names(spark: SparkSession, data_dir: str) -> DataFrame:

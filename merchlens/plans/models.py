@@ -191,3 +191,42 @@ def forecast_category_revenue(purchases: DataFrame, delivery: DataFrame,
             .select("category", month_sort_of_index("_mi").alias("month_sort"),
                     F.round(F.col("intercept") + F.col("slope") * F.col("_mi"), 2)
                     .alias("forecast_revenue")))
+
+
+def forecast_backtest(purchases: DataFrame, delivery: DataFrame, first: str = "2017-01",
+                      last: str = "2018-02", horizon: int = 2) -> DataFrame:
+    """The revenue forecast for months that have since arrived, against a plain baseline.
+
+    The trend of ``forecast_category_revenue`` is learned per category from the
+    months ``first`` to ``last`` of ``purchases`` alone and extended by
+    ``horizon`` months. The baseline is the median of the learned months. Actual
+    revenue comes from the history with the delivery appended. Categories are
+    those with purchases in the learned months, as recorded; a month without
+    revenue counts as 0. Errors are taken before rounding.
+    """
+    ensure_checkpoint_dir(purchases.sparkSession)
+    start, end = (int(x[:4]) * 12 + int(x[5:]) - 1 for x in (first, last))
+
+    def revenue(rows: DataFrame) -> DataFrame:
+        return (with_parsed_time(rows).groupBy("category", month_index("_ts").alias("_mi"))
+                .agg(F.coalesce(F.sum(cents("purchase_amount")), F.lit(0)).cast("double").alias("_y")))
+
+    learned = (revenue(purchases).where(F.col("category").isNotNull() & F.col("_mi").between(start, end))
+               .checkpoint(eager=True))
+    months = F.explode(F.sequence(F.lit(start), F.lit(end))).alias("_mi")
+    monthly = (learned.select("category").distinct().select("category", months)
+               .join(learned, ["category", "_mi"], "left").fillna(0.0, ["_y"]))
+    ahead = F.explode(F.sequence(F.lit(end + 1), F.lit(end + horizon))).alias("_mi")
+    expected = (robust_trend(monthly).join(monthly.groupBy("category").agg(F.median("_y").alias("_b")), "category")
+                .select("category", "slope", "intercept", "_b", ahead)
+                .withColumn("_f", F.col("intercept") + F.col("slope") * F.col("_mi")))
+    actual = revenue(combined_history(purchases, delivery)).withColumnRenamed("_y", "_a")
+    both = expected.join(actual, ["category", "_mi"], "left").fillna(0.0, ["_a"])
+
+    def money(value: Column) -> Column:
+        return F.round(value) / F.lit(100.0)
+
+    f, b, a = F.col("_f"), F.col("_b"), F.col("_a")
+    return both.select("category", month_sort_of_index("_mi").alias("month_sort"), money(f).alias("forecast"),
+                       money(b).alias("baseline"), money(a).alias("actual"),
+                       money(F.abs(f - a)).alias("forecast_error"), money(F.abs(b - a)).alias("baseline_error"))
