@@ -15,6 +15,7 @@ from merchlens.plans import (
     analyses,
     batch,
     deliveries,
+    findings,
     identity,
     installments,
     market,
@@ -587,6 +588,18 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.forecast_backtest(purchases(spark, data_dir), new_purchases(spark, data_dir))
 
 
+def repair_purchases(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write purchases with mendable faults repaired, and the repairs per column; return them."""
+    return quality.write_repaired(purchases(spark, data_dir), merchants(spark, data_dir),
+                                  out_dir or fresh_folder(spark, "repaired"))
+
+
+def report_findings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the leading results of every question as a readable report; return them."""
+    found = findings.report_findings(facts(spark, data_dir), registry(spark, data_dir))
+    return findings.write_findings(found, out_dir or fresh_folder(spark, "findings"))
+
+
 # Building blocks on the whole tables ---------------------------------------------------
 
 def merchant_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,7 +51,10 @@ def merchant_clusters(merchants: DataFrame, k: int = 8, seed: int = 11,
     centroids are set to the mean of their members until no merchant changes
     its cluster, so the result is a fixed point: each merchant's centroid is a
     nearest one. Sums may differ in the last bits from run to run; that alone
-    moves no merchant. Returns merchant_id, cluster and distance to the centroid.
+    moves no merchant. The centroid of a cluster that loses all members moves to
+    the merchant farthest from its own. With fewer than ``k`` different merchants,
+    or if ``max_iter`` turns don't settle, there is an error instead of a result.
+    Returns merchant_id, cluster and distance to the centroid.
     """
     ensure_checkpoint_dir(merchants.sparkSession)
     usable = dedupe_merchants(merchants).where(
@@ -67,6 +70,7 @@ def merchant_clusters(merchants: DataFrame, k: int = 8, seed: int = 11,
     model = KMeans(k=k, seed=seed, maxIter=100, initMode="k-means||",
                    featuresCol="features", predictionCol="cluster").fit(vectors)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
+    centers += [centers[0]] * (k - len(centers))  # empty at first, so these move away
 
     def squared(centers: list[list[float]]) -> Column:
         return F.array(*[reduce(lambda a, b: a + b, [(F.col(z) - F.lit(x)) ** 2 for z, x in zip(
@@ -79,10 +83,18 @@ def merchant_clusters(merchants: DataFrame, k: int = 8, seed: int = 11,
         means = {r["cluster"]: [r[z] for z in zcols] for r in scaled.groupBy(
             nearest(centers).alias("cluster")).agg(*[F.avg(z).alias(z) for z in zcols]).collect()}
         moved = [means.get(i, c) for i, c in enumerate(centers)]
-        settled = scaled.where(nearest(moved) != nearest(centers)).isEmpty()
-        centers = moved
-        if settled:
+        if len(means) < k:
+            away = F.array_min(squared(moved))
+            farthest = scaled.select(*zcols, away.alias("away")).orderBy(F.desc("away"), *zcols).first()
+            if farthest is None or farthest["away"] < 1e-18:
+                raise ValueError(f"there are fewer than {k} different merchants to form clusters of")
+            moved[next(i for i in range(k) if i not in means)] = [farthest[z] for z in zcols]
+        elif scaled.where(nearest(moved) != nearest(centers)).isEmpty():
+            centers = moved
             break
+        centers = moved
+    else:
+        raise RuntimeError(f"clusters didn't settle within {max_iter} turns")
     return scaled.select("merchant_id", nearest(centers).alias("cluster"),
                          F.sqrt(F.array_min(squared(centers))).alias("distance"))
 

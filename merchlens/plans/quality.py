@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import string
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +13,7 @@ from merchlens.functions.calendar import parse_wall_clock
 from merchlens.functions.money import cents, cents_to_money
 from merchlens.operators.ranking import lower_median_by_group, running_total_by_group
 from merchlens.plans.prepare import WALL_CLOCK_SQL
-from merchlens.sources.schemas import PURCHASE_COLUMNS
+from merchlens.sources.schemas import PURCHASE_COLUMNS, PURCHASES_SCHEMA
 
 
 def outlier_purchases(purchases: DataFrame, factor: int = 100) -> DataFrame:
@@ -92,6 +94,72 @@ def delivery_drift(history: DataFrame, delivery: DataFrame,
     return reduce(DataFrame.unionByName, map(compared, features))
 
 
+#: Columns that can be repaired, in table order.
+REPAIRED_COLUMNS = ["merchant_id", "purchase_date", "state_id", "category"]
+
+_DAY_FIRST = r"^\s*([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}:[0-9]{2})\s*\z"
+
+
+def _id_repairs(purchases: DataFrame, merchants: DataFrame) -> DataFrame:
+    """Ids without a registry record, with the plain form of them that has one."""
+    known = merchants.select("merchant_id").distinct()
+    plain = F.translate(F.regexp_replace("merchant_id", r"^\s+|\s+\z", ""), string.ascii_uppercase,
+                        string.ascii_lowercase)
+    return (purchases.select("merchant_id").distinct().join(known, "merchant_id", "left_anti")
+            .select(F.col("merchant_id").alias("_from"), plain.alias("merchant_id"))
+            .join(known, "merchant_id").select("_from", F.col("merchant_id").alias("_id")))
+
+
+def repair_purchases(purchases: DataFrame, merchants: DataFrame) -> DataFrame:
+    """Every purchase with the faults mended that have one plausible cause.
+
+    An id without a registry record takes its form without white space around it
+    and with small letters, if that has one. A time that doesn't parse but reads
+    ``dd/MM/yyyy HH:mm`` is that time. Categories a, b and c become capitals. An
+    unknown state (-1) of a known city becomes the state that most purchases of
+    the city carry, ties going to the smallest. ``repaired`` names the mended
+    columns. Repairs of ids and states are worked out on distinct values and
+    joined as small tables.
+    """
+    states = (purchases.where((F.col("city_id") != -1) & (F.col("state_id") != -1))
+              .groupBy("city_id", "state_id").agg(F.count(F.lit(1)).alias("_n"))
+              .groupBy("city_id").agg(F.max_by("state_id", F.struct("_n", -F.col("state_id"))).alias("_state")))
+    ids = _id_repairs(purchases, merchants)
+    rows = (purchases.select(*PURCHASE_COLUMNS, parse_wall_clock("purchase_date").alias("_time"))
+            .join(ids, F.col("merchant_id") == F.col("_from"), "left").join(states, "city_id", "left"))
+    text = F.regexp_replace("purchase_date", _DAY_FIRST, "$3-$2-$1 $4:00")
+    other = F.when(F.col("purchase_date").rlike(_DAY_FIRST), text.try_cast("timestamp_ntz"))
+    mended = {
+        "merchant_id": F.col("_id"),
+        "purchase_date": F.when(F.col("_time").isNull(), other),
+        "state_id": F.when((F.col("state_id") == -1) & (F.col("city_id") != -1), F.col("_state")),
+        "category": F.when(F.col("category").isin("a", "b", "c"), F.upper("category")),
+    }
+    names = F.array(*[F.when(mended[c].isNotNull(), c) for c in REPAIRED_COLUMNS])
+    as_was = {"purchase_date": F.col("_time")}
+    return rows.select(*[F.coalesce(mended[c], as_was.get(c, F.col(c))).alias(c) if c in mended else F.col(c)
+                         for c in PURCHASE_COLUMNS], F.array_join(names, ",").alias("repaired"))
+
+
+def write_repaired(purchases: DataFrame, merchants: DataFrame, out_dir: str) -> DataFrame:
+    """Write the repaired purchases and the number of repairs per column; return the purchases.
+
+    ``<out>/purchases.parquet`` has the raw layout, with times as text, so that
+    every analysis reads it as it reads an export. ``<out>/repairs`` has one row
+    per column. ``<out>/repaired.parquet`` is what is returned.
+    """
+    spark, path = purchases.sparkSession, os.path.join(out_dir, "repaired.parquet")
+    repair_purchases(purchases, merchants).write.mode("overwrite").parquet(path)
+    repaired = spark.read.parquet(path)
+    (repaired.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in PURCHASES_SCHEMA])
+     .write.mode("overwrite").parquet(os.path.join(out_dir, "purchases.parquet")))
+    has = F.split("repaired", ",")
+    counts = repaired.agg(*[F.count_if(F.array_contains(has, c)).alias(c) for c in REPAIRED_COLUMNS])
+    (counts.unpivot([], REPAIRED_COLUMNS, "column", "repairs")
+     .write.mode("overwrite").parquet(os.path.join(out_dir, "repairs")))
+    return repaired
+
+
 # DuckDB statements of the queries above, over the raw tables.
 
 _CENTS = "CAST(round(purchase_amount * 100) AS BIGINT)"
@@ -126,3 +194,27 @@ FROM (SELECT *, sum(h / hn::DOUBLE - d / dn::DOUBLE) OVER (ORDER BY v) AS ahead
 
 
 DELIVERY_DRIFT_SQL = "\nUNION ALL".join(map(_drift_sql, DRIFT_FEATURES))
+
+
+_TIME = WALL_CLOCK_SQL.format(col="purchase_date")
+_STRIPPED = "regexp_replace({}, '^\\s+|\\s+$', '', 'g')"
+_PLAIN = f"translate({_STRIPPED.format('p.merchant_id')}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+
+REPAIR_PURCHASES_SQL = f"""
+WITH s AS (SELECT city_id, state_id FROM purchases WHERE city_id <> -1 AND state_id <> -1 GROUP BY city_id, state_id
+           QUALIFY row_number() OVER (PARTITION BY city_id ORDER BY count(*) DESC, state_id) = 1),
+m AS (SELECT DISTINCT merchant_id FROM merchants),
+r AS (SELECT p.*, {_TIME} AS t, CASE WHEN e.merchant_id IS NULL THEN m.merchant_id END AS new_id,
+             try_strptime({_STRIPPED.format("purchase_date")}, '%d/%m/%Y %H:%M') AS other,
+             CASE WHEN p.state_id = -1 THEN s.state_id END AS new_state,
+             CASE WHEN category IN ('a', 'b', 'c') THEN upper(category) END AS new_category
+      FROM purchases p LEFT JOIN m e ON p.merchant_id = e.merchant_id LEFT JOIN m ON m.merchant_id = {_PLAIN}
+      LEFT JOIN s ON s.city_id = p.city_id)
+SELECT coalesce(new_id, merchant_id) AS merchant_id, coalesce(t, other) AS purchase_date, purchase_amount, city_id,
+       coalesce(new_state, state_id) AS state_id, coalesce(new_category, category) AS category, installments,
+       merchant_category_id, subsector_id,
+       concat_ws(',', CASE WHEN new_id IS NOT NULL THEN 'merchant_id' END,
+                 CASE WHEN t IS NULL AND other IS NOT NULL THEN 'purchase_date' END,
+                 CASE WHEN new_state IS NOT NULL THEN 'state_id' END,
+                 CASE WHEN new_category IS NOT NULL THEN 'category' END) AS repaired
+FROM r"""

@@ -6,7 +6,8 @@ import os
 
 import pytest
 
-from merchlens.plans import activity, jobs, market, quality
+from merchlens.plans import activity, findings, jobs, market, quality
+from merchlens.sources import read_purchases
 from tests.oracle import assert_same_rows
 
 CASES = {
@@ -22,6 +23,8 @@ CASES = {
     jobs.explain_revenue_change: activity.EXPLAIN_REVENUE_CHANGE_SQL,
     jobs.outlier_purchases: quality.OUTLIER_PURCHASES_SQL,
     jobs.delivery_drift_check: quality.DELIVERY_DRIFT_SQL,
+    jobs.repair_purchases: quality.REPAIR_PURCHASES_SQL,
+    jobs.report_findings: findings.REPORT_FINDINGS_SQL,
 }
 
 
@@ -30,3 +33,21 @@ CASES = {
 def test_matches_duckdb(spark, data_root, folder, job):
     data_dir = os.path.join(data_root, folder)
     assert_same_rows(job(spark, data_dir), data_dir, CASES[job])
+
+
+def test_repaired_purchases_need_no_repair(spark, data_root, scratch):
+    data_dir = os.path.join(data_root, "odd")
+    first = jobs.repair_purchases(spark, data_dir, scratch)
+    counts = {r.column: r.repairs for r in spark.read.parquet(os.path.join(scratch, "repairs")).collect()}
+    assert set(counts) == set(quality.REPAIRED_COLUMNS) and min(counts.values()) > 0
+    written = read_purchases(spark, os.path.join(scratch, "purchases.parquet"))
+    again = quality.repair_purchases(written, jobs.merchants(spark, data_dir))
+    assert again.where("repaired != ''").isEmpty()
+    assert again.drop("repaired").exceptAll(first.drop("repaired")).isEmpty()
+
+
+def test_report_reads_section_by_section(spark, data_root, scratch):
+    jobs.report_findings(spark, os.path.join(data_root, "sf0.001"), scratch)
+    lines = [r.value for r in spark.read.text(os.path.join(scratch, "report")).collect()]
+    assert [x[3:].split(".")[0] for x in lines if x.startswith("## ")] == list(findings.SECTIONS)
+    assert sum(x.startswith("1. ") for x in lines) == len(findings.SECTIONS)

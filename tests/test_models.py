@@ -6,9 +6,11 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from merchlens.plans import jobs, models
 from merchlens.plans.prepare import dedupe_merchants
+from merchlens.sources.schemas import MERCHANTS_SCHEMA
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -79,3 +81,22 @@ def test_forecast_is_no_worse_than_the_median_month(spark, data_root):
 def test_forecast_has_three_months_per_category(spark, data_root):
     out = jobs.forecast_category_revenue(spark, os.path.join(data_root, "odd"))
     assert {r["count"] for r in out.groupBy("category").count().collect()} == {3}
+
+
+def registry_of(spark, points):
+    """A registry of made-up merchants with these values of the first cluster feature."""
+    rows = [(f"m{i:04d}", float(x)) for i, x in enumerate(points)]
+    fixed = {"avg_sales_lag3": 1.0, "avg_sales_lag6": 1.0, "avg_sales_lag12": 1.0, "numerical_2": 0.0}
+    df = spark.createDataFrame(rows, "merchant_id string, numerical_1 double")
+    return df.select(*[F.col(f.name) if f.name in df.columns
+                       else F.lit(fixed.get(f.name)).cast(f.dataType).alias(f.name) for f in MERCHANTS_SCHEMA])
+
+
+def test_many_equal_merchants_still_fill_all_clusters(spark):
+    found = models.merchant_clusters(registry_of(spark, [0] * 300 + [1, 2, 3, 4, 5, 6, 7])).collect()
+    assert len({r.cluster for r in found}) == 8 and max(r.distance for r in found) < 1e-9
+
+
+def test_too_few_different_merchants_are_an_error(spark):
+    with pytest.raises(ValueError, match="fewer than 8"):
+        models.merchant_clusters(registry_of(spark, [0] * 50 + [1] * 50))
