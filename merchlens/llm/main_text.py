@@ -76,19 +76,22 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Node("html", None, 0)
         self.open = [self.root]
+        self.places: dict[str, list[int]] = {"html": [0]}  # of the open elements of each tag, outer first
+
+    def _innermost(self, tags: set[str] | frozenset[str]) -> int:
+        return max((at[-1] for x in tags if (at := self.places.get(x))), default=0)
 
     def _end(self, tags: set[str] | frozenset[str], through: frozenset[str] | set[str]) -> None:
         """Closes the innermost open element of ``tags``, unless one of ``through`` is in the way."""
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i].tag in tags:
-                del self.open[i:]
-                return
-            if self.open[i].tag in through:
-                return
+        at = self._innermost(tags)
+        if at and at >= self._innermost(through):
+            for node in self.open[at:]:
+                self.places[node.tag].pop()
+            del self.open[at:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "body") and self.open[0] is not self.open[-1]:
-            if tag == "html" or any(x.tag == "body" for x in self.open):
+            if tag == "html" or self.places.get("body"):
                 return
         if tag in BLOCKS:
             self._end({"p"}, SCOPES)
@@ -99,9 +102,12 @@ class TreeBuilder(HTMLParser):
         node = Node(tag, self.open[-1], _around(tag, attrs))
         self.open[-1].parts.append(node)
         if tag == "h1":
-            for x in self.open:
+            for x in reversed(self.open):
+                if x.title:  # and so are those around it
+                    break
                 x.title = True
         if tag not in VOID:
+            self.places.setdefault(tag, []).append(len(self.open))
             self.open.append(node)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -162,9 +168,9 @@ def densest(root: Node) -> Node:
     The node whose children have the largest sum of densities is the core of
     the article. An enclosing article or main element is then taken whole.
     Otherwise the densities along the path from the core to the body decide:
-    the subtree grows to the last parent that adds a part at least as dense as
-    the thinnest node on the path. Of what lies between such parts, only blocks
-    that are mostly links are left out.
+    the subtree grows to the last parent that adds the title, or a part at least
+    as dense as the thinnest node on the path. Of what lies between such parts,
+    only blocks that are mostly links are left out.
     """
     nodes = _kept(root)
     for node in nodes:
@@ -198,7 +204,7 @@ def densest(root: Node) -> Node:
     top = 0
     for i, (node, parent) in enumerate(zip(path, path[1:], strict=False)):
         others = [x for x in parent.parts if not isinstance(x, str) and x is not node and x.chars]
-        if any(x.density >= least for x in others) or top == i and not others and parent.tag != "html":
+        if any(x.density >= least or x.title or x.tag == "h1" for x in others) or top == i and not others and parent.tag != "html":
             top = i + 1
     for node, parent in zip(path[:top], path[1:], strict=False):
         parent.parts = [x for x in parent.parts if isinstance(x, str) or x is node or x.tag not in BLOCKS
