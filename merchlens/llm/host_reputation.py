@@ -32,10 +32,29 @@ def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return found
 
 
-def registered_domain(host: Column, second_level: Sequence[str]) -> Column:
-    """The last two names of a host; three under a shared second level such as ``co.uk``."""
-    two = F.substring_index(host, ".", -2)
-    return F.when(two.isin(*second_level), F.substring_index(host, ".", -3)).otherwise(two)
+#: Names under which many countries register domains, as in co.uk, com.au or ac.jp.
+SHARED_NAMES = ("ac co com edu firm gen go gob gouv gov govt gv ind info ltd me mil muni ne net nhs nic nom or org "
+                "plc sch school web").split()
+
+
+def site(host: Column) -> Column:
+    """A host without user name and port."""
+    return F.regexp_replace(host, r"^.*@|:[0-9]*$", "")
+
+
+def registered_domain(host: Column, suffixes: Sequence[str] = ()) -> Column:
+    """The part of a host that somebody registered: one name more than its public suffix.
+
+    A suffix is the last name, one of ``SHARED_NAMES`` with a country's two
+    letters, or one of ``suffixes``, such as ``github.io``. Numeric addresses are
+    domains of their own.
+    """
+    shared = host.rlike(rf"(^|\.)({'|'.join(SHARED_NAMES)})\.[a-z]{{2}}$")
+    found = F.when(shared, F.substring_index(host, ".", -3)).otherwise(F.substring_index(host, ".", -2))
+    for suffix in sorted(suffixes, key=lambda x: x.count(".")):
+        under = (host == suffix) | F.endswith(host, F.lit("." + suffix))
+        found = F.when(under, F.substring_index(host, ".", -suffix.count(".") - 2)).otherwise(found)
+    return F.when(host.rlike(r"^(\[.*\]|[0-9.]+)$"), host).otherwise(found)
 
 
 def _strength(groups: DataFrame, prior: str) -> float:
@@ -57,7 +76,7 @@ def _strength(groups: DataFrame, prior: str) -> float:
     return min(1000.0, max(1.0, 1 / rho - 1)) if rho > 0 else 1000.0
 
 
-def host_reputation(outcomes: DataFrame, hosts: DataFrame, second_level: Sequence[str] = ("co.uk",),
+def host_reputation(outcomes: DataFrame, hosts: DataFrame, suffixes: Sequence[str] = (),
                     z: float = 1.64) -> DataFrame:
     """Probability that a page of a host is bad, with a bound, for every host in ``hosts``.
 
@@ -76,7 +95,7 @@ def host_reputation(outcomes: DataFrame, hosts: DataFrame, second_level: Sequenc
     of all pages is one row per task.
     """
     def levels(df: DataFrame) -> DataFrame:
-        domain = registered_domain(F.col("host"), second_level)
+        domain = registered_domain(F.col("host"), suffixes)
         return df.withColumn("domain", domain).withColumn(
             "suffix", F.substring(F.col("domain"), F.instr("domain", ".") + 1, 2**31 - 1))
 
@@ -106,14 +125,16 @@ def host_reputation(outcomes: DataFrame, hosts: DataFrame, second_level: Sequenc
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], outcomes: DataFrame | None = None,
-               most_bad: float = 0.5) -> DataFrame:
+               most_bad: float = 0.5, suffixes: Sequence[str] = ()) -> DataFrame:
     """Verdict (allow or block) for every page address.
 
     The longest rule that fits decides. Other pages are blocked when the
     reputation of their host is bad with near certainty: when the lower bound
     of its share of bad pages is above ``most_bad``. ``outcomes`` (host, bad)
     are the labelled pages behind the reputation; by default they are the
-    pages that a rule decides, blocked ones being bad.
+    pages that a rule decides, blocked ones being bad. User names and ports
+    make no difference to it. ``suffixes`` are public suffixes that
+    ``registered_domain`` doesn't know.
 
     Returns page_id, host, path, rule (null if none fits), verdict, and
     bad_share, the posterior mean for the host, one row per input row. A
@@ -121,13 +142,15 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], outcomes: DataFrame | No
     """
     host, path = host_and_path(F.col("url"))
     judged = pages.select("page_id", host.alias("host"), path.alias("path")).withColumn(
-        "by_rule", matching_rule(F.col("host"), F.col("path"), rules))
+        "by_rule", matching_rule(F.col("host"), F.col("path"), rules)).withColumn("site", site(F.col("host")))
     if outcomes is None:
         outcomes = judged.where(F.col("by_rule").isNotNull()).select(
             "host", (F.col("by_rule.verdict") == "block").alias("bad"))
+    outcomes = outcomes.withColumn("host", site(F.col("host")))
     # Written first: the join can then deal a very common host to several tasks.
-    reputation = saved(host_reputation(outcomes, judged.select("host")), "host-reputation")
+    reputation = saved(host_reputation(outcomes, judged.select(F.col("site").alias("host")), suffixes),
+                       "host-reputation").withColumnRenamed("host", "site")
     verdict = F.when(F.col("at_least") > most_bad, "block").otherwise("allow")
-    return judged.join(reputation, "host", "left").select(
+    return judged.join(reputation, "site", "left").select(
         "page_id", "host", "path", F.col("by_rule.rule").alias("rule"),
         F.coalesce("by_rule.verdict", verdict).alias("verdict"), "bad_share")

@@ -101,17 +101,19 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sign, f"doc_id {kind}, fingerprint string")
 
 
-def in_order_with_next(docs: DataFrame) -> DataFrame:
+def in_order_with_next(docs: DataFrame, task_bytes: int = 64 << 20) -> DataFrame:
     """Documents dealt into stretches of ascending doc_id, each with the row that comes after it.
 
     The smallest id of each stretch is found on the ids alone. That row is
     also sent to the stretch before, with ``follows`` true, where it sorts
     last; the very first row follows the very last. So every document meets
     its successor in one task, texts are shuffled once, and no task holds more
-    than a few stretches. Ids are whole numbers; missing ones come first.
+    than a few stretches. There are as many tasks as keep each at about
+    ``task_bytes`` of text. Ids are whole numbers; missing ones come first.
     """
     spark = docs.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // task_bytes))
     key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63))
     firsts = sorted(r["first"] for r in docs.select(key.alias("key")).repartitionByRange(4 * tasks, "key")
                     .groupBy(F.spark_partition_id()).agg(F.min("key").alias("first")).collect())
