@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -12,10 +11,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-#: No piece reaches across the start of a run of spaces, a line break, or a word's closing mark.
-_UNITS = re.compile(r" *[A-Za-zÀ-ɏ]++(?=[.,])| *[^ \n]+| +|\n")
+#: No piece reaches across the start of a run of spaces, a line break, or a word's closing mark: see ``Units``.
 _ACROSS = re.compile(r"[^ ] |\n|[A-Za-zÀ-ɏ][.,]")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
+#: What ``Vocabulary.filters`` says of a run of characters.
+_PIECE, _STARTS_PIECE = 1, 2
+_FILTER_BITS = 18
 
 
 @dataclass
@@ -28,6 +29,7 @@ class Vocabulary:
     pieces: list[bytes]
     bytes_at: list[int]
     tables: list[tuple[np.ndarray, np.ndarray, np.ndarray]]  # by length: hashes, ids, log-probabilities
+    filters: list[np.ndarray]  # by length and first bits of the hash: may be a piece, may start a longer one
     byte_score: float
 
 
@@ -59,18 +61,24 @@ def load_vocabulary(path: str) -> Vocabulary:
     if scores.min() < -100:  # ranks, not log-probabilities
         scores = -np.log(np.argsort(np.argsort(-scores, kind="stable"), kind="stable") + 10.0)
     scores -= np.log(np.exp(scores).sum())
-    tables = []
-    for length in range(1, max(map(len, found)) + 1):
+    tables, longest = [], max(map(len, found))
+    filters = [np.zeros(1 << _FILTER_BITS, np.uint8) for _ in range(longest)]
+    for length in range(1, longest + 1):
         at = [k for k, x in enumerate(found) if len(x) == length]
         codes = np.array([[ord(c) for c in x] for x in found if len(x) == length], np.uint64)
         codes = codes.reshape(-1, length)
         keys = np.zeros(len(at), np.uint64)
         for k in range(length):
             keys = keys * _BASE + codes[:, k] + np.uint64(1)
+            filters[k][_filter_place(keys)] |= _PIECE if k == length - 1 else _STARTS_PIECE
         order = keys.argsort()
         ids = np.array([x[0] for x in found.values()], np.int32)[at]
         tables.append((keys[order], ids[order], scores[at][order]))
-    return Vocabulary(pieces, bytes_at, tables, float(scores.min()) - 1)
+    return Vocabulary(pieces, bytes_at, tables, filters, float(scores.min()) - 1)
+
+
+def _filter_place(keys: np.ndarray) -> np.ndarray:
+    return keys >> np.uint64(64 - _FILTER_BITS)
 
 
 def uniform(key: np.ndarray, turn: int, place: np.ndarray | int = 0, use: int = 0) -> np.ndarray:
@@ -86,16 +94,55 @@ def uniform(key: np.ndarray, turn: int, place: np.ndarray | int = 0, use: int =
     return (x + 0.5) / 2.0**52
 
 
+class Units:
+    """Texts, each after a space, as units that no piece reaches across.
+
+    A unit starts at a run of spaces, at and after a line break, and at the full
+    stop or comma that ends a word of letters only. ``hashes`` tells units apart.
+    """
+
+    def __init__(self, texts: list[str]) -> None:
+        texts = [" " + x if x else "" for x in texts]
+        self.text_sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+        self.codes = codes = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
+        space, line = codes == ord(" "), codes == ord("\n")
+        begins = line.copy()
+        begins[1:] |= line[:-1] | (space[1:] & ~space[:-1])
+        begins[(np.cumsum(self.text_sizes) - self.text_sizes)[self.text_sizes > 0]] = True
+        letters = ((codes | np.uint32(32)) - np.uint32(ord("a")) < 26) | (codes >= ord("À")) & (codes <= ord("ɏ"))
+        others = np.flatnonzero(~letters)
+        before, mark = others[:-1], others[1:]
+        closing = (codes[mark] == ord(".")) | (codes[mark] == ord(","))
+        begins[mark[closing & (mark > before + 1) & (space | line)[before]]] = True
+        self.starts = np.flatnonzero(begins)
+        self.sizes = np.diff(self.starts, append=len(codes))
+        x = (np.arange(len(codes)) - np.repeat(self.starts, self.sizes)).astype(np.uint64)  # place in the unit
+        x *= np.uint64(0xD1342543DE82EF95)
+        x += codes
+        x *= _BASE
+        x ^= x >> np.uint64(32)
+        x *= np.uint64(0xBF58476D1CE4E5B9)
+        x ^= x >> np.uint64(29)
+        self.hashes = np.add.reduceat(x, self.starts) if len(x) else x
+
+    def places(self, chosen: np.ndarray) -> np.ndarray:
+        """Places of all characters of some units, one unit after the other."""
+        size = self.sizes[chosen]
+        return np.repeat(self.starts[chosen] - (np.cumsum(size) - size), size) + np.arange(size.sum())
+
+
 class Lattices:
-    """Every way to cut the distinct units of some texts into pieces.
+    """Every way to cut some units into pieces.
 
     For each place in a unit, row by row: the piece of each length that starts
     there, and the log-probability that a segmentation of the rest starts with
     it. These come from exact sums over all segmentations, from the end back.
     """
 
-    units: list[str]
+    hashes: np.ndarray
+    codes: np.ndarray
     starts: np.ndarray
+    sizes: np.ndarray
     ids: np.ndarray
     scores: np.ndarray
     chances: np.ndarray
@@ -104,7 +151,8 @@ class Lattices:
     def after(self, common: Lattices) -> None:
         """Puts the units of ``common``, whose lattices are known already, before these."""
         self.starts = np.concatenate([common.starts, self.starts + len(common.ids)])
-        self.choices = np.concatenate([common.choices, self.choices])
+        for name in ("hashes", "codes", "sizes", "choices"):
+            setattr(self, name, np.concatenate([getattr(common, name), getattr(self, name)]))
         width = max(common.ids.shape[1], self.ids.shape[1])
         for name, filler in (("ids", -1), ("scores", -np.inf), ("chances", 2.0)):
             parts = getattr(common, name), getattr(self, name)
@@ -113,52 +161,62 @@ class Lattices:
             joined[len(parts[0]):, :parts[1].shape[1]] = parts[1]
             setattr(self, name, joined)
 
-    def __init__(self, units: list[str], vocabulary: Vocabulary) -> None:
-        self.units = units
-        text, sizes = "".join(units), np.array([len(x) for x in units], np.int64)
-        codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    def __init__(self, units: Units, chosen: np.ndarray, vocabulary: Vocabulary) -> None:
+        self.hashes, self.sizes = units.hashes[chosen], units.sizes[chosen]
+        self.codes = units.codes[units.places(chosen)]
+        sizes, codes = self.sizes, self.codes
         n, hits = len(codes), []
         self.starts = np.cumsum(sizes) - sizes
         left = np.repeat(self.starts + sizes, sizes) - np.arange(n)
-        keys, marks = np.zeros(n, np.uint64), codes + np.uint64(1)
+        marks = codes + np.uint64(1)
+        at, keys = np.arange(n), np.zeros(n, np.uint64)
         for k, (hashes, ids, values) in enumerate(vocabulary.tables):
-            if k >= n:
-                break
-            keys = keys[:n - k] * _BASE + marks[k:]
-            maybe = np.zeros(1 << 18, bool)  # rules out most runs before the exact search
-            maybe[hashes >> np.uint64(46)] = True
-            inside = np.flatnonzero((left[:n - k] > k) & maybe[keys >> np.uint64(46)])
-            if len(hashes) and len(inside):
-                sought = keys[inside]
-                at = np.minimum(np.searchsorted(hashes, sought), len(hashes) - 1)
-                hit = hashes[at] == sought
-                hits.append((k, inside[hit], ids[at[hit]], values[at[hit]]))
+            keys = keys * _BASE + marks[at + k]
+            kind = vocabulary.filters[k][_filter_place(keys)]
+            maybe = np.flatnonzero(kind & _PIECE)
+            if len(maybe):
+                sought = keys[maybe]
+                row = np.minimum(np.searchsorted(hashes, sought), len(hashes) - 1)
+                hit = hashes[row] == sought
+                hits.append((k, at[maybe[hit]], ids[row[hit]], values[row[hit]]))
+            longer = np.flatnonzero((kind & _STARTS_PIECE).astype(bool) & (left[at] > k + 1))
+            at, keys = at[longer], keys[longer]
         most = 1 + max((k for k, inside, *_ in hits if len(inside)), default=0)
-        self.scores = scores = np.full((n, most), -np.inf, np.float32)
+        # One row for each length of a piece. The places with as much of their unit left stand
+        # together, the longest unit first, so that all units are worked on side by side.
+        count, longest = len(sizes), sizes.max(initial=0)
+        rank = np.empty(count, np.int64)
+        rank[np.argsort(-sizes, kind="stable")] = np.arange(count)
+        many = count - np.searchsorted(np.sort(sizes), np.arange(longest + 1))
+        group = np.cumsum(many) - many  # the first is for the ends of the units
+        spot = group[left] + np.repeat(rank, sizes) - count
+        scores, chances = np.full((most, n), -np.inf, np.float32), np.zeros((most, n), np.float32)
         self.ids = np.full((n, most), -1, np.int32)
         for k, inside, ids, values in hits:
             if k < most:
-                scores[inside, k], self.ids[inside, k] = values, ids
+                scores[k, spot[inside]], self.ids[inside, k] = values, ids
         alone = self.ids[:, 0] < 0  # characters without a piece are written as bytes
-        scores[alone, 0] = vocabulary.byte_score * utf8_length(codes[alone])
-        total = np.zeros(n + most + 1)
-        order = left.argsort(kind="stable")
-        ends = np.searchsorted(left[order], np.arange(1, left.max(initial=0) + 2))
-        reach = np.arange(1, most + 1)
-        for r in range(len(ends) - 1):
-            at = order[ends[r]:ends[r + 1]]
-            width = min(r + 1, most)
-            beyond = np.where(reach[:width] == r + 1, 0.0, total[at[:, None] + reach[:width]])
-            ahead = scores[at, :width] + beyond
-            top = ahead.max(1)
-            ahead -= top[:, None]
-            sums = np.log(np.exp(ahead.astype(np.float32)).sum(1))
-            total[at] = top + sums
-            scores[at, :width] = ahead - sums[:, None]
-        self.choices = np.count_nonzero(scores > -np.inf, axis=1)
-        self.chances = np.exp(scores).cumsum(1)
-        last = most - 1 - (scores[:, ::-1] > -np.inf).argmax(1)
-        self.chances[np.arange(most) >= last[:, None]] = 2.0  # the last piece takes what rounding leaves
+        scores[0, spot[alone]] = vocabulary.byte_score * utf8_length(codes[alone])
+        total = np.zeros(count + n)
+        for size in range(1, longest + 1):
+            width, first = min(size, most), group[size]
+            here = slice(first - count, first - count + many[size])
+            ahead = total[group[size - width:size][::-1, None] + np.arange(many[size])]
+            ahead += scores[:width, here]
+            top = ahead.max(0)
+            ahead -= top
+            shares = np.exp(ahead.astype(np.float32))
+            sums = shares.sum(0)
+            chances[:width, here] = shares / sums
+            sums = np.log(sums)
+            scores[:width, here] = ahead - sums
+            total[first:first + many[size]] = top + sums
+        possible = scores > -np.inf
+        last = most - 1 - possible[::-1].argmax(0)
+        chances = chances.cumsum(0)
+        chances[np.arange(most)[:, None] >= last] = 2.0  # the last piece takes what rounding leaves
+        self.choices = np.count_nonzero(possible, axis=0)[spot]
+        self.scores, self.chances = (np.ascontiguousarray(x.T)[spot] for x in (scores, chances))
 
 
 def utf8_length(codes: np.ndarray) -> np.ndarray:
@@ -167,8 +225,34 @@ def utf8_length(codes: np.ndarray) -> np.ndarray:
 
 def common_lattices(texts: list[str], vocabulary: Vocabulary) -> Lattices:
     """Lattices of the units that occur twice or more, to be used again for other texts."""
-    counts = Counter(u for x in texts for u in _UNITS.findall(" " + x))
-    return Lattices([u for u, n in counts.items() if n > 1], vocabulary)
+    units = Units(texts)
+    _, first, times = np.unique(units.hashes, return_index=True, return_counts=True)
+    return Lattices(units, first[times > 1], vocabulary)
+
+
+def lattices_of(units: Units, vocabulary: Vocabulary, common: Lattices | None) -> tuple[Lattices, np.ndarray]:
+    """Lattices of all distinct units, those of ``common`` first, and the number of each unit's lattice."""
+    hashes, first, parts = np.unique(units.hashes, return_index=True, return_inverse=True)
+    number, new = np.arange(len(first)), np.ones(len(first), bool)
+    shared = len(common.hashes) if common else 0
+    if shared:  # in the order of their hashes
+        at = np.minimum(np.searchsorted(common.hashes, hashes), shared - 1)
+        new = common.hashes[at] != hashes
+        number = np.where(new, shared + np.cumsum(new) - 1, at)
+    parts, chosen = number[parts], first[new]
+    # Units that differ in spite of equal hashes get lattices of their own.
+    codes = np.concatenate([common.codes if shared else units.codes[:0], units.codes[units.places(chosen)]])
+    sizes = np.concatenate([common.sizes if shared else units.sizes[:0], units.sizes[chosen]])
+    starts = np.cumsum(sizes) - sizes
+    alike = sizes[parts] == units.sizes
+    place = np.repeat(starts[parts] - units.starts, units.sizes) + np.arange(len(units.codes))
+    equal = codes[np.minimum(place, len(codes) - 1)] == units.codes
+    alone = np.flatnonzero(~(alike & np.logical_and.reduceat(equal, units.starts))) if len(parts) else parts
+    parts[alone] = len(sizes) + np.arange(len(alone))
+    lattices = Lattices(units, np.concatenate([chosen, alone]), vocabulary)
+    if shared:
+        lattices.after(common)
+    return lattices, parts
 
 
 def sample(texts: list[str], keys: np.ndarray, k: int, vocabulary: Vocabulary,
@@ -185,23 +269,15 @@ def sample(texts: list[str], keys: np.ndarray, k: int, vocabulary: Vocabulary,
     texts advance together, place by place. A segmentation's inclusion
     probability is the chance to exceed the best value not emitted.
     """
-    texts = [" " + x if x else "" for x in texts]
-    sizes = np.array([len(x) for x in texts], np.int64)
+    units = Units(texts)
+    sizes, codes = units.text_sizes, units.codes
     ends = np.cumsum(sizes)
-    starts, n = ends - sizes, int(sizes.sum())
-    shared = common.units if common else []
-    known = {u: i for i, u in enumerate(shared)}
-    parts = [known.setdefault(u, len(known)) for x in texts for u in _UNITS.findall(x)]
-    lattices = Lattices(list(known)[len(shared):], vocabulary)
-    if common:
-        lattices.after(common)
-    unit_size = np.array([len(u) for u in known], np.int64)[parts] if parts else np.zeros(0, np.int64)
-    unit_end = np.cumsum(unit_size)
-    unit_start = unit_end - unit_size
-    node = np.repeat(lattices.starts[parts] - unit_start, unit_size) + np.arange(n) if n else np.zeros(0, int)
-    stop = np.repeat(unit_end, unit_size)
+    starts, n = ends - sizes, len(codes)
+    lattices, parts = lattices_of(units, vocabulary, common)
+    unit_start = units.starts
+    node = np.repeat(lattices.starts[parts] - unit_start, units.sizes) + np.arange(n)
+    stop = np.repeat(unit_start + units.sizes, units.sizes)
     text_of = np.repeat(np.arange(len(texts)), sizes)
-    codes = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
     most = lattices.ids.shape[1]
 
     rounds: list[dict] = []
@@ -289,11 +365,12 @@ def sample(texts: list[str], keys: np.ndarray, k: int, vocabulary: Vocabulary,
         times = np.where(alone, utf8_length(codes[place]), 1)
         out = np.repeat(ids, times)
         if alone.any():
-            many, step = np.repeat(times, times), np.arange(len(out)) - np.repeat(np.cumsum(times) - times, times)
-            code, shift = np.repeat(codes[place], times), 6 * (many - 1 - step)
+            size = times[alone]
+            many, step = np.repeat(size, size), np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+            code, shift = np.repeat(codes[place[alone]], size), 6 * (many - 1 - step)
             lead = np.array([0, 0, 0xC0, 0xE0, 0xF0])[many]
             byte = np.where(step == 0, lead | code >> shift, 0x80 | code >> shift & 0x3F)
-            out = np.where(out < 0, np.array(vocabulary.bytes_at)[byte & 0xFF], out)
+            out[out < 0] = np.array(vocabulary.bytes_at)[byte & 0xFF]
         last = np.concatenate([[0], np.cumsum(times)])
         cuts = last[np.searchsorted(place, np.append(starts, n))]
         with np.errstate(over="ignore", divide="ignore"):
