@@ -125,14 +125,15 @@ def rows_not_in(delivery: DataFrame, history: DataFrame) -> DataFrame:
     """Delivery rows without an exact copy in ``history``; copies among themselves stay.
 
     Only history rows whose hash occurs in the delivery are compared in full.
-    They are reduced to distinct rows first, on the same NULL-safe keys the
-    join uses: map-side partial aggregation collapses any group of copies,
-    however large, and the join reuses that partitioning.
+    They are looked up in hash tables of the delivery's hashes, so the history is
+    neither sorted nor spilled. What is found is reduced to distinct rows, on the
+    same NULL-safe keys the join uses: map-side partial aggregation collapses any
+    group of copies, however large, and the join reuses that partitioning.
     """
     d = delivery.select(*PURCHASE_COLUMNS)
     row_hash = F.xxhash64(*PURCHASE_COLUMNS).alias("_hash")
     held = (history.select(row_hash, *PURCHASE_COLUMNS)
-            .join(d.select(row_hash).distinct(), "_hash", "left_semi").drop("_hash"))
+            .join(d.select(row_hash).distinct().hint("shuffle_hash"), "_hash", "left_semi").drop("_hash"))
     held = held.select(_null_safe_keys(held)).distinct()
     keyed = d.select("*", *_null_safe_keys(d))
     names = [c for c in held.columns]
