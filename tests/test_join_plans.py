@@ -7,8 +7,9 @@ import io
 
 import pytest
 
+from merchlens.plans import prepare
 from merchlens.sources.delivery import combined_history
-from merchlens.sources.schemas import PURCHASES_SCHEMA
+from merchlens.sources.schemas import MERCHANTS_SCHEMA, PURCHASES_SCHEMA
 
 
 @pytest.fixture()
@@ -35,3 +36,10 @@ def test_a_delivery_is_looked_up_without_sorting_the_history(spark, large):
     found = combined_history(purchases(spark, [1.0, 1.0, 2.0]), purchases(spark, [2.0, 3.0, 3.0]))
     assert "ShuffledHashJoin [_hash" in plan(found)
     assert sorted(r["purchase_amount"] for r in found.collect()) == [1.0, 1.0, 2.0, 3.0, 3.0]
+
+
+def test_purchases_are_enriched_without_sorting_them(spark, large):
+    registry = spark.createDataFrame([], MERCHANTS_SCHEMA)
+    found = prepare.enrich_transactions(purchases(spark, [1.0, 1.0]), registry)
+    assert "SortMergeJoin" not in plan(found)
+    assert [r["merchant_name"] for r in found.collect()] == ["m1", "m1"]
