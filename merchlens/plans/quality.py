@@ -23,13 +23,19 @@ def outlier_purchases(purchases: DataFrame, factor: int = 100) -> DataFrame:
     lists nothing. ``category_median`` and ``merchant_median`` (NULL without a
     merchant id) tell an expensive merchant from an error. The few outliers are
     found first, and only their merchants' medians are worked out.
+
+    Categories are few, so their medians go to every task and no purchase moves
+    to meet them. Amounts are counted per merchant before they meet the outliers'
+    merchants, so one that makes most of the sales fills no task.
     """
     rows = purchases.select(*PURCHASE_COLUMNS, cents("purchase_amount").alias("_c"))
     usual = lower_median_by_group(rows, "category", "_c", "_category").withColumnRenamed("category", "_of")
-    found = rows.join(usual, rows["category"].eqNullSafe(usual["_of"])).where(
+    found = rows.join(F.broadcast(usual), rows["category"].eqNullSafe(usual["_of"])).where(
         (F.col("_category") > 0) & (F.abs("_c") > F.lit(factor) * F.col("_category")))
     named = found.where(F.col("merchant_id").isNotNull()).select("merchant_id").distinct()
-    own = lower_median_by_group(rows.join(named, "merchant_id", "left_semi"), "merchant_id", "_c", "_merchant")
+    amounts = rows.groupBy("merchant_id", "_c").agg(F.count(F.lit(1)).alias("_rows"))
+    own = lower_median_by_group(amounts.join(named, "merchant_id", "left_semi"), "merchant_id", "_c", "_merchant",
+                                count="_rows")
     return found.join(own, "merchant_id", "left").select(
         *PURCHASE_COLUMNS, cents_to_money("_category").alias("category_median"),
         cents_to_money("_merchant").alias("merchant_median"))

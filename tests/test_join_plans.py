@@ -7,7 +7,7 @@ import io
 
 import pytest
 
-from merchlens.plans import prepare
+from merchlens.plans import prepare, quality
 from merchlens.sources.delivery import combined_history
 from merchlens.sources.schemas import MERCHANTS_SCHEMA, PURCHASES_SCHEMA
 
@@ -43,3 +43,10 @@ def test_purchases_are_enriched_without_sorting_them(spark, large):
     found = prepare.enrich_transactions(purchases(spark, [1.0, 1.0]), registry)
     assert "SortMergeJoin" not in plan(found)
     assert [r["merchant_name"] for r in found.collect()] == ["m1", "m1"]
+
+
+def test_outliers_are_found_without_gathering_a_category(spark, large):
+    found = quality.outlier_purchases(purchases(spark, [1.0, 1.0, 2.0, 500.0]))
+    assert "BroadcastHashJoin [coalesce(category" in plan(found)
+    assert [(r["purchase_amount"], r["category_median"], r["merchant_median"]) for r in found.collect()] == [
+        (500.0, 1.0, 1.0)]
