@@ -121,12 +121,12 @@ def missing_rows(delivery: DataFrame, held: DataFrame) -> DataFrame:
     """Delivered rows without an exact copy in ``held``; copies among themselves all stay.
 
     ``held`` are ``stored_rows``. Those whose hash occurs in the delivery are
-    looked up bucket by bucket, which shuffles the delivery's hashes and no stored
-    row. Only these few are compared with the delivery in full: two rows are
+    looked up bucket by bucket in a hash table of the delivery's hashes, which
+    shuffles these and neither shuffles nor sorts a stored row. Only the few found are compared with the delivery in full: two rows are
     copies if all nine purchase columns are equal, NULL to NULL.
     """
     new = delivery.select(_row_hash(), *delivery.columns)
-    found = held.join(new.select(_HASH).distinct(), _HASH, "left_semi")
+    found = held.join(new.select(_HASH).distinct().hint("shuffle_hash"), _HASH, "left_semi")
     return new.join(found, (new[_HASH] == found[_HASH]) & _same_row(new, found), "left_anti").drop(_HASH)
 
 

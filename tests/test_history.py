@@ -67,6 +67,20 @@ def test_the_stored_history_is_not_shuffled(spark, scratch):
     assert "FileScan parquet" in stored and "FileScan parquet" not in delivered
 
 
+def test_the_stored_history_is_not_sorted(spark, scratch):
+    history.load_delivery(spark, scratch, rows(spark, changed(city_id=5)), "1", rows(spark, ROW, EMPTY), buckets=4)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with history.stored_rows(spark, scratch, ["base", "1"]) as held:
+            new = history.missing_rows(rows(spark, ROW, changed(city_id=6)), held)
+            plan = new._jdf.queryExecution().executedPlan().toString()
+            assert [r["city_id"] for r in new.collect()] == [6]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "ShuffledHashJoin [_row_hash" in plan
+
+
 @pytest.fixture(scope="module")
 def registry_csv(spark, data_root, tmp_path_factory):
     path = str(tmp_path_factory.mktemp("registry") / "merchants")
