@@ -1,13 +1,15 @@
 """Models over the registry and the purchase history, trained with Spark ML.
 
 Training is distributed by Spark ML; only model parameters (a few centroids,
-feature means) ever reach the driver.
+feature means) and a bounded number of merchants between two clusters ever reach
+the driver.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
@@ -42,19 +44,43 @@ def _finite(c: str) -> Column:
     return x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf")))
 
 
+def _settle(points: np.ndarray, sums: np.ndarray, counts: np.ndarray, start: np.ndarray,
+            centers: np.ndarray, reach: float) -> np.ndarray:
+    """Turns of k-means in which only ``points`` can change their cluster.
+
+    ``sums`` and ``counts`` are those of all other members per cluster. Each of
+    them is nearer to its centroid than to any other by ``reach`` at least, with
+    centroids at ``start``, and so stays while no centroid is half of that away.
+    Ends there, when no point changes, or before a cluster without members.
+    """
+    before = None
+    while 2.000001 * np.sqrt(((centers - start) ** 2).sum(axis=1)).max() < reach:
+        own = np.stack([((points - c) ** 2).sum(axis=1) for c in centers], axis=1).argmin(axis=1)
+        members = counts + np.bincount(own, minlength=len(centers))
+        if np.array_equal(own, before) or not members.all():
+            break
+        added = [np.bincount(own, weights=z, minlength=len(centers)) for z in points.T]
+        before, centers = own, (sums + np.stack(added, axis=1)) / members[:, None]
+    return centers
+
+
 def merchant_clusters(merchants: DataFrame, k: int = 8, seed: int = 11,
-                      max_iter: int = 1000) -> DataFrame:
+                      max_iter: int = 1000, border: int = 100_000) -> DataFrame:
     """Segment deduplicated merchants into ``k`` groups with k-means.
 
     Features are standardised to mean 0 and population standard deviation 1
     over the merchants whose features are all finite. After Spark's k-means,
-    centroids are set to the mean of their members until no merchant changes
-    its cluster, so the result is a fixed point: each merchant's centroid is a
-    nearest one. Sums may differ in the last bits from run to run; that alone
-    moves no merchant. The centroid of a cluster that loses all members moves to
+    centroids are set to the mean of their members until they stay where they
+    are, so the result is a fixed point: each merchant's centroid is a nearest
+    one. Sums may differ in the last bits from run to run; that alone moves no
+    centroid. The centroid of a cluster that loses all members moves to
     the merchant farthest from its own. With fewer than ``k`` different merchants,
-    or if ``max_iter`` turns don't settle, there is an error instead of a result.
-    Returns merchant_id, cluster and distance to the centroid.
+    or if ``max_iter`` turns over all merchants don't settle, there is an error
+    instead of a result. Returns merchant_id, cluster and distance to the centroid.
+
+    Late turns move few merchants, all near the border of two clusters. So
+    between two turns over all merchants, up to ``border`` of those nearest to one
+    take turns alone, as long as no other merchant can change its cluster.
     """
     ensure_checkpoint_dir(merchants.sparkSession)
     usable = dedupe_merchants(merchants).where(
@@ -69,34 +95,54 @@ def merchant_clusters(merchants: DataFrame, k: int = 8, seed: int = 11,
     vectors = VectorAssembler(inputCols=zcols, outputCol="features").transform(scaled)
     model = KMeans(k=k, seed=seed, maxIter=100, initMode="k-means||",
                    featuresCol="features", predictionCol="cluster").fit(vectors)
-    centers = [list(map(float, c)) for c in model.clusterCenters()]
-    centers += [centers[0]] * (k - len(centers))  # empty at first, so these move away
-
-    def squared(centers: list[list[float]]) -> Column:
-        return F.array(*[reduce(lambda a, b: a + b, [(F.col(z) - F.lit(x)) ** 2 for z, x in zip(
-            zcols, c, strict=True)]) for c in centers])
-
-    def nearest(centers: list[list[float]]) -> Column:
-        return (F.array_position(squared(centers), F.array_min(squared(centers))) - 1).cast("int")
+    centers = np.array(model.clusterCenters(), dtype=float)
+    centers = np.vstack([centers, *[centers[:1]] * (k - len(centers))])  # empty at first, so these move away
+
+    def placed(centers: np.ndarray) -> DataFrame:
+        """Merchants with their cluster, squared distance, and how much nearer it is than the next, as a power of 2."""
+        squared = F.array(*[reduce(lambda a, b: a + b, [
+            (F.col(z) - F.lit(float(x))) * (F.col(z) - F.lit(float(x))) for z, x in zip(zcols, c, strict=True)])
+            for c in centers])
+        away = scaled.select("*", squared.alias("_all")).select("*", F.array_min("_all").alias("away"))
+        lead = F.sqrt(F.get(F.array_sort("_all"), F.lit(1))) - F.sqrt("away")
+        return away.select("merchant_id", *zcols, "away", (F.array_position("_all", F.col("away")) - 1).cast("int").alias(
+            "cluster"), F.when(lead > 0, F.floor(F.log2(lead))).otherwise(-1100).alias("lead"))
 
     for _ in range(max_iter):
-        means = {r["cluster"]: [r[z] for z in zcols] for r in scaled.groupBy(
-            nearest(centers).alias("cluster")).agg(*[F.avg(z).alias(z) for z in zcols]).collect()}
-        moved = [means.get(i, c) for i, c in enumerate(centers)]
-        if len(means) < k:
-            away = F.array_min(squared(moved))
-            farthest = scaled.select(*zcols, away.alias("away")).orderBy(F.desc("away"), *zcols).first()
+        now = placed(centers)
+        parts = now.groupBy("cluster", "lead").agg(
+            F.count(F.lit(1)).alias("n"), *[F.sum(z).alias(z) for z in zcols]).orderBy("lead", "cluster").collect()
+
+        def totals(least: float) -> tuple[np.ndarray, np.ndarray]:
+            sums, counts = np.zeros((k, len(zcols))), np.zeros(k)
+            for r in parts:
+                if r["lead"] >= least:
+                    sums[r["cluster"]] += [r[z] for z in zcols]
+                    counts[r["cluster"]] += r["n"]
+            return sums, counts
+
+        sums, counts = totals(-np.inf)
+        held = counts > 0
+        moved = np.where(held[:, None], sums / np.maximum(counts, 1)[:, None], centers)
+        if not held.all():
+            farthest = placed(moved).orderBy(F.desc("away"), *zcols).first()
             if farthest is None or farthest["away"] < 1e-18:
                 raise ValueError(f"there are fewer than {k} different merchants to form clusters of")
-            moved[next(i for i in range(k) if i not in means)] = [farthest[z] for z in zcols]
-        elif scaled.where(nearest(moved) != nearest(centers)).isEmpty():
-            centers = moved
+            moved[held.argmin()] = [farthest[z] for z in zcols]
+        elif np.allclose(moved, centers, rtol=1e-10, atol=1e-10):
             break
+        else:
+            leads = sorted({r["lead"] for r in parts})
+            least = next((x for x in reversed(leads) if sum(r["n"] for r in parts if r["lead"] < x) <= border), leads[0])
+            reach = 2.0 ** least
+            if 2.000001 * np.sqrt(((moved - centers) ** 2).sum(axis=1)).max() < reach:
+                near = now.where(F.col("lead") < least).select(*zcols).toArrow()
+                points = np.stack([near[z].to_numpy() for z in zcols], axis=1)
+                moved = _settle(points, *totals(least), centers, moved, reach)
         centers = moved
     else:
         raise RuntimeError(f"clusters didn't settle within {max_iter} turns")
-    return scaled.select("merchant_id", nearest(centers).alias("cluster"),
-                         F.sqrt(F.array_min(squared(centers))).alias("distance"))
+    return placed(centers).select("merchant_id", "cluster", F.sqrt("away").alias("distance"))
 
 
 def _band_features(df: DataFrame) -> DataFrame:

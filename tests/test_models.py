@@ -100,3 +100,13 @@ def test_many_equal_merchants_still_fill_all_clusters(spark):
 def test_too_few_different_merchants_are_an_error(spark):
     with pytest.raises(ValueError, match="fewer than 8"):
         models.merchant_clusters(registry_of(spark, [0] * 50 + [1] * 50))
+
+
+@pytest.mark.parametrize("options", [{}, {"border": 5000}])
+def test_few_turns_over_all_merchants_settle_the_clusters(spark, options):
+    # Made-up merchants all along a line: the borders between clusters creep for many turns.
+    at = np.arange(50_000) ** 1.5
+    found = models.merchant_clusters(registry_of(spark, at), max_iter=12, **options).toPandas()
+    x, own = at[found.merchant_id.str[1:].astype(int)], found.cluster.to_numpy()
+    away = np.abs(x[:, None] - np.array([x[own == c].mean() for c in range(8)]))
+    assert np.all(away[np.arange(len(x)), own] <= away.min(axis=1) + 1e-6 * at[-1] / len(at))
