@@ -108,36 +108,43 @@ def read_history(spark: SparkSession, history_dir: str) -> DataFrame:
     return spark.read.schema(PURCHASES_SCHEMA).parquet(*paths)
 
 
-def _null_safe_keys(df: DataFrame) -> list[Column]:
-    """Two non-NULL keys per purchase column: its value (a typed default when NULL)
-    and whether it is NULL, so plain equality on them is NULL-equals-NULL equality."""
-    defaults = {"string": F.lit(""), "double": F.lit(0.0), "int": F.lit(0)}
-    keys = []
-    for field in df.schema.fields:
-        if field.name in PURCHASE_COLUMNS:
-            c = F.col(field.name)
-            keys.append(F.coalesce(c, defaults[field.dataType.simpleString()]).alias(f"_v_{field.name}"))
-            keys.append(c.isNull().alias(f"_n_{field.name}"))
-    return keys
+def same_row(a: DataFrame, b: DataFrame) -> Column:
+    """All nine purchase columns are equal, NULL to NULL."""
+    same = F.lit(True)
+    for c in PURCHASE_COLUMNS:
+        same &= a[c].eqNullSafe(b[c])
+    return same
+
+
+def _likely_in(rows: DataFrame, hashes: DataFrame) -> DataFrame:
+    """``rows`` whose ``_hash`` is among ``hashes``, and a few others, without a shuffle of ``rows``.
+
+    The last 28 bits of each hash are marked in bitmaps of 32,768 bits, which
+    every task gets: 32 MB at most, however many hashes there are.
+    """
+    place = F.col("_hash").bitwiseAND(F.lit(2 ** 28 - 1))
+    block, bit = F.shiftright(place, 15), place.bitwiseAND(F.lit(2 ** 15 - 1))
+    marks = (hashes.select(block.alias("_marked"), bit.alias("_bit")).groupBy("_marked")
+             .agg(F.bitmap_construct_agg("_bit").alias("_bits")))
+    byte = F.ascii(F.decode(F.substring("_bits", F.shiftright(bit, 3).cast("int") + 1, F.lit(1)), "ISO-8859-1"))
+    marked = F.getbit(byte.cast("bigint"), bit.bitwiseAND(F.lit(7)).cast("int")) == 1
+    return rows.join(F.broadcast(marks), (block == F.col("_marked")) & marked, "left_semi")
 
 
 def rows_not_in(delivery: DataFrame, history: DataFrame) -> DataFrame:
     """Delivery rows without an exact copy in ``history``; copies among themselves stay.
 
     Only history rows whose hash occurs in the delivery are compared in full.
-    They are looked up in hash tables of the delivery's hashes, so the history is
-    neither sorted nor spilled. What is found is reduced to distinct rows, on the
-    same NULL-safe keys the join uses: map-side partial aggregation collapses any
-    group of copies, however large, and the join reuses that partitioning.
+    Nearly all others are left out where they are read, so the history is not
+    shuffled. The rest are looked up in hash tables of the delivery's hashes, and
+    what is found is reduced to distinct rows: map-side partial aggregation
+    collapses any group of copies, however large.
     """
     d = delivery.select(*PURCHASE_COLUMNS)
-    row_hash = F.xxhash64(*PURCHASE_COLUMNS).alias("_hash")
-    held = (history.select(row_hash, *PURCHASE_COLUMNS)
-            .join(d.select(row_hash).distinct().hint("shuffle_hash"), "_hash", "left_semi").drop("_hash"))
-    held = held.select(_null_safe_keys(held)).distinct()
-    keyed = d.select("*", *_null_safe_keys(d))
-    names = [c for c in held.columns]
-    return keyed.join(held, names, "left_anti").select(*PURCHASE_COLUMNS)
+    hashes = d.select(F.xxhash64(*PURCHASE_COLUMNS).alias("_hash"))
+    likely = _likely_in(history.select(F.xxhash64(*PURCHASE_COLUMNS).alias("_hash"), *PURCHASE_COLUMNS), hashes)
+    held = likely.join(hashes.distinct().hint("shuffle_hash"), "_hash", "left_semi").drop("_hash").distinct()
+    return d.join(held, same_row(d, held), "left_anti")
 
 
 def combined_history(purchases: DataFrame, delivery: DataFrame) -> DataFrame:

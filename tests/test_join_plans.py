@@ -6,9 +6,10 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from merchlens.plans import prepare, quality
-from merchlens.sources.delivery import combined_history
+from merchlens.sources.delivery import _likely_in, combined_history
 from merchlens.sources.schemas import MERCHANTS_SCHEMA, PURCHASES_SCHEMA
 
 
@@ -38,6 +39,14 @@ def test_a_delivery_is_looked_up_without_sorting_the_history(spark, large):
     assert sorted(r["purchase_amount"] for r in found.collect()) == [1.0, 1.0, 2.0, 3.0, 3.0]
 
 
+def test_the_history_is_not_shuffled_to_meet_a_delivery(spark, large):
+    held, new = (spark.range(a, a + 3000).select(F.xxhash64("id").alias("_hash"), "id") for a in (0, 2000))
+    likely = _likely_in(held, new.select("_hash"))
+    assert "Exchange hashpartitioning(id" not in plan(likely) and "SortMergeJoin" not in plan(likely)
+    found = {r["id"] for r in likely.collect()}
+    assert found >= set(range(2000, 3000)) and len(found) < 1010
+
+
 def test_purchases_are_enriched_without_sorting_them(spark, large):
     registry = spark.createDataFrame([], MERCHANTS_SCHEMA)
     found = prepare.enrich_transactions(purchases(spark, [1.0, 1.0]), registry)
