@@ -7,9 +7,9 @@ a load can stop at any point and be run again without adding a row twice.
 
 Batches are bucketed by a hash of the row. Looking up which delivered rows are
 held already then shuffles the delivery alone: the stored rows stay where they
-are, and each bucket is compared with its share of the delivery. Equal rows are
-stored as one row with their number, so that no bucket outgrows the others
-however often a row repeats.
+are, and each bucket is compared with its share of the delivery. Rows that repeat
+very often are stored as one row with their number, so that no bucket outgrows
+the others.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from merchlens.sources.delivery import (
     committed_batches,
     has_part_files,
     is_committed,
+    same_row,
     subfolders,
 )
 from merchlens.sources.schemas import PURCHASE_COLUMNS, PURCHASES_SCHEMA
@@ -43,13 +44,6 @@ def _row_hash() -> Column:
     return F.xxhash64(*PURCHASE_COLUMNS).alias(_HASH)
 
 
-def _same_row(a: DataFrame, b: DataFrame) -> Column:
-    same = F.lit(True)
-    for c in PURCHASE_COLUMNS:
-        same &= a[c].eqNullSafe(b[c])
-    return same
-
-
 def batch_root(spark: SparkSession, history_dir: str, buckets: int = BUCKETS) -> str:
     """Folder of the history's batches; ``buckets`` counts only where there is none yet."""
     held = [name for name in subfolders(spark, history_dir) if name.startswith("buckets=")]
@@ -60,16 +54,32 @@ def _bucket_count(root: str) -> int:
     return int(root.rsplit("=", 1)[1])
 
 
-def _write_batch(rows: DataFrame, root: str, batch: str) -> None:
+def _frequent(rows: DataFrame) -> list[int]:
+    """Hashes of the rows that repeat so often that they would fill much of a bucket.
+
+    One pass with a frequent-items sketch, whose size doesn't depend on the rows.
+    """
+    found = rows.select(_row_hash()).agg(
+        F.count(F.lit(1)).alias("rows"), F.expr(f"approx_top_k({_HASH}, 1000, 10000)").alias("top")).first()
+    return [x["item"] for x in found["top"] or [] if x["count"] > max(100, found["rows"] / 1000)]
+
+
+def _write_batch(rows: DataFrame, root: str, batch: str, frequent: list[int]) -> None:
     """Write ``rows`` whole as one bucketed batch, in place of an unfinished one.
 
+    Rows with a ``frequent`` hash are counted before they are dealt to their
+    bucket, and all others go there directly, in one shuffle.
     Bucketed files are written through a table definition, which goes once they are there.
     """
     spark, buckets, table = rows.sparkSession, _bucket_count(root), f"batch_{uuid.uuid4().hex}"
-    distinct = rows.select(_row_hash(), *rows.columns).groupBy(_HASH, *rows.columns).agg(
-        F.count(F.lit(1)).alias(_COPIES))
+    hashed = rows.select(_row_hash(), *rows.columns)
+    stored = hashed.withColumn(_COPIES, F.lit(1).cast("bigint"))
+    if frequent:
+        often = F.col(_HASH).isin(frequent)
+        stored = stored.where(~often).unionByName(
+            hashed.where(often).groupBy(*hashed.columns).agg(F.count(F.lit(1)).alias(_COPIES)))
     try:
-        (distinct.repartition(buckets, _HASH).write.mode("overwrite").format("parquet")
+        (stored.repartition(buckets, _HASH).write.mode("overwrite").format("parquet")
          .bucketBy(buckets, _HASH).sortBy(_HASH)
          .option("path", os.path.join(root, f"batch={batch}")).saveAsTable(table))
     finally:
@@ -127,7 +137,7 @@ def missing_rows(delivery: DataFrame, held: DataFrame) -> DataFrame:
     """
     new = delivery.select(_row_hash(), *delivery.columns)
     found = held.join(new.select(_HASH).distinct().hint("shuffle_hash"), _HASH, "left_semi")
-    return new.join(found, (new[_HASH] == found[_HASH]) & _same_row(new, found), "left_anti").drop(_HASH)
+    return new.join(found, (new[_HASH] == found[_HASH]) & same_row(new, found), "left_anti").drop(_HASH)
 
 
 def load_delivery(spark: SparkSession, history_dir: str, delivery: DataFrame, delivery_id: str,
@@ -157,10 +167,10 @@ def load_delivery(spark: SparkSession, history_dir: str, delivery: DataFrame, de
     for name, rows in ((BASE_BATCH, base), (delivery_id, delivery)):
         done = committed_batches(spark, root)
         if name not in done and name == BASE_BATCH:
-            _write_batch(rows, root, name)
+            _write_batch(rows, root, name, _frequent(rows))
         elif name not in done:
             with stored_rows(spark, history_dir, done) as held:
-                _write_batch(missing_rows(rows, held), root, name)
+                _write_batch(missing_rows(rows, held), root, name, _frequent(rows))
         if not is_committed(spark, os.path.join(log, f"batch={name}")):
             # Counts come from the log; only batches without a line, such as this one, are read.
             added = {r["delivery"]: r["added"] for r in read_log(spark, history_dir).collect()}

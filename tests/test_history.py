@@ -81,6 +81,14 @@ def test_the_stored_history_is_not_sorted(spark, scratch):
     assert "ShuffledHashJoin [_row_hash" in plan
 
 
+def test_a_batch_is_shuffled_once_and_hot_rows_are_counted_first(spark, scratch):
+    base = rows(spark, *[ROW] * 500, *(changed(city_id=i) for i in range(10, 60)))
+    assert len(history._frequent(base)) == 1
+    history.load_delivery(spark, scratch, rows(spark, ROW), "1", base, buckets=4)
+    stored = spark.read.parquet(history.history_batches(spark, scratch)["base"])
+    assert stored.count() == 51 and history.read_rows(spark, scratch).count() == 550
+
+
 @pytest.fixture(scope="module")
 def registry_csv(spark, data_root, tmp_path_factory):
     path = str(tmp_path_factory.mktemp("registry") / "merchants")
