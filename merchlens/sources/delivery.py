@@ -119,16 +119,19 @@ def same_row(a: DataFrame, b: DataFrame) -> Column:
 def _likely_in(rows: DataFrame, hashes: DataFrame) -> DataFrame:
     """``rows`` whose ``_hash`` is among ``hashes``, and a few others, without a shuffle of ``rows``.
 
-    The last 28 bits of each hash are marked in bitmaps of 32,768 bits, which
-    every task gets: 32 MB at most, however many hashes there are.
+    Two parts of each hash, of 28 bits, are marked in bitmaps of 32,768 bits, which
+    every task gets: 64 MB at most, however many hashes there are. With 28 million,
+    about 1% of the other rows find both their parts marked.
     """
-    place = F.col("_hash").bitwiseAND(F.lit(2 ** 28 - 1))
-    block, bit = F.shiftright(place, 15), place.bitwiseAND(F.lit(2 ** 15 - 1))
-    marks = (hashes.select(block.alias("_marked"), bit.alias("_bit")).groupBy("_marked")
-             .agg(F.bitmap_construct_agg("_bit").alias("_bits")))
-    byte = F.ascii(F.decode(F.substring("_bits", F.shiftright(bit, 3).cast("int") + 1, F.lit(1)), "ISO-8859-1"))
-    marked = F.getbit(byte.cast("bigint"), bit.bitwiseAND(F.lit(7)).cast("int")) == 1
-    return rows.join(F.broadcast(marks), (block == F.col("_marked")) & marked, "left_semi")
+    for start in (0, 28):
+        block = F.shiftright("_hash", start + 15).bitwiseAND(F.lit(2 ** 13 - 1))
+        bit = F.shiftright("_hash", start).bitwiseAND(F.lit(2 ** 15 - 1))
+        marks = (hashes.select(block.alias("_marked"), bit.alias("_bit")).groupBy("_marked")
+                 .agg(F.bitmap_construct_agg("_bit").alias("_bits")))
+        byte = F.ascii(F.decode(F.substring("_bits", F.shiftright(bit, 3).cast("int") + 1, F.lit(1)), "ISO-8859-1"))
+        marked = F.getbit(byte.cast("bigint"), bit.bitwiseAND(F.lit(7)).cast("int")) == 1
+        rows = rows.join(F.broadcast(marks), (block == F.col("_marked")) & marked, "left_semi")
+    return rows
 
 
 def rows_not_in(delivery: DataFrame, history: DataFrame) -> DataFrame:

@@ -47,6 +47,13 @@ def test_the_history_is_not_shuffled_to_meet_a_delivery(spark, large):
     assert found >= set(range(2000, 3000)) and len(found) < 1010
 
 
+def test_a_large_delivery_lets_few_other_rows_of_the_history_pass(spark, large):
+    held, new = (spark.range(a, b).select(F.xxhash64("id").alias("_hash"), "id")
+                 for a, b in ((0, 2_000_000), (1_999_000, 4_000_000)))
+    found = _likely_in(held, new.select("_hash")).agg(F.count_if(F.col("id") >= 1_999_000), F.count("id")).first()
+    assert found[0] == 1000 and found[1] < 1300
+
+
 def test_purchases_are_enriched_without_sorting_them(spark, large):
     registry = spark.createDataFrame([], MERCHANTS_SCHEMA)
     found = prepare.enrich_transactions(purchases(spark, [1.0, 1.0]), registry)
